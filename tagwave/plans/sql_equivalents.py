@@ -341,3 +341,56 @@ SELECT received_at, value,
             ELSE 'invalid' END AS kind
 FROM fields
 WHERE NOT (is_object AND post_id IS NOT NULL AND created_at IS NOT NULL)"""
+
+# Both payloads and the idle flag of every tick: the rows of the live job and its batch replay.
+_BOARDS = _WINDOW_TICKS + r""",
+counts AS (SELECT window_end, tag, count(*) AS cnt FROM occ GROUP BY ALL),
+top AS (
+  SELECT window_end, row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, tag) AS rank, tag, cnt
+  FROM counts QUALIFY rank <= 10),
+gp AS (SELECT window_end, to_json(list(struct_pack(tag := tag, count := cnt) ORDER BY rank)) AS payload
+       FROM top GROUP BY window_end),
+lang_counts AS (SELECT window_end, lang, tag, count(*) AS cnt FROM occ GROUP BY ALL),
+top_by_lang AS (
+  SELECT window_end, lang, row_number() OVER (PARTITION BY window_end, lang ORDER BY cnt DESC, tag) AS rank,
+         tag, cnt
+  FROM lang_counts QUALIFY rank <= 10),
+objs AS (SELECT window_end, lang, list(struct_pack(tag := tag, count := cnt) ORDER BY rank) AS top_tags
+         FROM top_by_lang GROUP BY ALL),
+lp AS (SELECT window_end,
+              to_json(list(CASE WHEN lang IS NULL THEN to_json(struct_pack(topTags := top_tags))
+                                ELSE to_json(struct_pack(lang := lang, topTags := top_tags)) END
+                           ORDER BY lang NULLS FIRST)) AS payload
+       FROM objs GROUP BY window_end),
+idle AS (
+  SELECT *, CAST(coalesce(sum(CAST(is_empty AS INT)) OVER (ORDER BY window_end
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS empties_before
+  FROM wt),
+boards AS (
+  SELECT idle.window_end, coalesce(CAST(gp.payload AS VARCHAR), '[]') AS top_tags,
+         coalesce(CAST(lp.payload AS VARCHAR), '[]') AS top_tags_by_lang, empties_before > 3 AS tripped
+  FROM idle LEFT JOIN gp USING (window_end) LEFT JOIN lp USING (window_end))"""
+
+BACKFILL_TRENDING_BOARDS_SQL = _BOARDS + "\nSELECT window_end, top_tags, top_tags_by_lang, tripped FROM boards"
+
+LIVE_TRENDING_BOARDS_SQL = BACKFILL_TRENDING_BOARDS_SQL
+
+STREAM_PUBLISH_SQL = _BOARDS + "\nSELECT window_end, top_tags, top_tags_by_lang FROM boards"
+
+IDLE_WATCHDOG_SQL = IDLE_TRIP_SQL
+
+STREAM_WINDOW_COUNTS_SQL = LANG_TAG_COUNTS_SQL
+
+STREAM_LEADERBOARDS_SQL = "WITH" + _TOP + _TOP_BY_LANG.replace(_WINDOWED, "", 1) + r"""
+SELECT window_end, 'global' AS scope, CAST(NULL AS VARCHAR) AS lang, rank, tag, cnt FROM top
+UNION ALL
+SELECT window_end, 'lang' AS scope, lang, rank, tag, cnt FROM top_by_lang"""
+
+BOARD_UPSERT_SQL = "WITH" + _TOP_BY_LANG + r"""
+SELECT lang, rank, window_end, tag, cnt
+FROM (SELECT *, max(window_end) OVER (PARTITION BY lang) AS last_end FROM top_by_lang)
+WHERE window_end = last_end"""
+
+STREAM_SOURCE_SQL = "SELECT tweet_id, received_at, created_at, user_id, lang, text, retweet_of FROM tweets"
+
+INGEST_TWEET_FEED_SQL = PARSE_POSTS_SQL
