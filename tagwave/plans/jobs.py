@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagwave.functions.text import hashtag_array
-from tagwave.functions.time import pane_index, pane_start
-from tagwave.operators import boards, counts, extract, languages, monitor, payloads, posts, ranking
+from tagwave.functions.normalize import normalized_tag
+from tagwave.operators import (boards, counts, extract, langid, languages, monitor, payloads, posts,
+                               ranking, sketches)
 from tagwave.sources import feed
 from tagwave.sources.tables import (read_blocked_langs, read_feed, read_lang_names,
                                     read_tweets)
@@ -231,3 +231,40 @@ def parse_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.feed_rejects(read_feed(spark, data_dir))
+
+
+# -- normalised, approximate and learned reports -----------------------------
+
+def normalized_tag_counts(spark: SparkSession, data_dir: str, window: int = 60, slide: int = 5) -> DataFrame:
+    """Windowed counts of tags in normal form (NFKC, lower case, no trailing punctuation).
+
+    Occurrences are counted per (pane, exact tag) first, so the normalising
+    UDF sees each distinct spelling once per pane, not every occurrence.
+    """
+    occ = counts.tag_occurrences(read_tweets(spark, data_dir), ["received_at"])
+    exact = counts.pane_counts(occ, "received_at", slide, ["tag"])
+    normal = (exact.select("pane", normalized_tag("tag").alias("norm_tag"), "cnt")
+              .where(F.col("norm_tag") != F.lit("#"))
+              .groupBy("pane", "norm_tag").agg(F.sum("cnt").alias("cnt")))
+    return counts.panes_to_windows(normal, window, slide, ["norm_tag"]).select("window_end", "norm_tag", "cnt")
+
+
+def approx_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.heavy_hitters(read_tweets(spark, data_dir))
+
+
+def approx_top_tags_by_lang(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.heavy_hitters(read_tweets(spark, data_dir), group=["lang"])
+
+
+def approx_distinct_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    tweets = read_tweets(spark, data_dir)
+    return sketches.distinct_tags(tweets, monitor.tick_range(tweets))
+
+
+def approx_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.count_min_counts(read_tweets(spark, data_dir))
+
+
+def lang_detect(spark: SparkSession, data_dir: str) -> DataFrame:
+    return langid.assign_languages(read_tweets(spark, data_dir), read_lang_names(spark, data_dir))
