@@ -1,7 +1,7 @@
 """Language identification learned from the feed itself.
 
-A multinomial naive Bayes model over character n-grams (1 to 3 characters of
-the text with links, mentions and hashtags removed, lower-cased) is trained on
+A multinomial naive Bayes model over the words and character trigrams of the
+text (links, mentions, hashtags and digits removed, lower-cased) is trained on
 posts whose language code is trusted, meaning it has a display name. It then
 assigns a code to posts whose language is null, 'und' or unknown.
 
@@ -36,16 +36,18 @@ def clean_text(text: Column) -> Column:
 
 
 def ngram_array(text: Column, max_n: int = MAX_NGRAM) -> Column:
-    """All character n-grams (1..max_n) of the blank-padded cleaned text."""
-    padded = F.concat(F.lit(" "), clean_text(text), F.lit(" "))
-    parts = []
-    for n in range(1, max_n + 1):
-        count = F.length(padded) - F.lit(n) + 1
-        parts.append(F.when(count > 0, F.transform(F.sequence(F.lit(1), F.greatest(count, F.lit(1))),
-                                                     lambda i, n=n: F.substring(padded, i, n)))
-                     .otherwise(F.array().cast("array<string>")))
-    grams = F.concat(*parts)
-    return F.filter(grams, lambda g: g != F.lit(" "))
+    """Features of a text: its words (prefixed ``w:``) and the character
+    n-grams of length ``max_n`` of each blank-padded word."""
+    words = F.filter(F.split(clean_text(text), " "), lambda w: w != F.lit(""))
+    word_feats = F.transform(words, lambda w: F.concat(F.lit("w:"), w))
+
+    def grams_of(w: Column) -> Column:
+        padded = F.concat(F.lit(" "), w, F.lit(" "))
+        count = F.greatest(F.length(padded) - F.lit(max_n) + 1, F.lit(1))
+        return F.transform(F.sequence(F.lit(1), count), lambda i: F.substring(padded, i, max_n))
+
+    char_feats = F.flatten(F.transform(words, grams_of))
+    return F.concat(word_feats, char_feats)
 
 
 def post_ngrams(posts: DataFrame, key: str = "post_key") -> DataFrame:
