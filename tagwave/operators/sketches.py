@@ -35,6 +35,16 @@ SUMMARY_CAPACITY = 1000
 HLL_LG_K = 14
 
 
+def _join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` treating nulls as equal (a null language is a group of its own)."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        term = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def heavy_hitters(posts: DataFrame, group: Sequence[str] = (), k: int = DEFAULT_TOP_K,
                   capacity: int = SUMMARY_CAPACITY, window: int = DEFAULT_WINDOW_SECONDS,
                   slide: int = DEFAULT_SLIDE_SECONDS) -> DataFrame:
@@ -52,16 +62,16 @@ def heavy_hitters(posts: DataFrame, group: Sequence[str] = (), k: int = DEFAULT_
     # Per pane and group: the threshold bounding every tag that was cut.
     cut = kept.where(F.col("prank") == F.lit(capacity)).select("pane", *group, F.col("cnt").alias("thr"))
     distinct = exact.groupBy("pane", *group).agg(F.count(F.lit(1)).alias("n_distinct"))
-    thresholds = (distinct.join(cut, ["pane", *group], "left")
+    thresholds = (_join_keys(distinct, cut, ["pane", *group], "left")
                   .select("pane", *group, F.when(F.col("n_distinct") > F.lit(capacity), F.col("thr"))
                           .otherwise(F.lit(0)).cast("long").alias("thr")))
     total_thr = panes_to_windows(thresholds, window, slide, group, ["thr"])
     excess = kept.select("pane", *group, "tag", F.col("cnt"))
     # A kept count replaces its pane's threshold: add (cnt - thr) on top of the window's total.
-    excess = (excess.join(thresholds, ["pane", *group], "inner")
+    excess = (_join_keys(excess, thresholds, ["pane", *group])
               .select("pane", *group, "tag", (F.col("cnt") - F.col("thr")).alias("extra")))
     per_window = panes_to_windows(excess, window, slide, [*group, "tag"], ["extra"])
-    est = (per_window.join(total_thr, ["window_end", *group], "inner")
+    est = (_join_keys(per_window, total_thr, ["window_end", *group])
            .select("window_end", *group, "tag", (F.col("extra") + F.col("thr")).cast("long").alias("est_cnt")))
     return top_k(est, ["window_end", *group], by_count("est_cnt"), k).select(
         "window_end", *group, "rank", "tag", "est_cnt")
