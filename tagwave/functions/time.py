@@ -5,9 +5,7 @@ window a multiple of the slide) is named by its end, ``window_end`` in epoch
 seconds, and covers ``[window_end - window, window_end)``. A *pane* is one
 tumbling slide-wide bucket ``[p * slide, (p + 1) * slide)``; a row in pane ``p``
 lies in exactly the windows ending at ``(p + 1) * slide`` .. ``(p + n) * slide``
-with ``n = window / slide``. Counting per pane first and then summing panes into
-windows (Li et al., "No Pane, No Gain", SIGMOD Record 2005) expands each
-pre-aggregated pane row n times instead of each raw row.
+with ``n = window / slide``.
 """
 
 from __future__ import annotations

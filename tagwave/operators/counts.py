@@ -1,11 +1,16 @@
 """Hashtag counts over sliding and tumbling windows.
 
-All windowed counts are computed in two aggregation steps: occurrences are
-first counted per pane (one slide-wide bucket) and key, which partial
-aggregation already shrinks on the map side, and only those pane rows are
-expanded into the ``window / slide`` windows that contain them and summed
-again. A hot tag therefore costs one row per pane and partition, however many
-times it occurs.
+Two equivalent plans are used, chosen by the cardinality of the key:
+
+- Per-tag counts expand each occurrence into the ``window / slide`` windows
+  holding it and aggregate once. Map-side partial aggregation merges the
+  overlapping windows of a tag seen in adjacent panes of the same task, so a
+  hot tag costs about (panes in the task + 11) rows, and a one-off tag 12 rows,
+  in a single shuffle.
+- Low-cardinality keys (per tick or per tick and language) are first counted
+  per pane (one slide-wide bucket), and only the pane rows are expanded into
+  windows and summed again (Li et al., "No Pane, No Gain", SIGMOD Record 2005),
+  which touches one row per pane instead of one per post.
 """
 
 from __future__ import annotations
@@ -53,10 +58,12 @@ def windowed_tag_counts(posts: DataFrame, keys: Sequence[str] = ("tag",),
 
     ``keys`` must include ``tag`` and may add post columns such as ``lang``.
     """
-    carry = [time_col] + [k for k in keys if k != "tag"]
-    occ = tag_occurrences(posts, carry)
-    panes = pane_counts(occ, time_col, slide, keys)
-    return panes_to_windows(panes, window, slide, keys)
+    check_window(window, slide)
+    carry = [k for k in keys if k != "tag"]
+    occ = posts.select(pane_index(time_col, slide).alias("pane"), *carry,
+                       F.explode(hashtag_array("text")).alias("tag"))
+    expanded = occ.select(F.explode(window_ends("pane", window, slide)).alias("window_end"), *keys)
+    return expanded.groupBy("window_end", *keys).agg(F.count(F.lit(1)).alias("cnt"))
 
 
 def tag_counts(posts: DataFrame, window: int = DEFAULT_WINDOW_SECONDS,

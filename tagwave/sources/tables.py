@@ -57,12 +57,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all task slots when it has fewer splits than slots.
+
+    A Parquet row group is read by one task, so a small table stored as one
+    large row group would run all text parsing in a single task. Large inputs
+    have far more splits than slots and are returned unchanged, without a shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
+
+
 def read_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "tweets")
+    """The post table, spread over the task slots for the text work that follows."""
+    return spread(read_table(spark, data_dir, "tweets"))
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "tweet_feed")
+    """The raw line feed, spread over the task slots for JSON parsing."""
+    return spread(read_table(spark, data_dir, "tweet_feed"))
 
 
 def read_lang_names(spark: SparkSession, data_dir: str) -> DataFrame:
