@@ -89,15 +89,17 @@ def distinct_tags(posts: DataFrame, ticks: DataFrame, window: int = DEFAULT_WIND
             .select("window_end", F.coalesce("est", F.lit(0.0)).alias("est_distinct")))
 
 
-def count_min_shape(epsilon: float, failure: float) -> tuple[int, int]:
-    """(depth, width) of a Count-Min sketch with overcount <= epsilon * N.
-
-    Width is doubled over the textbook e / epsilon, which squares the bound on
-    the per-row failure probability (Markov: 1 / (width * epsilon) per row).
+def count_min_shape(epsilon: float, failure: float, row_failure: float = 0.01) -> tuple[int, int]:
+    """(depth, width) of a Count-Min sketch whose estimate exceeds the count by
+    more than epsilon * N with probability at most ``failure`` per tag.
+
+    One row overshoots with probability at most 1 / (width * epsilon) (Markov),
+    so width = 1 / (row_failure * epsilon) and depth = log(failure) / log(row_failure).
+    Cells are stored sparsely, so a wide, shallow sketch costs no more memory
+    than the occupied cells and needs fewer probes per tag.
     """
-    width = math.ceil(2 * math.e / epsilon)
-    per_row = 1.0 / (width * epsilon)
-    depth = max(1, math.ceil(math.log(failure) / math.log(per_row)))
+    width = math.ceil(1.0 / (row_failure * epsilon))
+    depth = max(1, math.ceil(math.log(failure) / math.log(row_failure)))
     return depth, width
 
 

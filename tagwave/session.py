@@ -11,7 +11,8 @@ from pyspark.sql import SparkSession
 # Settings the jobs are tuned for. AQE coalesces the many small shuffle
 # partitions of a small run and splits skewed ones of a large run; RocksDB keeps
 # the streaming window state off the JVM heap when the number of distinct
-# (window, language, tag) keys is large.
+# (window, language, tag) keys is large, and its changelog checkpointing
+# commits only the changes of each micro-batch.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -19,6 +20,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,7 +26,7 @@ from tagwave import DEFAULT_SLIDE_SECONDS, DEFAULT_TOP_K, DEFAULT_WINDOW_SECONDS
 from tagwave.functions.text import hashtag_array
 from tagwave.functions.time import check_window
 from tagwave.operators import counts as batch_counts
-from tagwave.operators import monitor, payloads, ranking
+from tagwave.operators import payloads, ranking
 from tagwave.operators.boards import latest_lang_boards
 from tagwave.streaming.tables import read_batches, write_batch
 
@@ -74,33 +74,52 @@ class TickPublisher:
     outputs: tuple[str, ...] = OUTPUTS
     print_report: bool = False
     _paths: dict = field(init=False)
+    _states: dict = field(init=False, default_factory=dict)
 
     def __post_init__(self) -> None:
         base = self.out_dir.rstrip("/")
         self._paths = {name: f"{base}/{name}" for name in (*OUTPUTS, "state")}
+        self._states = {}
 
     def path(self, name: str) -> str:
         return self._paths[name]
 
     def _previous_state(self, spark: SparkSession, batch_id: int):
+        """(batch_id, last_tick, empties) of the newest batch before ``batch_id``, or None.
+
+        Kept on the driver between batches; read from the state table only
+        after a restart or when a batch is retried.
+        """
+        known = [b for b in self._states if b < batch_id]
+        if known:
+            return self._states[max(known)]
         state = read_batches(spark, self.path("state"), before=batch_id)
         if state is None:
             return None
-        return state.orderBy(F.col("batch_id").desc()).select("batch_id", "last_tick", "empties").first()
+        row = state.orderBy(F.col("batch_id").desc()).select("batch_id", "last_tick", "empties").first()
+        return None if row is None else (row["batch_id"], row["last_tick"], row["empties"])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         closed = batch.persist()
         try:
-            bounds = closed.agg(F.min("window_end").alias("lo"), F.max("window_end").alias("hi")).first()
-            if bounds is None or bounds["hi"] is None:
+            # One pass: the range of closed windows and how many of them hold a tag.
+            bounds = closed.agg(
+                F.min("window_end").alias("lo"), F.max("window_end").alias("hi"),
+                F.count_distinct(F.when(F.col("tag").isNotNull(), F.col("window_end"))).alias("tagged"),
+            ).first()
+            if bounds["hi"] is None:
                 return
             prev = self._previous_state(spark, batch_id)
-            lo = prev["last_tick"] + self.slide if prev else bounds["lo"]
+            lo = prev[1] + self.slide if prev else bounds["lo"]
             hi = bounds["hi"]
-            empties_so_far = prev["empties"] if prev else 0
-            self._publish(spark, closed, batch_id, lo, hi, empties_so_far,
-                          prev["batch_id"] if prev else None)
+            empties_so_far = prev[2] if prev else 0
+            new_empties = (hi - lo) // self.slide + 1 - bounds["tagged"]
+            self._publish(spark, closed, batch_id, lo, hi, empties_so_far, prev[0] if prev else None)
+            state = spark.createDataFrame([(hi, empties_so_far + new_empties)], "last_tick long, empties long")
+            write_batch(state, self.path("state"), batch_id)
+            self._states = {b: v for b, v in self._states.items() if b < batch_id}
+            self._states[batch_id] = (batch_id, hi, empties_so_far + new_empties)
         finally:
             closed.unpersist()
 
@@ -110,41 +129,36 @@ class TickPublisher:
         top_by_lang = ranking.top_tags_by_lang(tagged, self.k)
         top_global = ranking.top_tags(batch_counts.global_from_lang_counts(tagged), self.k)
 
-        # Ticks of this batch: from the one after the last published tick to the
-        # last closed window; their number is bounded by the batch's time span.
-        ticks = spark.range(lo, hi + self.slide, self.slide).select(F.col("id").alias("window_end"))
-        totals = tagged.groupBy("window_end").agg(F.sum("cnt").alias("n_tags"))
-        tick_rows = (monitor._ticks_with(ticks, totals, ["n_tags"])
-                     .withColumn("is_empty", F.col("n_tags") == 0)
-                     .withColumn("_e", F.col("is_empty").cast("long")))
-        flagged = monitor.prefix_sum(tick_rows, "window_end", "_e", "_before", inclusive=False)
-        flagged = (flagged.withColumn("empties_before", F.col("_before") + F.lit(empties_so_far))
-                   .withColumn("tripped", F.col("empties_before") > F.lit(self.max_empty))
-                   .drop("_e", "_before")).persist()
-        try:
-            if "ticks" in self.outputs:
-                g = payloads.global_payloads(top_global).withColumnRenamed("payload", "top_tags")
-                lp = payloads.lang_payloads(top_by_lang).withColumnRenamed("payload", "top_tags_by_lang")
-                rows = (flagged.join(g, "window_end", "left").join(lp, "window_end", "left")
-                        .select("window_end",
-                                F.coalesce("top_tags", F.lit(payloads.EMPTY_PAYLOAD)).alias("top_tags"),
-                                F.coalesce("top_tags_by_lang", F.lit(payloads.EMPTY_PAYLOAD))
-                                .alias("top_tags_by_lang"),
-                                "n_tags", "is_empty", "empties_before", "tripped"))
-                write_batch(rows, self.path("ticks"), batch_id)
-            if "rankings" in self.outputs:
-                write_batch(ranking_rows(top_global, top_by_lang), self.path("rankings"), batch_id)
-            if "boards" in self.outputs:
-                self._upsert_boards(spark, top_by_lang, batch_id, prev_batch)
-            if self.print_report:
-                report = payloads.text_report(top_by_lang).orderBy("window_end", F.col("lang").asc_nulls_first())
-                for row in report.toLocalIterator():
-                    print(f"[{row['window_end']}] {row['report']}")
-            new_empties = flagged.agg(F.sum(F.col("is_empty").cast("long"))).first()[0] or 0
-            state = spark.createDataFrame([(hi, empties_so_far + new_empties)], "last_tick long, empties long")
-            write_batch(state, self.path("state"), batch_id)
-        finally:
-            flagged.unpersist()
+        if "ticks" in self.outputs:
+            # Ticks of this batch: from the one after the last published tick to the
+            # last closed window. They span one batch, so one ordered window suffices.
+            ticks = spark.range(lo, hi + self.slide, self.slide).select(F.col("id").alias("window_end"))
+            totals = tagged.groupBy("window_end").agg(F.sum("cnt").alias("n_tags"))
+            earlier = Window.orderBy("window_end").rowsBetween(Window.unboundedPreceding, -1)
+            g = payloads.global_payloads(top_global).withColumnRenamed("payload", "top_tags")
+            lp = payloads.lang_payloads(top_by_lang).withColumnRenamed("payload", "top_tags_by_lang")
+            rows = (ticks.join(totals, "window_end", "left")
+                    .withColumn("n_tags", F.coalesce("n_tags", F.lit(0)).cast("long"))
+                    .withColumn("is_empty", F.col("n_tags") == 0)
+                    .withColumn("empties_before", F.lit(empties_so_far).cast("long") + F.coalesce(
+                        F.sum(F.col("is_empty").cast("long")).over(earlier), F.lit(0)))
+                    .withColumn("tripped", F.col("empties_before") > F.lit(self.max_empty))
+                    .join(g, "window_end", "left").join(lp, "window_end", "left")
+                    .select("window_end",
+                            F.coalesce("top_tags", F.lit(payloads.EMPTY_PAYLOAD)).alias("top_tags"),
+                            F.coalesce("top_tags_by_lang", F.lit(payloads.EMPTY_PAYLOAD))
+                            .alias("top_tags_by_lang"),
+                            "n_tags", "is_empty", "empties_before", "tripped"))
+            write_batch(rows, self.path("ticks"), batch_id)
+        if "rankings" in self.outputs:
+            write_batch(ranking_rows(top_global, top_by_lang), self.path("rankings"), batch_id)
+        if "boards" in self.outputs:
+            self._upsert_boards(spark, top_by_lang, batch_id, prev_batch)
+        if self.print_report:
+            # The report of one batch: its closed windows times their languages.
+            report = payloads.text_report(top_by_lang).orderBy("window_end", F.col("lang").asc_nulls_first())
+            for row in report.collect():
+                print(f"[{row['window_end']}] {row['report']}")
 
     def _upsert_boards(self, spark: SparkSession, top_by_lang: DataFrame, batch_id: int,
                        prev_batch: int | None) -> None:

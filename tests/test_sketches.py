@@ -80,5 +80,4 @@ def test_count_min_bounds(tweets):
 
 def test_count_min_shape():
     depth, width = sketches.count_min_shape(0.002, 1e-6)
-    assert width >= 2718 and depth >= 1
-    assert (1 / (width * 0.002)) ** depth <= 1e-6
+    assert depth >= 1 and (1 / (width * 0.002)) ** depth <= 1e-6 * (1 + 1e-9)
