@@ -27,6 +27,8 @@ def test_lookup_joins_are_broadcast(spark):
     assert "BroadcastHashJoin" in plan
 
 
-def test_partial_aggregation_before_shuffle(spark):
+def test_one_shuffle_after_partial_aggregation(spark):
     plan = _plan(jobs.tag_counts(spark, data_dir("sf0.001")))
-    assert "partial_count" in plan and "partial_sum" in plan
+    initial = plan.split("== Initial Plan ==")[-1]
+    assert "partial_count" in initial
+    assert initial.count("Exchange hashpartitioning") == 1
