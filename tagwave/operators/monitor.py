@@ -22,26 +22,36 @@ from tagwave.operators.counts import pane_activity, panes_to_windows
 PREFIX_BLOCK_SECONDS = 86_400
 
 
-def prefix_sum(rows: DataFrame, order_col: str, value_col: str, out_col: str,
-               inclusive: bool = True, block: int = PREFIX_BLOCK_SECONDS) -> DataFrame:
-    """Running sum of ``value_col`` in ``order_col`` order (a unique bigint key).
-
-    Distributed in two levels: a running sum inside each block of ``block``
-    order units, plus the sum of all earlier blocks. Only the per-block totals,
-    one row per block, are ordered in a single task.
+def running_total(rows: DataFrame, order_col: str, value_col: str, out_col: str,
+                  how: str = "sum", inclusive: bool = True, block: int = PREFIX_BLOCK_SECONDS) -> DataFrame:
+    """Running sum or maximum of ``value_col`` in ``order_col`` order (a unique bigint key).
+
+    Distributed in two levels: a running total inside each block of ``block``
+    order units, combined with the total of all earlier blocks. Only the
+    per-block totals, one row per block, are ordered in a single task. Rows
+    with no earlier value get 0 for a sum and null for a maximum.
     """
+    agg = {"sum": F.sum, "max": F.max}[how]
     blk = F.floor(F.col(order_col) / F.lit(block)).cast("long")
     rows = rows.withColumn("_blk", blk)
     upper = 0 if inclusive else -1
     within = Window.partitionBy("_blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, upper)
-    totals = rows.groupBy("_blk").agg(F.sum(value_col).alias("_blk_total"))
+    totals = rows.groupBy("_blk").agg(agg(value_col).alias("_blk_total"))
     earlier = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_blk", F.coalesce(F.sum("_blk_total").over(earlier), F.lit(0))
-                            .alias("_blk_offset"))
-    return (rows.withColumn("_run", F.coalesce(F.sum(value_col).over(within), F.lit(0)))
-            .join(offsets, "_blk", "left")
-            .withColumn(out_col, (F.col("_run") + F.col("_blk_offset")).cast("long"))
-            .drop("_blk", "_run", "_blk_offset"))
+    offsets = totals.select("_blk", agg("_blk_total").over(earlier).alias("_blk_offset"))
+    joined = (rows.withColumn("_run", agg(value_col).over(within))
+              .join(offsets, "_blk", "left"))
+    if how == "sum":
+        combined = (F.coalesce("_run", F.lit(0)) + F.coalesce("_blk_offset", F.lit(0))).cast("long")
+    else:
+        combined = F.greatest("_run", "_blk_offset")
+    return joined.withColumn(out_col, combined).drop("_blk", "_run", "_blk_offset")
+
+
+def prefix_sum(rows: DataFrame, order_col: str, value_col: str, out_col: str,
+               inclusive: bool = True, block: int = PREFIX_BLOCK_SECONDS) -> DataFrame:
+    """Running sum of ``value_col`` in ``order_col`` order; see ``running_total``."""
+    return running_total(rows, order_col, value_col, out_col, "sum", inclusive, block)
 
 
 def tick_range(posts: DataFrame, window: int = DEFAULT_WINDOW_SECONDS,

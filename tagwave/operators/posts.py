@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tagwave.functions.text import hashtag_array
 from tagwave.functions.time import pane_index
+from tagwave.operators.monitor import running_total
 
 POST_COLUMNS = ("tweet_id", "received_at", "created_at", "user_id", "lang", "text", "retweet_of")
 
@@ -47,23 +48,25 @@ def late_arrivals(posts: DataFrame, delay_seconds: int = 30,
     For a row r, M is the greatest created_at among rows received strictly
     before r, and r's watermark is M - delay; r is late when created_at is
     earlier than its watermark. The running maximum is computed in two levels:
-    per arrival bucket (one row per bucket, ordered in one task) and within a
-    bucket (partitioned by bucket), so no task orders the whole feed.
+    over arrival buckets (one row per bucket, itself a two-level running
+    maximum over day blocks) and within a bucket (partitioned by bucket), so no
+    task orders the whole feed or its whole time span.
     Output: ``tweet_id, received_at, created_at, watermark, lateness_ms``.
     """
     rows = posts.select("tweet_id", "received_at", "created_at",
                         pane_index("received_at", bucket_seconds).alias("_b"),
                         F.unix_micros("received_at").alias("_rt"))
-    per_bucket = rows.groupBy("_b").agg(F.max("created_at").alias("_bmax"))
-    earlier_buckets = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    bucket_prefix = per_bucket.select("_b", F.max("_bmax").over(earlier_buckets).alias("_before"))
+    per_bucket = rows.groupBy("_b").agg(F.max(F.unix_micros("created_at")).alias("_bmax"))
+    bucket_prefix = running_total(per_bucket, "_b", "_bmax", "_before", how="max", inclusive=False,
+                                  block=max(1, 86_400 // bucket_seconds))
     # Strictly earlier arrivals in the same bucket: range frame ending one microsecond back.
     same_bucket = Window.partitionBy("_b").orderBy("_rt").rangeBetween(Window.unboundedPreceding, -1)
-    with_max = (rows.withColumn("_within", F.max("created_at").over(same_bucket))
-                .join(bucket_prefix, "_b", "left")
+    with_max = (rows.withColumn("_within", F.max(F.unix_micros("created_at")).over(same_bucket))
+                .join(bucket_prefix.select("_b", "_before"), "_b", "left")
                 .withColumn("_m", F.greatest("_before", "_within")))
-    watermark = F.col("_m") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
-    late = (with_max.withColumn("watermark", watermark)
-            .where(F.col("watermark").isNotNull() & (F.col("created_at") < F.col("watermark"))))
-    lateness = ((F.unix_micros("watermark") - F.unix_micros("created_at")) / F.lit(1000)).cast("long")
-    return late.select("tweet_id", "received_at", "created_at", "watermark", lateness.alias("lateness_ms"))
+    watermark_us = F.col("_m") - F.lit(int(delay_seconds) * 1_000_000)
+    late = (with_max.withColumn("_wm", watermark_us)
+            .where(F.col("_wm").isNotNull() & (F.unix_micros("created_at") < F.col("_wm"))))
+    lateness = ((F.col("_wm") - F.unix_micros("created_at")) / F.lit(1000)).cast("long")
+    return late.select("tweet_id", "received_at", "created_at", F.timestamp_micros("_wm").alias("watermark"),
+                       lateness.alias("lateness_ms"))

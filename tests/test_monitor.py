@@ -40,3 +40,11 @@ def test_window_ticks_cover_gaps(spark):
     assert ends == list(range(5, 261, 5))
     empty = [r.window_end - 1704067200 for r in ticks if r.is_empty]
     assert empty == list(range(65, 201, 5))
+
+
+def test_running_max_across_blocks(spark):
+    values = [5, 3, 9, 1, 7, 12, 2, 8]
+    df = spark.createDataFrame([(i * 11, v) for i, v in enumerate(values)], "t long, v long")
+    got = monitor.running_total(df, "t", "v", "m", how="max", inclusive=False, block=25)
+    got = [r.m for r in got.orderBy("t").collect()]
+    assert got == [None] + [max(values[:i]) for i in range(1, len(values))]
