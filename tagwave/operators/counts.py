@@ -66,6 +66,16 @@ def windowed_tag_counts(posts: DataFrame, keys: Sequence[str] = ("tag",),
     return expanded.groupBy("window_end", *keys).agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def sliding_sums(rows: DataFrame, time_col: str, keys: Sequence[str], measures: Sequence[str],
+                 window: int = DEFAULT_WINDOW_SECONDS, slide: int = DEFAULT_SLIDE_SECONDS) -> DataFrame:
+    """Sum ``measures`` per (window_end, keys) by direct expansion and one aggregation."""
+    check_window(window, slide)
+    expanded = rows.select(F.explode(window_ends(pane_index(time_col, slide), window, slide)).alias("window_end"),
+                           *keys, *measures)
+    return (expanded.groupBy("window_end", *keys)
+            .agg(*[F.sum(m).cast("long").alias(m) for m in measures]))
+
+
 def tag_counts(posts: DataFrame, window: int = DEFAULT_WINDOW_SECONDS,
                slide: int = DEFAULT_SLIDE_SECONDS) -> DataFrame:
     """``window_end, tag, cnt``: occurrences per arrival-time window and tag."""

@@ -11,7 +11,7 @@ Spark's types; null order is stated wherever a null can be sorted.
 # Tokens: split on runs of the six ASCII whitespace characters, drop empty tokens.
 _TOKENS = r"""
 toks AS (
-  SELECT tweet_id, received_at, created_at, lang, text,
+  SELECT tweet_id, received_at, created_at, user_id, lang, text,
          list_filter(string_split_regex(text, '[ \t\n\x0B\f\r]+'), lambda x: x <> '') AS arr
   FROM tweets)"""
 
@@ -394,3 +394,15 @@ WHERE window_end = last_end"""
 STREAM_SOURCE_SQL = "SELECT tweet_id, received_at, created_at, user_id, lang, text, retweet_of FROM tweets"
 
 INGEST_TWEET_FEED_SQL = PARSE_POSTS_SQL
+
+TOP_ACCOUNT_SHARE_SQL = "WITH" + _TOKENS + r""",
+per AS (
+  SELECT (epoch_us(received_at) // 5000000 + i) * 5 AS window_end, user_id,
+         len(list_filter(arr, lambda x: starts_with(x, '#'))) AS k
+  FROM toks, range(1, 13) AS r(i)),
+agg AS (SELECT window_end, user_id, sum(k) AS n FROM per GROUP BY ALL HAVING sum(k) > 0),
+tot AS (SELECT window_end, sum(n) AS total FROM agg GROUP BY window_end)
+SELECT a.window_end, a.user_id, CAST(a.n AS BIGINT) AS n_tags, CAST(t.total AS BIGINT) AS total_tags,
+       a.n / t.total AS share
+FROM agg a JOIN tot t USING (window_end)
+QUALIFY row_number() OVER (PARTITION BY a.window_end ORDER BY a.n DESC, a.user_id) = 1"""
