@@ -69,7 +69,7 @@ def tick_range(posts: DataFrame, window: int = DEFAULT_WINDOW_SECONDS,
         F.lit(slide).cast("long"))).alias("tick_no", "window_end"))
 
 
-def _ticks_with(ticks: DataFrame, metrics: DataFrame, names: Sequence[str],
+def ticks_with(ticks: DataFrame, metrics: DataFrame, names: Sequence[str],
                 only_ticks: bool = True) -> DataFrame:
     """Attach window metrics to every tick, 0 where a tick has none.
 
@@ -92,7 +92,7 @@ def window_ticks(posts: DataFrame, window: int = DEFAULT_WINDOW_SECONDS,
     panes = pane_activity(posts, slide)
     ticks = tick_range(posts, window, slide)
     sums = panes_to_windows(panes, window, slide, [], ["n_tags"])
-    return (_ticks_with(ticks, sums, ["n_tags"])
+    return (ticks_with(ticks, sums, ["n_tags"])
             .select("window_end", "n_tags", (F.col("n_tags") == 0).alias("is_empty")))
 
 
@@ -175,7 +175,7 @@ def tick_summary(posts: DataFrame, tag_counts: DataFrame, window: int = DEFAULT_
     metrics = (fill(activity).unionByName(fill(tags)).unionByName(fill(langs))
                .unionByName(fill(distinct_per_window(posts, ["tweet_id"], "received_at", window, slide))))
     # Deltas may land one slide past the last tick; keep them for the running sum.
-    merged = _ticks_with(ticks, metrics, names, only_ticks=False)
+    merged = ticks_with(ticks, metrics, names, only_ticks=False)
     with_posts = prefix_sum(merged, "window_end", "delta", "n_posts")
     return (with_posts.join(ticks.select("window_end"), "window_end", "left_semi")
             .select("window_end", "n_rows", "n_posts", "n_tagged", "n_tags", "n_distinct_tags",

@@ -27,7 +27,7 @@ def trending_boards(posts: DataFrame, window: int = DEFAULT_WINDOW_SECONDS,
     top_by_lang = ranking.top_tags_by_lang(by_lang, k)
     ticks = monitor.tick_range(posts, window, slide)
     totals = global_counts.groupBy("window_end").agg(F.sum("cnt").alias("n_tags"))
-    tick_rows = (monitor._ticks_with(ticks, totals, ["n_tags"])
+    tick_rows = (monitor.ticks_with(ticks, totals, ["n_tags"])
                  .withColumn("is_empty", F.col("n_tags") == 0))
     idle = monitor.idle_trip(tick_rows, max_empty)
     g = payloads.global_payloads(top_global).withColumnRenamed("payload", "top_tags")

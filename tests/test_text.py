@@ -1,7 +1,6 @@
 """Tag and token extraction rules, checked on hand-written texts."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tagwave.functions.normalize import normalize_tag, normalized_tag
 from tagwave.functions.text import hashtag_array, hashtag_count, token_array
