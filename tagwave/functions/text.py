@@ -45,6 +45,16 @@ def hashtag_array(text: Column | str, prefix: str = "#") -> Column:
     return F.regexp_extract_all(_col(text), F.lit(pattern), 0)
 
 
+def may_hold_tags(text: Column | str, prefix: str = "#") -> Column:
+    """Cheap necessary condition for a text to hold a tag: it contains ``prefix``.
+
+    A substring test before the tag regex skips the regex for most untagged
+    posts, and as a pushed-down filter it shrinks what later shuffles carry.
+    Batch paths only: on a stream, untagged rows must still reach the watermark.
+    """
+    return _col(text).contains(prefix)
+
+
 def hashtag_count(text: Column | str) -> Column:
     """Number of hashtag occurrences in ``text``; 0 for null text."""
     # size() of a null array is null or -1 depending on settings; greatest() maps both to 0.

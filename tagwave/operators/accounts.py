@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagwave import DEFAULT_SLIDE_SECONDS, DEFAULT_WINDOW_SECONDS
-from tagwave.functions.text import hashtag_count
+from tagwave.functions.text import hashtag_count, may_hold_tags
 from tagwave.operators.counts import sliding_sums
 from tagwave.operators.ranking import top_k
 
@@ -26,9 +26,12 @@ def top_account_share(posts: DataFrame, window: int = DEFAULT_WINDOW_SECONDS,
     post first, so the hottest account costs one partial-aggregation row per
     window and task, never one per post.
     """
-    tagged = (posts.select("received_at", "user_id", hashtag_count("text").alias("n_tags"))
-              .where(F.col("n_tags") > 0))
-    per_user = sliding_sums(tagged, "received_at", ["user_id"], ["n_tags"], window, slide)
+    # Filter on the cheap '#' test only: a filter on the regex count itself would be
+    # pushed below the projection and evaluate the regex twice.
+    tagged = (posts.where(may_hold_tags("text"))
+              .select("received_at", "user_id", hashtag_count("text").alias("n_tags")))
+    per_user = (sliding_sums(tagged, "received_at", ["user_id"], ["n_tags"], window, slide)
+                .where(F.col("n_tags") > 0))
     totals = per_user.groupBy("window_end").agg(F.sum("n_tags").alias("total_tags"))
     leader = top_k(per_user, ["window_end"], [F.col("n_tags").desc(), F.col("user_id").asc()], 1, "_r")
     return (leader.join(totals, "window_end")

@@ -21,13 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagwave import DEFAULT_SLIDE_SECONDS, DEFAULT_WINDOW_SECONDS
-from tagwave.functions.text import hashtag_array, hashtag_count
+from tagwave.functions.text import hashtag_array, hashtag_count, may_hold_tags
 from tagwave.functions.time import check_window, pane_index, window_ends
 
 
 def tag_occurrences(posts: DataFrame, carry: Sequence[str] = ("received_at", "lang")) -> DataFrame:
     """One row per hashtag occurrence with the ``carry`` columns and ``tag``."""
-    return posts.select(*carry, F.explode(hashtag_array("text")).alias("tag"))
+    return posts.where(may_hold_tags("text")).select(*carry, F.explode(hashtag_array("text")).alias("tag"))
 
 
 def pane_counts(rows: DataFrame, time_col: str, slide: int, keys: Sequence[str],
@@ -60,8 +60,8 @@ def windowed_tag_counts(posts: DataFrame, keys: Sequence[str] = ("tag",),
     """
     check_window(window, slide)
     carry = [k for k in keys if k != "tag"]
-    occ = posts.select(pane_index(time_col, slide).alias("pane"), *carry,
-                       F.explode(hashtag_array("text")).alias("tag"))
+    occ = posts.where(may_hold_tags("text")).select(pane_index(time_col, slide).alias("pane"), *carry,
+                                                    F.explode(hashtag_array("text")).alias("tag"))
     expanded = occ.select(F.explode(window_ends("pane", window, slide)).alias("window_end"), *keys)
     return expanded.groupBy("window_end", *keys).agg(F.count(F.lit(1)).alias("cnt"))
 

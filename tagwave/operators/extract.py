@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagwave.functions.text import hashtag_array, token_array
+from tagwave.functions.text import hashtag_array, may_hold_tags, token_array
 
 
 def tokens(posts: DataFrame, carry: tuple[str, ...] = ("tweet_id", "received_at")) -> DataFrame:
@@ -24,7 +24,8 @@ def tokens_by_lang(posts: DataFrame) -> DataFrame:
 def hashtags(posts: DataFrame, carry: tuple[str, ...] = ("tweet_id", "received_at"),
              prefix: str = "#") -> DataFrame:
     """One row per hashtag occurrence: ``carry`` columns and ``tag``, verbatim."""
-    return posts.select(*carry, F.explode(hashtag_array("text", prefix)).alias("tag"))
+    return (posts.where(may_hold_tags("text", prefix))
+            .select(*carry, F.explode(hashtag_array("text", prefix)).alias("tag")))
 
 
 def hashtags_by_lang(posts: DataFrame) -> DataFrame:

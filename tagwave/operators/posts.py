@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagwave.functions.text import hashtag_array
+from tagwave.functions.text import hashtag_array, may_hold_tags
 from tagwave.functions.time import pane_index
 from tagwave.operators.monitor import running_total
 
@@ -28,7 +28,8 @@ def dedup_feed(posts: DataFrame) -> DataFrame:
 
 def tag_totals(posts: DataFrame) -> DataFrame:
     """Whole-feed totals per tag: occurrences, distinct posts, first and last arrival."""
-    occ = posts.select("tweet_id", "received_at", F.explode(hashtag_array("text")).alias("tag"))
+    occ = (posts.where(may_hold_tags("text"))
+           .select("tweet_id", "received_at", F.explode(hashtag_array("text")).alias("tag")))
     return (occ.groupBy("tag").agg(
         F.count(F.lit(1)).alias("n_occurrences"),
         F.count_distinct("tweet_id").alias("n_posts"),

@@ -27,27 +27,33 @@ REJECT_KINDS = ("keepalive", "malformed", "delete", "limit", "invalid")
 
 
 def parsed(feed: DataFrame) -> DataFrame:
-    """Add the parsed line ``v`` and the decoded post fields to each feed row."""
-    v = F.try_parse_json("value")
-    df = feed.withColumn("v", v)
-    vcol = F.col("v")
-    id_type = F.schema_of_variant(F.try_variant_get(vcol, "$.id", "variant"))
-    created_text = F.try_variant_get(vcol, "$.created_at", "string")
+    """Add the decoded post fields and notice flags to each feed row.
+
+    The line is parsed once into ``v``; every field is then read from ``v`` in
+    one generator row. Filters on the fields cannot be pushed below a
+    generator, so the parse is neither repeated per field nor moved in front
+    of an earlier repartition.
+    """
+    with_v = feed.select("received_at", "value", F.try_parse_json("value").alias("v"))
+    v = F.col("v")
+    id_type = F.schema_of_variant(F.try_variant_get(v, "$.id", "variant"))
+    created_text = F.try_variant_get(v, "$.created_at", "string")
     created = F.when(created_text.rlike(CREATED_AT_PATTERN),
                      F.try_to_timestamp(F.substring(created_text, 5, 64), F.lit(CREATED_AT_FORMAT)))
-    is_object = F.schema_of_variant(vcol).startswith("OBJECT")
-    lang_is_string = F.schema_of_variant(F.try_variant_get(vcol, "$.lang", "variant")) == "STRING"
-    text_is_string = F.schema_of_variant(F.try_variant_get(vcol, "$.text", "variant")) == "STRING"
-    return df.select(
-        "received_at", "value",
+    # A line that parses and starts with '{' is one complete JSON object.
+    is_object = v.isNotNull() & F.col("value").rlike(r"^\s*\{")
+    lang_is_string = F.schema_of_variant(F.try_variant_get(v, "$.lang", "variant")) == "STRING"
+    text_is_string = F.schema_of_variant(F.try_variant_get(v, "$.text", "variant")) == "STRING"
+    fields = F.struct(
         is_object.alias("_is_object"),
-        F.try_variant_get(vcol, "$.delete", "variant").isNotNull().alias("_delete"),
-        F.try_variant_get(vcol, "$.limit", "variant").isNotNull().alias("_limit"),
-        F.when(id_type.isin(*INTEGER_TYPES), F.try_variant_get(vcol, "$.id", "bigint")).alias("post_id"),
+        F.try_variant_get(v, "$.delete", "variant").isNotNull().alias("_delete"),
+        F.try_variant_get(v, "$.limit", "variant").isNotNull().alias("_limit"),
+        F.when(id_type.isin(*INTEGER_TYPES), F.try_variant_get(v, "$.id", "bigint")).alias("post_id"),
         created.alias("created_at"),
-        F.when(lang_is_string, F.try_variant_get(vcol, "$.lang", "string")).alias("lang"),
-        F.when(text_is_string, F.try_variant_get(vcol, "$.text", "string")).alias("text"),
+        F.when(lang_is_string, F.try_variant_get(v, "$.lang", "string")).alias("lang"),
+        F.when(text_is_string, F.try_variant_get(v, "$.text", "string")).alias("text"),
     )
+    return with_v.select("received_at", "value", F.inline(F.array(fields)))
 
 
 def _is_post(p: DataFrame) -> Column:
