@@ -35,25 +35,37 @@ def clean_text(text: Column) -> Column:
     return F.trim(F.regexp_replace(stripped, r"\s+", " "))
 
 
-def ngram_array(text: Column, max_n: int = MAX_NGRAM) -> Column:
-    """Features of a text: its words (prefixed ``w:``) and the character
-    n-grams of length ``max_n`` of each blank-padded word."""
-    words = F.filter(F.split(clean_text(text), " "), lambda w: w != F.lit(""))
-    word_feats = F.transform(words, lambda w: F.concat(F.lit("w:"), w))
+def _features(df: DataFrame, *carry: str, n: int = MAX_NGRAM) -> DataFrame:
+    """One row per feature occurrence: each word (prefixed ``w:``) and the
+    character n-grams of the blank-padded word.
 
-    def grams_of(w: Column) -> Column:
-        padded = F.concat(F.lit(" "), w, F.lit(" "))
-        count = F.greatest(F.length(padded) - F.lit(max_n) + 1, F.lit(1))
-        return F.transform(F.sequence(F.lit(1), count), lambda i: F.substring(padded, i, max_n))
-
-    char_feats = F.flatten(F.transform(words, grams_of))
-    return F.concat(word_feats, char_feats)
+    Words are exploded first, so each word's n-grams come from one flat
+    expression rather than a lambda nested in a lambda.
+    """
+    words = (df.select(*carry, F.explode(F.split(clean_text(F.col("text")), " ")).alias("_w"))
+             .where(F.col("_w") != F.lit("")))
+    padded = F.concat(F.lit(" "), F.col("_w"), F.lit(" "))
+    count = F.greatest(F.length(padded) - F.lit(n - 1), F.lit(1))
+    grams = F.transform(F.sequence(F.lit(1), count), lambda i: F.substring(padded, i, n))
+    feats = F.concat(F.array(F.concat(F.lit("w:"), F.col("_w"))), grams)
+    return words.select(*carry, F.explode(feats).alias("gram"))
+
+
+def feature_count(text: Column) -> Column:
+    """Number of feature occurrences of a text, without generating them.
+
+    Each word gives itself plus one trigram per character of the word (the
+    word is padded by one blank on each side), and the cleaned text separates
+    words by single blanks, so the total is ``length(cleaned) + 1`` for a
+    non-empty text and 0 otherwise.
+    """
+    cleaned = clean_text(text)
+    return F.when(F.length(cleaned) > 0, F.length(cleaned) + 1).otherwise(F.lit(0)).cast("long")
 
 
 def post_ngrams(posts: DataFrame, key: str = "post_key") -> DataFrame:
-    """``key, gram, n``: n-gram counts per post."""
-    return (posts.select(key, F.explode(ngram_array(F.col("text"))).alias("gram"))
-            .groupBy(key, "gram").agg(F.count(F.lit(1)).alias("n")))
+    """``key, gram, n``: feature counts per post."""
+    return _features(posts, key).groupBy(key, "gram").agg(F.count(F.lit(1)).alias("n"))
 
 
 def train(labelled: DataFrame, alpha: float = SMOOTHING) -> tuple[DataFrame, DataFrame]:
@@ -61,20 +73,21 @@ def train(labelled: DataFrame, alpha: float = SMOOTHING) -> tuple[DataFrame, Dat
 
     Returns ``(gains, langs)``: ``gains`` holds ``gram, lang, gain`` with
     gain = log((count + alpha) / alpha); ``langs`` holds per language the
-    log prior and the log-probability of an unseen n-gram.
+    log prior and the log-probability of an unseen n-gram. Both derive from
+    one cached table of n-gram counts per language, so the texts are read once.
     """
-    grams = (labelled.select("lang", F.explode(ngram_array(F.col("text"))).alias("gram"))
-             .groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("c")))
+    grams = _features(labelled, "lang").groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("c")).persist()
     vocab = grams.select("gram").distinct().agg(F.count(F.lit(1)).alias("v"))
     per_lang = grams.groupBy("lang").agg(F.sum("c").alias("total"))
     posts_per_lang = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("docs"))
     all_docs = posts_per_lang.agg(F.sum("docs").alias("all_docs"))
-    # Three one-row or per-language tables: joined on a constant key, never on posts.
+    # Per-language and one-row tables joined on a constant key, never on posts.
     langs = (posts_per_lang.join(per_lang, "lang").withColumn("_k", F.lit(1))
              .join(vocab.withColumn("_k", F.lit(1)), "_k").join(all_docs.withColumn("_k", F.lit(1)), "_k")
              .select("lang",
                      F.log(F.col("docs") / F.col("all_docs")).alias("log_prior"),
-                     F.log(F.lit(alpha) / (F.col("total") + F.lit(alpha) * F.col("v"))).alias("log_unseen")))
+                     F.log(F.lit(alpha) / (F.col("total") + F.lit(alpha) * F.col("v"))).alias("log_unseen"))
+             .persist())
     gains = grams.select("gram", "lang", F.log((F.col("c") + F.lit(alpha)) / F.lit(alpha)).alias("gain"))
     return gains, langs
 
@@ -82,7 +95,8 @@ def train(labelled: DataFrame, alpha: float = SMOOTHING) -> tuple[DataFrame, Dat
 def detect(posts: DataFrame, gains: DataFrame, langs: DataFrame, key: str = "post_key") -> DataFrame:
     """``key, detected_lang``: the most likely language of each post with any n-gram."""
     grams = post_ngrams(posts, key)
-    sizes = grams.groupBy(key).agg(F.sum("n").alias("g"))
+    # Feature totals per post from the text itself, so the features are generated once.
+    sizes = posts.select(key, feature_count(F.col("text")).alias("g")).where(F.col("g") > 0)
     model = bounded_broadcast(gains, MODEL_BROADCAST_ROWS)
     summary = F.broadcast(langs)
     matched = (grams.join(model, "gram").groupBy(key, "lang").agg(F.sum(F.col("n") * F.col("gain")).alias("m"))
@@ -125,8 +139,6 @@ def assign_languages(posts: DataFrame, lang_names: DataFrame) -> DataFrame:
     keyed = posts.withColumn("post_key", F.col("tweet_id"))
     trusted, unresolved = trusted_and_unresolved(keyed, lang_names)
     gains, langs = train(trusted.dropDuplicates(["tweet_id"]).select("post_key", "lang", "text"))
-    # The model feeds a size check, the language summary and the scoring join: compute it once.
-    gains, langs = gains.persist(), langs.persist()
     targets = unresolved.select("post_key", "text").dropDuplicates(["post_key"])
     detected = detect(targets, gains, langs)
     return (unresolved.join(detected, "post_key", "left")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagwave import DEFAULT_SLIDE_SECONDS, DEFAULT_TOP_K, DEFAULT_WINDOW_SECONDS
-from tagwave.functions.time import window_ends
+from tagwave.functions.time import check_window, pane_index, window_ends
 from tagwave.operators.counts import pane_counts, panes_to_windows, tag_occurrences
 from tagwave.operators.ranking import by_count, top_k
 
@@ -107,20 +107,20 @@ def count_min_counts(posts: DataFrame, epsilon: float = 0.002, failure: float =
                      window: int = DEFAULT_WINDOW_SECONDS, slide: int = DEFAULT_SLIDE_SECONDS) -> DataFrame:
     """``window_end, tag, est_cnt`` for every tag present in a window, from a Count-Min sketch.
 
-    The sketch cells are summed per pane and merged per window like exact
-    counts, but their number per window is bounded by depth x width.
+    Each occurrence adds 1 to one cell per sketch row of every window holding
+    it; the cells of a window are bounded by depth x width.
     ``est_cnt`` is never below the true count.
     """
     depth, width = count_min_shape(epsilon, failure)
-    occ = tag_occurrences(posts, ["received_at"])
+    check_window(window, slide)
+    occ = tag_occurrences(posts, ["received_at"]).select(
+        F.explode(window_ends(pane_index("received_at", slide), window, slide)).alias("window_end"), "tag")
     rows = F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row")
     cell = F.pmod(F.xxhash64(F.col("row"), F.col("tag")), F.lit(width)).alias("col")
-    cells = pane_counts(occ.select("received_at", "tag", rows).select("received_at", "row", cell),
-                        "received_at", slide, ["row", "col"])
-    sketch = panes_to_windows(cells, window, slide, ["row", "col"])
-    present = (pane_counts(occ, "received_at", slide, ["tag"], {"n": F.count(F.lit(1))})
-               .select(F.explode(window_ends("pane", window, slide)).alias("window_end"), "tag")
-               .distinct())
+    # Sketch cells per window: at most depth x width rows however many tags occur.
+    sketch = (occ.select("window_end", "tag", rows).select("window_end", "row", cell)
+              .groupBy("window_end", "row", "col").agg(F.count(F.lit(1)).alias("cnt")))
+    present = occ.distinct()
     probes = present.select("window_end", "tag", rows).select("window_end", "tag", "row", cell)
     return (probes.join(sketch, ["window_end", "row", "col"], "inner")
             .groupBy("window_end", "tag").agg(F.min("cnt").cast("long").alias("est_cnt")))

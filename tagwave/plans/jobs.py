@@ -239,13 +239,13 @@ def normalized_tag_counts(spark: SparkSession, data_dir: str, window: int = 60,
     """Windowed counts of tags in normal form (NFKC, lower case, no trailing punctuation).
 
     Occurrences are counted per (pane, exact tag) first, so the normalising
-    UDF sees each distinct spelling once per pane, not every occurrence.
+    UDF sees each distinct spelling once per pane, not every occurrence; the
+    pane rows are then expanded into windows and summed per normal form.
     """
     occ = counts.tag_occurrences(read_tweets(spark, data_dir), ["received_at"])
     exact = counts.pane_counts(occ, "received_at", slide, ["tag"])
     normal = (exact.select("pane", normalized_tag("tag").alias("norm_tag"), "cnt")
-              .where(F.col("norm_tag") != F.lit("#"))
-              .groupBy("pane", "norm_tag").agg(F.sum("cnt").alias("cnt")))
+              .where(F.col("norm_tag") != F.lit("#")))
     return counts.panes_to_windows(normal, window, slide, ["norm_tag"]).select("window_end", "norm_tag", "cnt")
 
 

@@ -33,3 +33,14 @@ def test_assigns_only_unresolved_rows(spark):
     expected = read_tweets(spark, folder).where(
         F.col("lang").isNull() | ~F.col("lang").isin(*names)).count()
     assert len(rows) == expected
+
+
+def test_feature_count_matches_features(spark):
+    # Made-up texts covering links, mentions, tags, digits, blanks and scripts.
+    texts = ["Hello World", "  a  b\tc ", "", None, "#tag @user http://x.y/z 123", "éte à Paris",
+             "東京 タワー", "x", "mixed #a words\nand lines"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "post_key long, text string")
+    counted = {r.post_key: r.n for r in langid.post_ngrams(df).groupBy("post_key").agg(F.sum("n").alias("n")).collect()}
+    formula = {r.post_key: r.g for r in df.select("post_key", langid.feature_count(F.col("text")).alias("g")).collect()}
+    for key, g in formula.items():
+        assert counted.get(key, 0) == g
