@@ -124,3 +124,39 @@ def test_feed_ingest_splits_every_line_once(spark):
 def posts_time():
     import datetime as dt
     return dt.datetime(2025, 3, 1, 12, 0, tzinfo=dt.timezone.utc)
+
+
+def test_heartbeats_close_windows_while_quiet(spark):
+    import datetime as dt
+    import json
+    import time
+
+    from tagwave.sources.tables import TWEETS_SCHEMA
+    from tagwave.streaming.source import heartbeats
+
+    work = tempfile.mkdtemp()
+    src, out, ck = f"{work}/in", f"{work}/out", f"{work}/ck"
+    now = dt.datetime.now(dt.timezone.utc)
+    spark.createDataFrame([(1, now, now, 7, "en", "#now", None)], TWEETS_SCHEMA).write.parquet(src)
+    stream_in = read_post_stream(spark, src).unionByName(heartbeats(spark))
+    query = live.start_live_boards(stream_in, out, ck, trigger={"processingTime": "1 second"},
+                                   window=10, slide=5, outputs=("ticks",))
+    post_end = int(now.timestamp()) // 5 * 5 + 5
+    try:
+        deadline = time.time() + 90
+        ticks = []
+        while time.time() < deadline:
+            time.sleep(2)
+            try:
+                ticks = live.read_ticks(spark, out).collect()
+            except Exception:
+                continue
+            if any(r.window_end >= post_end + 15 for r in ticks):
+                break
+    finally:
+        query.stop()
+    tagged = [r for r in ticks if r.window_end in (post_end, post_end + 5)]
+    assert [json.loads(r.top_tags) for r in tagged] == [[{"tag": "#now", "count": 1}]] * 2
+    assert any(r.is_empty and r.window_end >= post_end + 10 for r in ticks)
+    ends = sorted(r.window_end for r in ticks)
+    assert ends == list(range(ends[0], ends[-1] + 5, 5))

@@ -85,3 +85,20 @@ def test_sample_leaderboard(spark):
     per_tag = ranking.top_langs_by_tag(top_g, by_lang).collect()
     for tag, langs in sample.items():
         assert {r.lang: r.cnt for r in per_tag if r.tag == tag} == langs
+
+
+def test_rankings_ignore_partitioning(spark):
+    from conftest import data_dir
+    from tagwave.sources.tables import read_tweets
+
+    tweets = read_tweets(spark, data_dir("sf0.001"))
+    results = []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for n in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            top = ranking.top_tags_by_lang(counts.lang_tag_counts(tweets))
+            results.append(Counter(tuple(r) for r in top.collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1] and results[0]
