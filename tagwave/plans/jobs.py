@@ -161,14 +161,14 @@ def text_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.text_report(top_tags_by_lang(spark, data_dir))
 
 
-def named_top_by_lang(spark: SparkSession, data_dir: str, top_by_lang: DataFrame) -> DataFrame:
+def _named_top_by_lang(spark: SparkSession, data_dir: str, top_by_lang: DataFrame) -> DataFrame:
     named = languages.language_names(top_by_lang, read_lang_names(spark, data_dir))
     return languages.blocked_languages(named, read_blocked_langs(spark, data_dir))
 
 
 def named_board_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     tweets = read_tweets(spark, data_dir)
-    named = named_top_by_lang(spark, data_dir, ranking.top_tags_by_lang(counts.lang_tag_counts(tweets)))
+    named = _named_top_by_lang(spark, data_dir, ranking.top_tags_by_lang(counts.lang_tag_counts(tweets)))
     return payloads.named_board_payload(monitor.tick_range(tweets), named)
 
 
