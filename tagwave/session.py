@@ -42,22 +42,29 @@ def build_session(master: str | None = None, app_name: str = "tagwave",
     return builder.getOrCreate()
 
 
+# Work folders chosen for local sessions without a checkpoint setting, by application id.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be set to storage that every executor and the driver
     can reach. Only a local-mode session without the setting gets a fresh folder
-    of its own, which is then recorded in the session so later calls agree.
+    of its own (also used for RDD checkpoints), kept for the application's life
+    so later calls agree.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    sc = spark.sparkContext
+    if sc.applicationId in _LOCAL_ROOTS:
+        return _LOCAL_ROOTS[sc.applicationId]
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running tagwave jobs")
     root = tempfile.mkdtemp(prefix="tagwave-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
+    sc.setCheckpointDir(os.path.join(root, "rdd"))
+    _LOCAL_ROOTS[sc.applicationId] = root
     return root
 
 
