@@ -1,17 +1,16 @@
-"""Approximate window statistics with mergeable, bounded summaries.
-
-All three follow the pane scheme of the exact counts: a small summary is built
-per pane (and group), and a window merges the summaries of its panes.
+"""Approximate window statistics with bounded summaries.
 
 - Heavy hitters: per pane, the exact counts of its ``capacity`` most frequent
   tags plus a threshold (the smallest kept count when tags were cut, else 0)
-  that bounds every tag left out. A window estimates a tag as its kept counts
-  plus the thresholds of the panes that left it out, so estimates never fall
-  below the true count and exceed it by at most N / capacity. A window's
-  candidates are bounded by panes x capacity, whatever the data volume.
+  that bounds every tag left out. A window merges the summaries of its panes
+  and estimates a tag as its kept counts plus the thresholds of the panes
+  that left it out. Estimates never fall below the true count and exceed it
+  by at most N / capacity, and a window's candidates are bounded by
+  panes x capacity, whatever the data volume.
 - Distinct tags: a HyperLogLog sketch per pane, unioned per window.
 - Per-tag counts: a Count-Min sketch (Cormode and Muthukrishnan, 2005) kept as
-  a table of (window, row, column) cells; a tag's estimate is its smallest cell.
+  a table of (window, row, column) cells, at most depth x width per window;
+  a tag's estimate is its smallest cell.
 """
 
 from __future__ import annotations
