@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagwave.functions.normalize import normalized_tag
-from tagwave.operators import (accounts, boards, counts, extract, langid, languages, monitor, payloads, posts,
+from tagwave.operators import (accounts, boards, bursts, counts, extract, langid, languages, monitor, payloads, posts,
                                ranking, sketches)
 from tagwave.sources import feed
 from tagwave.sources.tables import (read_blocked_langs, read_feed, read_lang_names,
@@ -272,3 +272,7 @@ def lang_detect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_account_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.top_account_share(read_tweets(spark, data_dir))
+
+
+def tag_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bursts.tag_bursts(read_tweets(spark, data_dir))

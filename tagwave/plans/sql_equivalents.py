@@ -406,3 +406,22 @@ SELECT a.window_end, a.user_id, CAST(a.n AS BIGINT) AS n_tags, CAST(t.total AS B
        a.n / t.total AS share
 FROM agg a JOIN tot t USING (window_end)
 QUALIFY row_number() OVER (PARTITION BY a.window_end ORDER BY a.n DESC, a.user_id) = 1"""
+
+TAG_BURSTS_SQL = "WITH" + _TAGS + r""",
+ts AS (SELECT tag, received_at, count(*) AS c FROM tags GROUP BY ALL),
+marked AS (
+  SELECT tag, received_at, c,
+         CASE WHEN lag(received_at) OVER w IS NULL
+                OR epoch_us(received_at) - epoch_us(lag(received_at) OVER w) >= 60000000 THEN 1 ELSE 0 END AS s
+  FROM ts WINDOW w AS (PARTITION BY tag ORDER BY received_at)),
+numbered AS (
+  SELECT tag, received_at, c,
+         sum(s) OVER (PARTITION BY tag ORDER BY received_at ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS b
+  FROM marked),
+per_pane AS (
+  SELECT tag, b, epoch_us(received_at) // 5000000 AS pane, sum(c) AS c, min(received_at) AS t0,
+         max(received_at) AS t1
+  FROM numbered GROUP BY ALL)
+SELECT tag, min(t0) AS burst_start, max(t1) AS burst_end, CAST(sum(c) AS BIGINT) AS n_occurrences,
+       CAST(max(c) AS BIGINT) AS peak_pane_cnt
+FROM per_pane GROUP BY tag, b"""

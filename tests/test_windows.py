@@ -102,3 +102,14 @@ def test_rankings_ignore_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1] and results[0]
+
+
+def test_tag_bursts_split_on_quiet_gaps(spark):
+    from tagwave.operators.bursts import tag_bursts
+
+    rows = [(0, "en", "#a"), (59.999, "en", "#a #a"), (119.999, "en", "#a"), (200, "en", "#a"),
+            (200, "en", "#a"), (3, "es", "#b")]
+    got = sorted((r.tag, r.burst_start.timestamp() - BASE, r.n_occurrences, r.peak_pane_cnt)
+                 for r in tag_bursts(posts(spark, rows)).collect())
+    assert [(t, round(s, 3), n, p) for t, s, n, p in got] == [
+        ("#a", 0.0, 4, 2), ("#a", 200.0, 2, 2), ("#b", 3.0, 1, 1)]
