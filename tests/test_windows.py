@@ -111,5 +111,6 @@ def test_tag_bursts_split_on_quiet_gaps(spark):
             (200, "en", "#a"), (3, "es", "#b")]
     got = sorted((r.tag, r.burst_start.timestamp() - BASE, r.n_occurrences, r.peak_pane_cnt)
                  for r in tag_bursts(posts(spark, rows)).collect())
+    # 59.999 s after the first tag continues the burst; exactly 60 s later starts a new one.
     assert [(t, round(s, 3), n, p) for t, s, n, p in got] == [
-        ("#a", 0.0, 4, 2), ("#a", 200.0, 2, 2), ("#b", 3.0, 1, 1)]
+        ("#a", 0.0, 3, 2), ("#a", 119.999, 1, 1), ("#a", 200.0, 2, 2), ("#b", 3.0, 1, 1)]
