@@ -1,4 +1,4 @@
-"""Command line: write one report over a data folder as a Parquet table.
+"""Command line: write one report over a data folder as a new Parquet table.
 
     python -m tagwave REPORT DATA_DIR OUT_PATH [--master local[8]]
     python -m tagwave --list
@@ -39,7 +39,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.report not in available or not args.data_dir or not args.out_path:
         parser.error("give a known REPORT, DATA_DIR and OUT_PATH (see --list)")
     spark = build_session(args.master)
-    available[args.report](spark, args.data_dir).write.mode("overwrite").parquet(args.out_path)
+    # Never writes over an existing path: pick a new OUT_PATH for every run.
+    available[args.report](spark, args.data_dir).write.mode("errorifexists").parquet(args.out_path)
     spark.stop()
 
 

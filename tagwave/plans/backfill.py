@@ -2,12 +2,15 @@
 
 One row per tick: ``window_end``, the global and per-language payloads, and the
 idle flag. Both rankings share one tag extraction and one pane aggregation, and
-the tick table needs only a min/max scan of ``received_at``. The result is
-written with overwrite, so a rerun over the same input replaces the table.
+the tick table needs only a min/max scan of ``received_at``. Each run writes
+a new version of the table and readers see the latest one, so a rerun over
+the same input replaces the table's rows without deleting earlier files.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,9 +42,24 @@ def trending_boards(posts: DataFrame, window: int = DEFAULT_WINDOW_SECONDS,
                     "tripped"))
 
 
-def write_trending_boards(posts: DataFrame, out_path: str, **params) -> None:
-    """Compute the boards and replace the table at ``out_path`` with them."""
-    trending_boards(posts, **params).write.mode("overwrite").parquet(out_path)
+def write_trending_boards(posts: DataFrame, out_path: str, **params) -> str:
+    """Compute the boards and write them as a new version of the table at ``out_path``.
+
+    Each run adds a folder ``version=T`` (T increases with time) and deletes
+    nothing; ``read_trending_boards`` returns the latest version, so a rerun
+    over the same input replaces the table's rows instead of adding to them.
+    Returns the folder written.
+    """
+    target = f"{out_path.rstrip('/')}/version={time.time_ns()}"
+    trending_boards(posts, **params).write.mode("errorifexists").parquet(target)
+    return target
+
+
+def read_trending_boards(spark: SparkSession, out_path: str) -> DataFrame:
+    """The latest version of the boards table at ``out_path``."""
+    versions = spark.read.parquet(out_path)
+    latest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == F.lit(latest)).drop("version")
 
 
 def backfill_trending_boards(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
@@ -52,4 +70,4 @@ def backfill_trending_boards(spark: SparkSession, data_dir: str, out_path: str |
     """
     target = out_path or f"{checkpoint_root(spark)}/trending_boards"
     write_trending_boards(read_tweets(spark, data_dir), target)
-    return spark.read.parquet(target)
+    return read_trending_boards(spark, target)

@@ -11,7 +11,7 @@ from tagwave import DEFAULT_SLIDE_SECONDS, DEFAULT_WINDOW_SECONDS
 from tagwave.functions.text import hashtag_array
 from tagwave.sources import feed
 from tagwave.streaming.live import windowed_lang_counts
-from tagwave.streaming.tables import write_batch
+from tagwave.streaming.tables import read_table, write_batch
 
 REPLAY = {"availableNow": True}
 
@@ -92,4 +92,4 @@ def ingest_feed_batch(lines: DataFrame, out_dir: str) -> None:
 
 
 def read_ingested(spark: SparkSession, out_dir: str, table: str = "posts") -> DataFrame:
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/{table}").drop("batch_id")
+    return read_table(spark, f"{out_dir.rstrip('/')}/{table}")

@@ -164,13 +164,14 @@ class TickPublisher:
                        prev_batch: int | None) -> None:
         """Replace each language's rows by its newest list of this batch; keep the others.
 
-        The previous snapshot is read from its own partition folder, never from
-        the partition being written, so the batch can be retried safely.
+        The previous snapshot is the latest attempt of the previous batch; the
+        new one is written as a new attempt, so the batch can be retried safely.
         """
         latest = latest_per_lang(top_by_lang)
         merged = latest
         if prev_batch is not None:
-            previous = spark.read.parquet(f"{self.path('boards')}/batch_id={prev_batch}")
+            previous = (read_batches(spark, self.path("boards"), before=prev_batch + 1)
+                        .where(F.col("batch_id") == F.lit(prev_batch)).drop("batch_id"))
             kept = previous.join(latest.select(F.col("lang").alias("_l")).distinct(),
                                  F.col("lang").eqNullSafe(F.col("_l")), "left_anti")
             merged = kept.unionByName(latest)

@@ -1,35 +1,47 @@
 """Tables written by micro-batches, keyed by batch id so that retries are idempotent.
 
-Each micro-batch overwrites only its own ``batch_id=N`` partition: a retried
-batch replaces what its failed attempt wrote, and a restart from the checkpoint
-re-runs at most the last uncommitted batch. Readers drop the ``batch_id``
-column to see the table as one result.
+Each attempt at a micro-batch appends its rows under a new folder
+``batch_id=N/attempt=T`` (T increases with time); nothing is deleted. Readers
+keep, for every batch, only its latest attempt, so a retried batch replaces
+what an earlier attempt wrote, and a restart from the checkpoint that re-runs
+the last batch never duplicates its rows.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace partition ``batch_id`` of the table at ``path`` with ``df``."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+    """Write ``df`` as a new attempt of batch ``batch_id`` of the table at ``path``."""
+    attempt = time.time_ns()
+    df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/batch_id={batch_id}/attempt={attempt}")
+
+
+def _latest_attempts(df: DataFrame) -> DataFrame:
+    latest = (df.select("batch_id", "attempt").distinct().groupBy("batch_id")
+              .agg(F.max("attempt").alias("_latest")))
+    return (df.join(latest, (df["batch_id"] == latest["batch_id"]) & (df["attempt"] == latest["_latest"]),
+                    "left_semi")
+            .drop("attempt"))
 
 
 def read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """All rows of a batch-keyed table (only batches before ``before`` if given), or None."""
+    """Rows of the latest attempt of every batch (only batches before ``before`` if given), or None."""
     try:
         df = spark.read.parquet(path)
     except Exception as exc:  # the table does not exist before its first batch
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
-    return df if before is None else df.where(F.col("batch_id") < F.lit(before))
+    if before is not None:
+        df = df.where(F.col("batch_id") < F.lit(before))
+    return _latest_attempts(df)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """A batch-keyed table as one result, without the ``batch_id`` column."""
-    return spark.read.parquet(path).drop("batch_id")
+    return read_batches(spark, path).drop("batch_id")
