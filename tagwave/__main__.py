@@ -9,6 +9,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import SparkSession
+
 from tagwave.plans import backfill, jobs, stream_jobs
 from tagwave.session import build_session
 
@@ -38,10 +40,14 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.report not in available or not args.data_dir or not args.out_path:
         parser.error("give a known REPORT, DATA_DIR and OUT_PATH (see --list)")
-    spark = build_session(args.master)
-    # Never writes over an existing path: pick a new OUT_PATH for every run.
-    available[args.report](spark, args.data_dir).write.mode("errorifexists").parquet(args.out_path)
-    spark.stop()
+    existing = SparkSession.getActiveSession()
+    spark = existing or build_session(args.master)
+    try:
+        # Never writes over an existing path: pick a new OUT_PATH for every run.
+        available[args.report](spark, args.data_dir).write.mode("errorifexists").parquet(args.out_path)
+    finally:
+        if existing is None:
+            spark.stop()
 
 
 if __name__ == "__main__":
