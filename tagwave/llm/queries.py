@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagwave.llm import decontaminate, licenses, mixing, quality, shards, token_files, url_filter, wrappers
+from tagwave.llm import decontaminate, licenses, mixing, neighbours, quality, shards, token_files, url_filter, wrappers
 from tagwave.llm.tables import read
 from tagwave.session import new_work_dir
 
@@ -67,3 +67,8 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, without menus, adverts, comments and markup."""
     articles = wrappers.extract_text(read(spark, data_dir, "pages", "page_id", "url", "html"))
     return articles.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector."""
+    return neighbours.nearest(read(spark, data_dir, "embeddings", "vec_id", "embedding"), F.col("vec_id") % 100 == 0)
