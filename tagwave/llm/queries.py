@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagwave.llm import decontaminate, licenses, mixing, neighbours, quality, shards, token_files, url_filter, wrappers
+from tagwave.llm import decontaminate, licenses, mixing, near_duplicates, neighbours, quality, shards, token_files, url_filter, wrappers
 from tagwave.llm.tables import read
 from tagwave.session import new_work_dir
 
@@ -72,3 +72,8 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth vector."""
     return neighbours.nearest(read(spark, data_dir, "embeddings", "vec_id", "embedding"), F.col("vec_id") % 100 == 0)
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of near duplicates."""
+    return near_duplicates.near_duplicates(read(spark, data_dir, "documents", "doc_id", "text"))
