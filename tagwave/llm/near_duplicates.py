@@ -284,7 +284,10 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame
 
 
 def first_of_each_group(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates: that with the smallest doc_id."""
+    """``docs`` with one document of each group of near duplicates: that with the smallest doc_id.
+
+    Documents without words are kept. Of rows with equal doc_id, one is kept.
+    """
     groups = near_duplicates(docs, **options)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    kept = groups.where("doc_id = component_id").select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
