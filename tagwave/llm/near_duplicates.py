@@ -92,8 +92,10 @@ def _frequency_classes(scanned: DataFrame) -> np.ndarray:
     total = np.zeros((1 << SKETCH_BITS - CHUNK_BITS, 1 << CHUNK_BITS), np.int64)
     for row in parts.repartition("chunk").mapInPandas(add, "chunk int, counts binary").toLocalIterator():  # a fixed size
         total[row["chunk"]] = np.frombuffer(row["counts"], np.int64)
-    usual = total.mean() + 2
-    return np.where(total > 4 * usual, np.log2(np.maximum(total, 1) / usual), 0).astype(np.uint8).ravel()
+    # Most n-grams are rare, so chance alone explains most counts; only what stands out from it is frequent.
+    usual = float(np.median(total))
+    chance = 5 * (usual + 1) ** 0.5
+    return np.where(total > usual + chance, 1 + np.log2(np.maximum(total - usual, 1)), 0).astype(np.uint8).ravel()
 
 
 def _once_per_task(docs: DataFrame, n: int, emit, schema: str) -> DataFrame:
@@ -174,7 +176,7 @@ def _needed(a: Column, b: Column, percent: int) -> Column:
     return F.ceil(percent * (a + b) / (100 + percent) - 1e-9)
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs a, b whose sets are similar enough, comparing all their n-grams."""
     @F.pandas_udf(T.BooleanType())
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -186,9 +188,27 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             out.append(100 * common >= percent * (len(x) + len(y) - common))
         return pd.Series(out)
 
+    def emit(sets) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array([node for node, _ in sets]), pa.array([g.astype(np.uint32).tobytes() for _, g in sets], pa.binary())],
+            names=["node", "grams"])
+
+    pairs = stored(pairs.select("a", "b"), "duplicate-candidates")
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = stored(_once_per_task(docs, n, emit, "node long, grams binary").join(nodes, "node", "left_semi")
+                  .dropDuplicates(["node"]), "shingle-sets")
     left = sets.select(F.col("node").alias("a"), F.col("grams").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("grams").alias("right"))
-    return pairs.select("a", "b").join(left, "a").join(right, "b").where(similar("left", "right")).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").where(similar("left", "right")).select("a", "b")
+
+
+def _in_reach(pairs: DataFrame, percent: int) -> DataFrame:
+    """Sum the partial overlaps ``n`` of each pair a, b; keep pairs that can still be similar."""
+    a, b = F.col("a_size"), F.col("b_size")
+    # What the pair can share besides lies after the first fragment of one of the two.
+    rest = F.greatest(a - _fragment_column(a, percent), b - _fragment_column(b, percent))
+    return (pairs.groupBy("a", "b", "a_size", "b_size").agg(F.sum("n").alias("n"))
+            .where((F.least(a, b) * 100 >= percent * F.greatest(a, b)) & (F.col("n") + rest >= _needed(a, b, percent))))
 
 
 def _pairs_between(shared: DataFrame, components: DataFrame, percent: int) -> DataFrame:
@@ -237,11 +257,7 @@ def _pairs_between(shared: DataFrame, components: DataFrame, percent: int) -> Da
                 .select("gram", "node", "size", F.coalesce("component", "node").alias("component")))
     dealt = labelled.repartition("gram").sortWithinPartitions("gram")
     pairs = dealt.mapInArrow(run, "a long, b long, a_size int, b_size int, n long")
-    a, b = F.col("a_size"), F.col("b_size")
-    # What the pair can still share lies after the first fragment of one of the two.
-    rest = F.greatest(a - _fragment_column(a, percent), b - _fragment_column(b, percent))
-    return (pairs.groupBy("a", "b", "a_size", "b_size").agg(F.sum("n").alias("n"))
-            .where(F.col("n") + rest >= _needed(a, b, percent)).select("a", "b"))
+    return _in_reach(pairs, percent)
 
 
 def _fragment_column(size: Column, percent: int) -> Column:
@@ -263,19 +279,13 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame
     found = scanned.where("node is not null").select("doc_id", "n_shingles", "node")
     shared = stored(_shared_grams(_first_fragments(docs, n, percent, _frequency_classes(scanned))), "shared-shingles")
 
-    def emit(sets) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array([node for node, _ in sets]), pa.array([g.astype(np.uint32).tobytes() for _, g in sets], pa.binary())],
-            names=["node", "grams"])
-
-    sets = stored(_once_per_task(docs, n, emit, "node long, grams binary")
-                  .join(shared.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]), "shingle-sets")
-    fits = F.least("size", "pivot_size") * 100 >= percent * F.greatest("size", "pivot_size")
-    with_pivot = shared.where((F.col("node") != F.col("pivot")) & fits).select(
-        F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
-    links = stored(_similar(with_pivot, sets, percent), "duplicate-links")
+    # Not every pair with a pivot has to be found here; the next step counts those left apart.
+    with_pivot = stored(_in_reach(shared.where((F.col("node") != F.col("pivot"))).select(
+        F.col("pivot").alias("a"), F.col("node").alias("b"), F.col("pivot_size").alias("a_size"), F.col("size").alias("b_size"),
+        F.lit(1).alias("n")), percent).select("a", "b"), "pivot-pairs")
+    links = stored(_similar(with_pivot, docs, n, percent), "duplicate-links")
     between = _pairs_between(shared, connected_components(links), percent).join(with_pivot, ["a", "b"], "left_anti")
-    components = connected_components(links.unionByName(_similar(between, sets, percent)))
+    components = connected_components(links.unionByName(_similar(between, docs, n, percent)))
     labelled = (found.join(components.withColumnRenamed("node", "linked"), F.col("node") == F.col("linked"), "left")
                 .withColumn("component", F.coalesce("component", "node")))
     smallest = labelled.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("smallest"))
