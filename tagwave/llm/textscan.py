@@ -50,20 +50,27 @@ class Words:
 
 
 class WordScanner:
-    """Finds maximal runs of word bytes; A-Z count as a-z in the hashes."""
+    """Finds maximal runs of word bytes; unless ``fold`` is off, A-Z count as a-z in the hashes.
 
-    def __init__(self, is_word_byte):
+    ``is_word_byte`` gives 0 or False for other bytes. Between neighbours for
+    which it gives 1 and 2, a run is split.
+    """
+
+    def __init__(self, is_word_byte, fold: bool = True):
         folded = np.arange(256)
-        folded[65:91] += 32
+        folded[65:91] += 32 * fold
         self.folded = folded.astype(np.uint8)
-        self.is_word = np.array([bool(is_word_byte(int(b))) for b in folded])
+        self.kind = np.array([int(is_word_byte(int(b))) for b in folded], np.uint8)
         self.value = (folded + 1).astype(np.uint64)
 
     def scan(self, data: np.ndarray, offsets: np.ndarray) -> Words:
         """Words of the texts ``data[offsets[i]:offsets[i + 1]]``; none spans two texts."""
         inside = np.zeros(len(data) + 2, bool)
-        inside[1:-1] = self.is_word[data]
+        kind = self.kind[data]
+        inside[1:-1] = kind > 0
         begins, stops = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
+        split = np.flatnonzero((kind[1:] + kind[:-1] == 3) & (kind[1:] > 0) & (kind[:-1] > 0))
+        begins[split + 1] = stops[split] = True
         edges = offsets[(offsets > 0) & (offsets < len(data))]
         begins[edges] = inside[edges + 1]
         stops[edges - 1] = inside[edges]

@@ -9,58 +9,91 @@ parallel and a damaged block is noticed.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tagwave.llm import rans
 from tagwave.llm.tables import stored
+from tagwave.llm.textscan import WordScanner, text_slices
 
 BLOCK_TOKENS = 1 << 18
-CACHED_PIECES = 400_000
-BATCH_CHARS = 1 << 20
+CACHED_PIECES = 1_500_000
 BLOCK_FIELDS = {
     "start": pa.int64(), "n_tokens": pa.int64(), "doc_ids": pa.list_(pa.int64()), "lengths": pa.list_(pa.int64()),
     "lanes": pa.int32(), "words": pa.binary(), "positions": pa.binary(), "states": pa.binary(), "crc32": pa.int64()}
 BLOCK_SCHEMA = ("start long, n_tokens long, doc_ids array<long>, lengths array<long>, lanes int, words binary, "
                 "positions binary, states binary, crc32 long")
 
-# Pieces that a tokenizer which splits words from punctuation and drops white space codes
-# independently: words, then punctuation without apostrophes, then whatever else stands between spaces.
-_LETTERS, _MARKS = r"0-9A-Za-zÀ-ÖØ-öø-ÿ", r"!-&(-/:-@\[-`{-~"
-PIECES = re.compile(rf"[{_LETTERS}]++(?=[ \n{_MARKS}]|\Z)|[{_MARKS}]++(?=[ \n{_LETTERS}]|\Z)|[^ \n]+")
+_encoders: dict[tuple, "PieceEncoder"] = {}  # kept by a worker process from task to task
+
+
+def _kind(byte: int) -> int:
+    """0 for blanks, 1 for ASCII letters and digits, 2 for ASCII marks except the apostrophe, else 5."""
+    char = chr(byte)
+    return 0 if char in " \n" else 5 if byte >= 127 or byte < 32 or char == "'" else 1 if char.isalnum() else 2
 
 
 class PieceEncoder:
-    """Encodes texts with a tokenizer, each distinct piece only once while it is remembered."""
+    """Encodes texts with a tokenizer, each distinct piece only once while it is remembered.
+
+    Made for tokenizers that drop white space and split words from punctuation:
+    the pieces between blanks, and between a letter and a mark, are then coded
+    independently. Remembered pieces are told apart by 64-bit hashes and looked
+    up for many texts at once.
+    """
 
     def __init__(self, tokenizer_json: str, end_id: int, dtype):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.dtype, self.end, self.known = dtype, np.array([end_id], dtype).tobytes(), {}
-
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.dtype).tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text and the end id, as little-endian bytes."""
-        if len(self.known) > CACHED_PIECES:
-            self.known = {}
-        # Names of special tokens, such as <|endoftext|>, are only found in the text as a whole.
-        pieces = [[t] if "<|" in t else PIECES.findall(t) for t in texts]
-        new = list(set().union(*pieces).difference(self.known))
-        self.known.update(zip(new, self._encoded(new)))
-        get = self.known.__getitem__
-        return [b"".join(map(get, p)) + self.end for p in pieces]
+        self.tokenizer, self.dtype, self.end = Tokenizer.from_str(tokenizer_json), dtype, end_id
+        ids = [self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("AbCd Z", "abcd z")]
+        self.scanner = WordScanner(_kind, fold=ids[0] == ids[1])
+        self._forget()
+
+    def _forget(self) -> None:
+        """Remember only the end of a text, as piece 0."""
+        self.hashes, self.place = np.empty(0, np.uint64), np.empty(0, np.int64)
+        self.starts, self.sizes, self.ids = np.zeros(1, np.int64), np.ones(1, np.int64), np.array([self.end], self.dtype)
+
+    def _learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> None:
+        raw = data.tobytes()
+        pieces = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts.tolist(), ends.tolist())]
+        coded = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, coded), np.int64, len(coded))
+        at = np.searchsorted(self.hashes, hashes)
+        self.place = np.insert(self.place, at, len(self.starts) + np.arange(len(coded)))
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes = np.append(self.sizes, sizes)
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(coded), self.dtype, int(sizes.sum())))
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the texts between the offsets, each with the end id, and how many each text has."""
+        if len(self.starts) > CACHED_PIECES:
+            self._forget()
+        words = self.scanner.scan(data, offsets)
+        distinct, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+        at = np.minimum(np.searchsorted(self.hashes, distinct), max(0, len(self.hashes) - 1))
+        new = self.hashes[at] != distinct if len(self.hashes) else np.ones(len(distinct), bool)
+        if new.any():
+            self._learn(data, words.starts[first[new]], words.ends[first[new]], distinct[new])
+        piece = self.place[np.searchsorted(self.hashes, distinct)][which]
+        piece = np.insert(piece, words.first[1:], 0)
+        sizes = self.sizes[piece]
+        upto = np.cumsum(sizes)
+        ids = self.ids[np.repeat(self.starts[piece] - upto + sizes, sizes) + np.arange(upto[-1])]
+        return ids, np.diff(upto[words.first[1:] + np.arange(len(offsets) - 1)], prepend=0)
+
+    def encode_whole(self, text: str) -> np.ndarray:
+        """The ids of a text that may name special tokens, such as <|endoftext|>, which no piece shows."""
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids + [self.end], self.dtype)
 
 
 def _tokenised(docs: DataFrame, tokenizer_file: str, end_id: int) -> tuple[DataFrame, np.dtype, int]:
@@ -77,20 +110,26 @@ def _tokenised(docs: DataFrame, tokenizer_file: str, end_id: int) -> tuple[DataF
         import os
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses all cores
-        encoder, position = PieceEncoder(shared.value, end_id, dtype), 0
+        key = (zlib.crc32(shared.value.encode()), end_id, dtype.str)
+        if key not in _encoders:
+            _encoders[key] = PieceEncoder(shared.value, end_id, dtype)
+        encoder, position = _encoders[key], 0
         for batch in batches:
-            texts = pc.fill_null(batch.column("text"), "")
-            ends, row = np.cumsum(pc.utf8_length(texts).to_numpy(zero_copy_only=False)), 0
-            while row < len(texts):
-                done = int(ends[row - 1]) if row else 0
-                end = max(row + 1, int(np.searchsorted(ends, done + BATCH_CHARS, "right")))
-                ids = encoder.encode(texts[row:end].to_pylist())
-                sizes = np.array([len(x) // dtype.itemsize for x in ids], np.int64)
-                positions = position + np.cumsum(sizes) - sizes
+            for row, data, offsets in text_slices(batch.column("text")):
+                ids, sizes = encoder.encode(data, offsets)
+                if b"<|" in data.tobytes():
+                    parts = np.split(ids, np.cumsum(sizes)[:-1])
+                    for i, (a, b) in enumerate(zip(offsets[:-1], offsets[1:])):
+                        if b"<|" in (text := data[a:b].tobytes()):
+                            parts[i] = encoder.encode_whole(text.decode("utf-8", "replace"))
+                    ids, sizes = np.concatenate(parts), np.array([len(p) for p in parts])
+                ends = np.cumsum(sizes)
+                offsets = pa.py_buffer(np.concatenate(([0], ends * dtype.itemsize)).astype(np.int32))
+                coded = pa.Array.from_buffers(pa.binary(), len(sizes), [None, offsets, pa.py_buffer(ids)])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[row:end], pa.array(positions), pa.array(sizes), pa.array(ids, pa.binary())],
+                    [batch.column("doc_id")[row:row + len(sizes)], pa.array(position + ends - sizes), pa.array(sizes), coded],
                     names=["doc_id", "position", "n_tokens", "ids"])
-                position, row = position + int(sizes.sum()), end
+                position += int(ends[-1])
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     encoded = ordered.mapInArrow(encode, "doc_id long, position long, n_tokens long, ids binary")
