@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagwave import DEFAULT_SLIDE_SECONDS, DEFAULT_TOP_K, DEFAULT_WINDOW_SECONDS
+from tagwave.functions.text import hashtag_array
+from tagwave.operators import ranking
 from tagwave.operators.languages import block_table, bounded_broadcast, name_table
 
 
@@ -22,6 +25,32 @@ def latest_lang_boards(top_by_lang: DataFrame, as_of: int | None = None) -> Data
     return joined.select("lang", "window_end", "rank", "tag", "cnt")
 
 
+def boards_from_posts(posts: DataFrame, as_of: int, window: int = DEFAULT_WINDOW_SECONDS,
+                      slide: int = DEFAULT_SLIDE_SECONDS, k: int = DEFAULT_TOP_K) -> DataFrame:
+    """``latest_boards`` straight from the posts, counting only the windows that are shown.
+
+    These are the window that ends at ``as_of`` and, per language, the last one
+    that ends by then and holds a tag. The first is known beforehand; the others
+    follow from each language's last tagged arrival.
+    """
+    until = as_of - as_of % slide
+    tagged = (posts.where((F.col("received_at") < F.timestamp_seconds(F.lit(until))) & F.col("text").contains("#"))
+              .select("received_at", F.unix_seconds("received_at").alias("at"), "lang", hashtag_array("text").alias("tags"))
+              .where(F.size("tags") > 0))
+    last_end = F.max("at") - F.max("at") % slide + window
+    ends = tagged.groupBy(F.col("lang").alias("of")).agg(F.least(last_end, F.lit(until)).alias("window_end"))
+    in_last = tagged.join(ends, F.col("lang").eqNullSafe(F.col("of"))).where(
+        (F.col("at") >= F.col("window_end") - window) & (F.col("at") < F.col("window_end")))
+    now = tagged.where(F.col("received_at") >= F.timestamp_seconds(F.lit(until - window))).withColumn("window_end", F.lit(until).cast("long"))
+
+    def counted(rows: DataFrame, *group: str) -> DataFrame:
+        return (rows.select("window_end", *group, F.explode("tags").alias("tag"))
+                .groupBy("window_end", *group, "tag").agg(F.count(F.lit(1)).alias("cnt")))
+
+    top_global = ranking.top_tags(counted(now), k).where(F.lit(as_of == until))
+    return latest_boards(top_global, ranking.top_tags_by_lang(counted(in_last, "lang"), k), as_of)
+
+
 def latest_boards(top_global: DataFrame, top_by_lang: DataFrame, as_of: int) -> DataFrame:
     """The global list at ``as_of`` plus every language's latest list up to ``as_of``.
 

@@ -10,6 +10,7 @@ the same input replaces the table's rows without deleting earlier files.
 from __future__ import annotations
 
 import time
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,29 +46,32 @@ def trending_boards(posts: DataFrame, window: int = DEFAULT_WINDOW_SECONDS,
 def write_trending_boards(posts: DataFrame, out_path: str, **params) -> str:
     """Compute the boards and write them as a new version of the table at ``out_path``.
 
-    Each run adds a folder ``version=T`` (T increases with time) and deletes
-    nothing; ``read_trending_boards`` returns the latest version, so a rerun
-    over the same input replaces the table's rows instead of adding to them.
-    Returns the folder written.
+    Each run adds a folder ``versions/version=T`` (T increases with time), then
+    a row to the table ``finished``, and deletes nothing. Readers take the
+    latest finished version, so a rerun over the same input replaces the
+    table's rows, and a run that failed or is under way is not seen. Returns the
+    folder written.
     """
-    target = f"{out_path.rstrip('/')}/version={time.time_ns()}"
+    version = time.time_ns()
+    target = f"{out_path.rstrip('/')}/versions/version={version}"
     trending_boards(posts, **params).write.mode("errorifexists").parquet(target)
+    posts.sparkSession.range(version, version + 1).withColumnRenamed("id", "version").write.mode("append").parquet(
+        f"{out_path.rstrip('/')}/finished")
     return target
 
 
 def read_trending_boards(spark: SparkSession, out_path: str) -> DataFrame:
-    """The latest version of the boards table at ``out_path``."""
-    versions = spark.read.parquet(out_path)
-    latest = versions.agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == F.lit(latest)).drop("version")
+    """The latest finished version of the boards table at ``out_path``."""
+    latest = spark.read.parquet(f"{out_path.rstrip('/')}/finished").agg(F.max("version")).first()[0]
+    return spark.read.parquet(f"{out_path.rstrip('/')}/versions/version={latest}")
 
 
 def backfill_trending_boards(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Replay ``data_dir``'s posts into the boards table and return the table.
 
-    Without ``out_path`` the table goes to ``trending_boards`` under the
+    Without ``out_path`` each input folder has a table of its own under the
     session's checkpoint folder.
     """
-    target = out_path or f"{checkpoint_root(spark)}/trending_boards"
+    target = out_path or f"{checkpoint_root(spark)}/trending_boards-{zlib.crc32(data_dir.encode()):08x}"
     write_trending_boards(read_tweets(spark, data_dir), target)
     return read_trending_boards(spark, target)

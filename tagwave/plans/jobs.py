@@ -190,8 +190,7 @@ def unknown_lang_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_boards(spark: SparkSession, data_dir: str, as_of: int = BOARDS_AS_OF) -> DataFrame:
-    _, top_global, top_by_lang = _rankings(spark, data_dir)
-    return boards.latest_boards(top_global, top_by_lang, as_of)
+    return boards.boards_from_posts(read_tweets(spark, data_dir), as_of)
 
 
 def dashboard_view(spark: SparkSession, data_dir: str, as_of: int = BOARDS_AS_OF) -> DataFrame:

@@ -34,13 +34,19 @@ def parsed(feed: DataFrame) -> DataFrame:
     generator, so the parse is neither repeated per field nor moved in front
     of an earlier repartition.
     """
-    with_v = feed.select("received_at", "value", F.try_parse_json("value").alias("v"))
-    v = F.col("v")
+    # A repeated key, even in a part that isn't read, doesn't make a post malformed; the last one counts.
+    feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser stops after one value. The length put behind the line is only found
+    # in second place if the line is one whole value, with nothing after it.
+    wrapped = F.concat(F.lit("["), F.col("value"), F.lit(","), F.length("value").cast("string"), F.lit("]"))
+    with_v = feed.select("received_at", "value", F.try_parse_json(wrapped).alias("w"))
+    whole = (F.try_variant_get("w", "$[1]", "bigint") == F.length("value")) & F.try_variant_get("w", "$[2]", "variant").isNull()
+    v = F.when(whole, F.try_variant_get("w", "$[0]", "variant"))
     id_type = F.schema_of_variant(F.try_variant_get(v, "$.id", "variant"))
     created_text = F.try_variant_get(v, "$.created_at", "string")
     created = F.when(created_text.rlike(CREATED_AT_PATTERN),
                      F.try_to_timestamp(F.substring(created_text, 5, 64), F.lit(CREATED_AT_FORMAT)))
-    # A line that parses and starts with '{' is one complete JSON object.
+    # A line that is one whole JSON value and starts with '{' is a JSON object.
     is_object = v.isNotNull() & F.col("value").rlike(r"^\s*\{")
     lang_is_string = F.schema_of_variant(F.try_variant_get(v, "$.lang", "variant")) == "STRING"
     text_is_string = F.schema_of_variant(F.try_variant_get(v, "$.text", "variant")) == "STRING"

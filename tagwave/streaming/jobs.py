@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tagwave import DEFAULT_SLIDE_SECONDS, DEFAULT_WINDOW_SECONDS
 from tagwave.functions.text import hashtag_array
 from tagwave.sources import feed
-from tagwave.streaming.live import windowed_lang_counts
+from tagwave.streaming.live import LANDING_SECONDS, windowed_lang_counts
 from tagwave.streaming.tables import read_table, write_batch
 
 REPLAY = {"availableNow": True}
@@ -31,7 +31,7 @@ def start_copy(posts: DataFrame, out_path: str, checkpoint_dir: str,
 
 def start_window_counts(posts: DataFrame, out_path: str, checkpoint_dir: str, trigger: dict | None = None,
                         window: int = DEFAULT_WINDOW_SECONDS, slide: int = DEFAULT_SLIDE_SECONDS,
-                        delay_seconds: int = 0) -> StreamingQuery:
+                        delay_seconds: int = LANDING_SECONDS) -> StreamingQuery:
     """Per-language tag counts of each window, appended once the window has closed."""
     closed = windowed_lang_counts(posts, window, slide, delay_seconds)
     return _file_sink(closed.where(F.col("tag").isNotNull()), out_path, checkpoint_dir, trigger)

@@ -28,13 +28,16 @@ from tagwave.functions.time import check_window
 from tagwave.operators import counts as batch_counts
 from tagwave.operators import payloads, ranking
 from tagwave.operators.boards import latest_lang_boards
-from tagwave.streaming.tables import read_batches, write_batch
+from tagwave.streaming.source import heartbeats
+from tagwave.streaming.tables import read_batch, read_batches, write_batch
 
 OUTPUTS = ("ticks", "rankings", "boards")
+# A window closes this long after its end, so that posts still count whose files land late.
+LANDING_SECONDS = 30
 
 
 def windowed_lang_counts(posts: DataFrame, window: int = DEFAULT_WINDOW_SECONDS,
-                         slide: int = DEFAULT_SLIDE_SECONDS, delay_seconds: int = 0,
+                         slide: int = DEFAULT_SLIDE_SECONDS, delay_seconds: int = LANDING_SECONDS,
                          time_col: str = "received_at") -> DataFrame:
     """Streaming ``window_end, lang, tag, cnt``; ``tag`` is null for untagged rows.
 
@@ -170,8 +173,7 @@ class TickPublisher:
         latest = latest_per_lang(top_by_lang)
         merged = latest
         if prev_batch is not None:
-            previous = (read_batches(spark, self.path("boards"), before=prev_batch + 1)
-                        .where(F.col("batch_id") == F.lit(prev_batch)).drop("batch_id"))
+            previous = read_batch(spark, self.path("boards"), prev_batch)
             kept = previous.join(latest.select(F.col("lang").alias("_l")).distinct(),
                                  F.col("lang").eqNullSafe(F.col("_l")), "left_anti")
             merged = kept.unionByName(latest)
@@ -193,14 +195,20 @@ def ranking_rows(top_global: DataFrame, top_by_lang: DataFrame) -> DataFrame:
 
 def start_live_boards(posts: DataFrame, out_dir: str, checkpoint_dir: str,
                       trigger: dict | None = None, window: int = DEFAULT_WINDOW_SECONDS,
-                      slide: int = DEFAULT_SLIDE_SECONDS, k: int = DEFAULT_TOP_K, delay_seconds: int = 0,
+                      slide: int = DEFAULT_SLIDE_SECONDS, k: int = DEFAULT_TOP_K,
+                      delay_seconds: int = LANDING_SECONDS,
                       max_empty: int = 3, outputs: tuple[str, ...] = OUTPUTS,
                       print_report: bool = False, query_name: str | None = None) -> StreamingQuery:
     """Start the live job on a post stream; returns the running query.
 
     ``trigger`` defaults to one micro-batch every ``slide`` seconds, the tick
     of the live dashboard; pass ``{"availableNow": True}`` to replay stored files.
+    A live job adds heartbeats to the posts, so ticks are published, and the
+    feed is declared idle, while no post arrives. A post counts in all its
+    windows if it lands within ``delay_seconds`` of ``received_at``.
     """
+    if trigger is None or "processingTime" in trigger:
+        posts = posts.unionByName(heartbeats(posts.sparkSession))
     publisher = TickPublisher(out_dir, window, slide, k, max_empty, outputs, print_report)
     closed = windowed_lang_counts(posts, window, slide, delay_seconds)
     writer = (closed.writeStream.outputMode("append").foreachBatch(publisher)

@@ -42,6 +42,13 @@ def read_batches(spark: SparkSession, path: str, before: int | None = None) -> D
     return _latest_attempts(df)
 
 
+def read_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """Rows of the latest attempt of one batch; only that batch's folder is listed and read."""
+    attempts = spark.read.parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+    latest = attempts.agg(F.max("attempt")).first()[0]
+    return attempts.where(F.col("attempt") == F.lit(latest)).drop("attempt")
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """A batch-keyed table as one result, without the ``batch_id`` column."""
     return read_batches(spark, path).drop("batch_id")

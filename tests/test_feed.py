@@ -43,3 +43,13 @@ def test_rejects_and_partition(spark):
     assert sorted(kinds) == sorted(["invalid", "invalid", "invalid", "delete", "limit", "malformed",
                                     "keepalive", "keepalive", "malformed"])
     assert feed.parse_posts(df).count() + feed.feed_rejects(df).count() == len(LINES)
+
+
+def test_only_whole_objects_are_posts(spark):
+    # Made-up lines: one post, then the same with something after or inside it.
+    post = '{"created_at": "Sat Mar 01 12:00:22 +0000 2025", "id": 11, "text": "a"'
+    broken = [post + end for end in ("} garbage", "}}", "}]", "},7", "}" + post + "}", "")] + ['{"a":1},9', '{"a":1}1']
+    fine = [post + "}", "  " + post + "}\r\n", post + ', "user": {"id": 1, "id": 2}}']
+    df = spark.createDataFrame([(T0, v) for v in broken + fine], "received_at timestamp, value string")
+    assert [r.post_id for r in feed.parse_posts(df).collect()] == [11] * len(fine)
+    assert sorted(r.value for r in feed.feed_rejects(df).where("kind = 'malformed'").collect()) == sorted(broken)

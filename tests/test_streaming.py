@@ -27,7 +27,8 @@ def test_late_row_counts_only_in_open_windows(spark):
                [(200, "en", "untagged")]]
     for i, rows in enumerate(batches):
         _append(spark, src, rows, first_id=10 * i)
-    _run(stream.start_window_counts(read_post_stream(spark, src, max_files_per_trigger=1), out, ck))
+    strict = read_post_stream(spark, src, max_files_per_trigger=1)
+    _run(stream.start_window_counts(strict, out, ck, delay_seconds=0))
     got = spark.read.parquet(out)
     late = sorted(rel(r.window_end) for r in got.where("tag = '#late'").collect())
     assert late == list(range(35, 61, 5))
@@ -35,6 +36,16 @@ def test_late_row_counts_only_in_open_windows(spark):
     assert a[5] == 1 and a[35] == 3 and a[90] == 2 and max(a) == 90
 
 
+def test_row_that_lands_late_counts_in_all_windows(spark):
+    work = tempfile.mkdtemp()
+    src, out, ck = f"{work}/in", f"{work}/out", f"{work}/ck"
+    for i, rows in enumerate([[(20, "en", "#a")], [(2, "en", "#late")], [(200, "en", "untagged")]]):
+        _append(spark, src, rows, first_id=10 * i)
+        _run(stream.start_window_counts(read_post_stream(spark, src), out, ck))
+    late = spark.read.parquet(out).where("tag = '#late'").collect()
+    assert sorted(rel(r.window_end) for r in late) == list(range(5, 61, 5))
+
+
 def _feed_rows():
     rows = []
     for t in range(0, 100, 3):
@@ -132,17 +143,16 @@ def test_heartbeats_close_windows_while_quiet(spark):
     import time
 
     from tagwave.sources.tables import TWEETS_SCHEMA
-    from tagwave.streaming.source import heartbeats
-
     work = tempfile.mkdtemp()
     src, out, ck = f"{work}/in", f"{work}/out", f"{work}/ck"
     now = dt.datetime.now(dt.timezone.utc)
     spark.createDataFrame([(1, now, now, 7, "en", "#now", None)], TWEETS_SCHEMA).write.parquet(src)
-    stream_in = read_post_stream(spark, src).unionByName(heartbeats(spark))
-    query = live.start_live_boards(stream_in, out, ck, trigger={"processingTime": "1 second"},
-                                   window=10, slide=5, outputs=("ticks",))
+    query = live.start_live_boards(read_post_stream(spark, src), out, ck, trigger={"processingTime": "1 second"},
+                                   window=10, slide=5, delay_seconds=8, outputs=("ticks",))
     post_end = int(now.timestamp()) // 5 * 5 + 5
     try:
+        time.sleep(4)  # this post's file lands seconds after it was received
+        spark.createDataFrame([(2, now, now, 7, "en", "#now", None)], TWEETS_SCHEMA).write.mode("append").parquet(src)
         deadline = time.time() + 90
         ticks = []
         while time.time() < deadline:
@@ -156,7 +166,7 @@ def test_heartbeats_close_windows_while_quiet(spark):
     finally:
         query.stop()
     tagged = [r for r in ticks if r.window_end in (post_end, post_end + 5)]
-    assert [json.loads(r.top_tags) for r in tagged] == [[{"tag": "#now", "count": 1}]] * 2
+    assert [json.loads(r.top_tags) for r in tagged] == [[{"tag": "#now", "count": 2}]] * 2
     assert any(r.is_empty and r.window_end >= post_end + 10 for r in ticks)
     ends = sorted(r.window_end for r in ticks)
     assert ends == list(range(ends[0], ends[-1] + 5, 5))

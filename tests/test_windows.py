@@ -66,22 +66,21 @@ def test_ties_and_null_language(spark):
 
 def test_sample_leaderboard(spark):
     # Language counts of five tags, one post per occurrence, all in one bucket.
+    # Made-up tags: #tea and #rain tie in all languages together, #jazz leads in one only.
     sample = {
-        "#KCA": {"und": 3, "en": 3, "tl": 2, "es": 2, "pt": 1},
-        "#ALDUBTheQuestion": {"tl": 5, "en": 4},
-        "#VoteKathrynFPP": {"und": 3, "tl": 1, "en": 1},
-        "#LunesDeGanarSeguidores": {"es": 3},
-        "#VotaSebastiánVillalobos": {"es": 1, "en": 1},
+        "#jazz": {"en": 6, "fr": 1},
+        "#tea": {"en": 2, "ja": 2, "fr": 1},
+        "#rain": {"ja": 4, "en": 1},
+        "#chess": {"de": 1},
     }
     rows = [(0, lang, tag) for tag, langs in sample.items() for lang, n in langs.items() for _ in range(n)]
     df = posts(spark, rows)
     by_lang = counts.lang_tag_counts(df)
     top_g = ranking.top_tags(counts.global_from_lang_counts(by_lang)).where(f"window_end = {BASE + 5}")
     assert [(r.tag, r.cnt) for r in top_g.orderBy("rank").collect()] == [
-        ("#KCA", 11), ("#ALDUBTheQuestion", 9), ("#VoteKathrynFPP", 5), ("#LunesDeGanarSeguidores", 3),
-        ("#VotaSebastiánVillalobos", 2)]
+        ("#jazz", 7), ("#rain", 5), ("#tea", 5), ("#chess", 1)]
     en = ranking.top_tags_by_lang(by_lang).where(f"window_end = {BASE + 5} and lang = 'en'")
-    assert [r.cnt for r in en.orderBy("rank").collect()] == [4, 3, 1, 1]
+    assert [r.cnt for r in en.orderBy("rank").collect()] == [6, 2, 1]
     per_tag = ranking.top_langs_by_tag(top_g, by_lang).collect()
     for tag, langs in sample.items():
         assert {r.lang: r.cnt for r in per_tag if r.tag == tag} == langs
