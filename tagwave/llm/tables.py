@@ -2,14 +2,39 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+import zipfile
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
+import tagwave
+
 from tagwave.session import new_work_dir
 from tagwave.sources.tables import spread, table_path
 
 
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, for the functions that run there."""
+    application = spark.sparkContext.applicationId
+    if application in _shipped:
+        return
+    root = Path(tagwave.__file__).parent
+    archive = os.path.join(tempfile.mkdtemp(prefix="tagwave-package-"), "tagwave.zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for source in sorted(root.rglob("*.py")):
+            z.write(source, source.relative_to(root.parent))
+    spark.sparkContext.addPyFile(archive)
+    _shipped.add(application)
+
+
 def read(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     """The named columns of a stored table, spread over the task slots."""
+    ship_package(spark)
     return spread(spark.read.parquet(table_path(data_dir, name)).select(*columns))
 
 

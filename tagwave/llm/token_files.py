@@ -96,6 +96,14 @@ class PieceEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids + [self.end], self.dtype)
 
 
+def remembered_encoder(tokenizer_json: str, end_id: int, dtype: np.dtype) -> PieceEncoder:
+    """The worker process's encoder for this tokenizer, with what earlier tasks have learnt."""
+    key = (zlib.crc32(tokenizer_json.encode()), end_id, dtype.str)
+    if key not in _encoders:
+        _encoders[key] = PieceEncoder(tokenizer_json, end_id, dtype)
+    return _encoders[key]
+
+
 def _tokenised(docs: DataFrame, tokenizer_file: str, end_id: int) -> tuple[DataFrame, np.dtype, int]:
     """Documents in doc_id order with their ids, and the position of each within its ordered part."""
     with open(tokenizer_file, encoding="utf-8") as f:
@@ -110,10 +118,7 @@ def _tokenised(docs: DataFrame, tokenizer_file: str, end_id: int) -> tuple[DataF
         import os
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses all cores
-        key = (zlib.crc32(shared.value.encode()), end_id, dtype.str)
-        if key not in _encoders:
-            _encoders[key] = PieceEncoder(shared.value, end_id, dtype)
-        encoder, position = _encoders[key], 0
+        encoder, position = remembered_encoder(shared.value, end_id, dtype), 0
         for batch in batches:
             for row, data, offsets in text_slices(batch.column("text")):
                 ids, sizes = encoder.encode(data, offsets)
