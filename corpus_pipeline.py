@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tagwave.llm import decontaminate, mixing, near_duplicates, quality, token_files
 from tagwave.llm.queries import word_tokenizer
+from tagwave.llm.tables import ship_package
 from tagwave.session import new_work_dir
 from tagwave.sources.tables import table_path
 
@@ -56,6 +57,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``data_dir``."""
+    ship_package(spark)
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     work = new_work_dir(spark, "corpus-pipeline")
     for number, (_, stage) in enumerate(STAGES, 1):
