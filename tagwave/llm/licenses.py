@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagwave.llm.tables import literal_table
+
 # Usual one-line notices, by SPDX identifier. Full licence texts can be added as further rows.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -51,7 +53,7 @@ def canonical_text(text: Column) -> Column:
 
 
 def notices_table(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(NOTICES, "license string, text string")
+    return literal_table(spark, NOTICES, "license string, text string")
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:

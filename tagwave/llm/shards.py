@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from tagwave.llm.tables import stored
+from tagwave.llm.tables import literal_table, stored
 
 DIMENSION_BITS, TIE_BITS, BIN_BITS = 20, 40, 20
 ROWS_PER_BLOCK = 100_000
@@ -34,7 +34,7 @@ def magnitude(value: Column) -> Column:
 
 def _with_nodes(rows: DataFrame, nodes: dict[int, tuple], columns: str) -> DataFrame:
     """Join what is known of each tree node, at most one row per shard, to the rows in it."""
-    known = rows.sparkSession.createDataFrame([(n, *values) for n, values in nodes.items()], f"node int, {columns}")
+    known = literal_table(rows.sparkSession, [(n, *values) for n, values in nodes.items()], f"node int, {columns}")
     return rows.join(F.broadcast(known), "node")
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 import zipfile
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import tagwave
 
@@ -32,6 +34,17 @@ def ship_package(spark: SparkSession) -> None:
     _shipped.add(application)
 
 
+def literal_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A table of a few given rows, which Spark builds itself, without Python on the executors.
+
+    ``schema`` lists names and simple types, as in 'node int, size long'.
+    """
+    fields = [field.split() for field in schema.split(",")]
+    values = json.dumps([dict(zip([name for name, _ in fields], row)) for row in rows], ensure_ascii=False)
+    struct = ",".join(f"{name}:{kind}" for name, kind in fields)
+    return spark.range(1).select(F.inline(F.from_json(F.lit(values), f"array<struct<{struct}>>")))
+
+
 def read(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     """The named columns of a stored table, spread over the task slots."""
     ship_package(spark)

@@ -15,6 +15,8 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagwave.llm.tables import literal_table
+
 RULES_SCHEMA = "host string, path string, verdict string"
 
 
@@ -77,4 +79,4 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
 
 def rules_table(spark: SparkSession, rules: list[tuple[str, str, str]]) -> DataFrame:
     """A rule table from (host, path, verdict) tuples."""
-    return spark.createDataFrame(rules, RULES_SCHEMA)
+    return literal_table(spark, rules, RULES_SCHEMA)
