@@ -32,6 +32,7 @@ from tagwave.llm.textscan import WordScanner, mix, text_slices, windows
 
 SCANNER = WordScanner(lambda b: b not in b" \t\n\v\f\r")
 SKETCH_BITS, CHUNK_BITS = 22, 16
+TABLE_BITS = 1 << 26
 PAIR_BLOCK = 1 << 20
 
 
@@ -98,22 +99,51 @@ def _frequency_classes(scanned: DataFrame) -> np.ndarray:
     return np.where(total > usual + chance, 1 + np.log2(np.maximum(total - usual, 1)), 0).astype(np.uint8).ravel()
 
 
-def _once_per_task(docs: DataFrame, n: int, emit, schema: str) -> DataFrame:
-    """Apply ``emit`` to the sets of documents, to equal sets only once in a task."""
+def _bit_tables(keys: DataFrame, levels: int = 1) -> np.ndarray:
+    """One table of TABLE_BITS bits per level, set at the low bits of the long ``key`` of rows of that ``level``.
+
+    Spark builds the tables; their size is fixed, whatever the number of keys.
+    """
+    place = F.pmod("key", F.lit(TABLE_BITS)) + 1
+    chunks = (keys.select("level", place.alias("place"))
+              .groupBy("level", F.bitmap_bucket_number("place").alias("chunk"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")))
+    tables = np.zeros((levels, TABLE_BITS // 8), np.uint8)
+    for row in chunks.collect():
+        start = (row["chunk"] - 1) * len(row["bits"])
+        tables[row["level"], start:start + len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
+    return tables
+
+
+def _is_set(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """1 for each 64-bit key whose bit is set; other keys can share the bit of one that was put in."""
+    place = keys.astype(np.int64) & (TABLE_BITS - 1)
+    return table[place >> 3] >> (place & 7).astype(np.uint8) & 1
+
+
+def _once_per_task(docs: DataFrame, n: int, emit, schema: str, nodes: np.ndarray | None = None) -> DataFrame:
+    """Apply ``emit`` to the sets of documents, to equal sets only once in a task.
+
+    With the bit table ``nodes``, other sets are left out.
+    """
+    wanted = None if nodes is None else docs.sparkSession.sparkContext.broadcast(nodes)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
+        new, waiting = [], 0
         for batch in batches:
-            new = []
             for grams in _sets(batch.column("text"), n):
                 node = _node(grams)
-                if len(grams) and node not in seen:
-                    seen.add(node)
-                    new.append((node, grams))
-                if sum(len(g) for _, g in new[-1:]) and len(new) >= 2000:
+                if not len(grams) or node in seen or wanted and not _is_set(wanted.value, np.array([node]))[0]:
+                    continue
+                seen.add(node)
+                new.append((node, grams))
+                waiting += len(grams)
+                if waiting >= PAIR_BLOCK:
                     yield emit(new)
-                    new = []
-            if new:
-                yield emit(new)
+                    new, waiting = [], 0
+        if new:
+            yield emit(new)
 
     return docs.select("text").mapInArrow(run, schema)
 
@@ -194,9 +224,9 @@ def _similar(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFra
             names=["node", "grams"])
 
     pairs = stored(pairs.select("a", "b"), "duplicate-candidates")
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = stored(_once_per_task(docs, n, emit, "node long, grams binary").join(nodes, "node", "left_semi")
-                  .dropDuplicates(["node"]), "shingle-sets")
+    # Sets without a candidate partner stay where they are read.
+    nodes = _bit_tables(pairs.select(F.lit(0).alias("level"), F.explode(F.array("a", "b")).alias("key")))[0]
+    sets = stored(_once_per_task(docs, n, emit, "node long, grams binary", nodes).dropDuplicates(["node"]), "shingle-sets")
     left = sets.select(F.col("node").alias("a"), F.col("grams").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("grams").alias("right"))
     return pairs.join(left, "a").join(right, "b").where(similar("left", "right")).select("a", "b")
