@@ -31,8 +31,8 @@ from tagwave.llm.tables import stored
 from tagwave.llm.textscan import WordScanner, mix, text_slices, windows
 
 SCANNER = WordScanner(lambda b: b not in b" \t\n\v\f\r")
-SKETCH_BITS, CHUNK_BITS = 22, 16
 TABLE_BITS = 1 << 26
+FREQUENT = [8, 64, 512, 4096]
 PAIR_BLOCK = 1 << 20
 
 
@@ -55,48 +55,15 @@ def _node(grams: np.ndarray) -> int:
 
 
 def _scan(docs: DataFrame, n: int) -> DataFrame:
-    """Per document its set's size and node, and from each task the counts of hashed n-grams."""
+    """Per document its set's size and node."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << SKETCH_BITS, np.uint32)
-
-        def rows(ids, sizes, nodes, chunks, values) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays(
-                [ids, pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(chunks, pa.int32()), pa.array(values, pa.binary())],
-                names=["doc_id", "n_shingles", "node", "chunk", "counts"])
-
         for batch in batches:
-            sizes, nodes = [], []
-            for grams in _sets(batch.column("text"), n):
-                counts[(grams >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)] += 1
-                sizes.append(len(grams))
-                nodes.append(_node(grams))
-            none = [None] * len(sizes)
-            yield rows(batch.column("doc_id"), sizes, nodes, none, none)
-        chunks = counts.reshape(-1, 1 << CHUNK_BITS)
-        filled = [i for i, c in enumerate(chunks) if c.any()]
-        none = [None] * len(filled)
-        yield rows(pa.nulls(len(filled), pa.int64()), none, none, filled, [chunks[i].tobytes() for i in filled])
-
-    return docs.mapInArrow(scan, "doc_id long, n_shingles long, node long, chunk int, counts binary")
-
-
-def _frequency_classes(scanned: DataFrame) -> np.ndarray:
-    """A small number per hashed n-gram that grows with its frequency in the whole corpus; 0 for most."""
-    def add(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums: dict[int, np.ndarray] = {}
-        for frame in frames:
-            for chunk, counts in zip(frame["chunk"], frame["counts"]):
-                sums[chunk] = sums.get(chunk, 0) + np.frombuffer(counts, np.uint32).astype(np.int64)
-        yield pd.DataFrame({"chunk": list(sums), "counts": [s.tobytes() for s in sums.values()]})
-
-    parts = scanned.where("chunk is not null").select("chunk", "counts")
-    total = np.zeros((1 << SKETCH_BITS - CHUNK_BITS, 1 << CHUNK_BITS), np.int64)
-    for row in parts.repartition("chunk").mapInPandas(add, "chunk int, counts binary").toLocalIterator():  # a fixed size
-        total[row["chunk"]] = np.frombuffer(row["counts"], np.int64)
-    # Most n-grams are rare, so chance alone explains most counts; only what stands out from it is frequent.
-    usual = float(np.median(total))
-    chance = 5 * (usual + 1) ** 0.5
-    return np.where(total > usual + chance, 1 + np.log2(np.maximum(total - usual, 1)), 0).astype(np.uint8).ravel()
+            found = [(len(grams), _node(grams)) for grams in _sets(batch.column("text"), n)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array([size for size, _ in found], pa.int64()), pa.array([node for _, node in found], pa.int64())],
+                names=["doc_id", "n_shingles", "node"])
+
+    return docs.mapInArrow(scan, "doc_id long, n_shingles long, node long")
 
 
 def _bit_tables(keys: DataFrame, levels: int = 1) -> np.ndarray:
@@ -148,14 +115,31 @@ def _once_per_task(docs: DataFrame, n: int, emit, schema: str, nodes: np.ndarray
     return docs.select("text").mapInArrow(run, schema)
 
 
-def _first_fragments(docs: DataFrame, n: int, percent: int, classes: np.ndarray) -> DataFrame:
+def _frequent(docs: DataFrame, n: int, percent: int) -> np.ndarray:
+    """A bit table per number in FREQUENT, of the n-grams that at least so many sets have.
+
+    Counted are twice as many n-grams of each set as its first fragment takes,
+    the first by hash: those that can get into it when frequent ones go last.
+    The tables decide the order of n-grams, so they change the cost of the join
+    but not its result.
+    """
+    def emit(sets) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate([g[:2 * _fragment(len(g), percent)] for _, g in sets]).view(np.int64))], names=["key"])
+
+    counts = _once_per_task(docs, n, emit, "key long").groupBy("key").count().where(F.col("count") >= FREQUENT[0])
+    levels = F.filter(F.array(*[F.when(F.col("count") >= least, level) for level, least in enumerate(FREQUENT)]), F.isnotnull)
+    return _bit_tables(counts.select("key", F.explode(levels).alias("level")), len(FREQUENT))
+
+
+def _first_fragments(docs: DataFrame, n: int, percent: int, frequent: np.ndarray) -> DataFrame:
     """The rarest n-grams of each set, so many that similar sets share at least one."""
-    shared = docs.sparkSession.sparkContext.broadcast(classes)
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def emit(sets) -> pa.RecordBatch:
         grams = []
         for _, g in sets:
-            order = np.argsort(shared.value[(g >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)], kind="stable")
+            order = np.argsort(sum(_is_set(table, g) for table in shared.value), kind="stable")
             grams.append(g[order[:_fragment(len(g), percent)]])
         lengths = [len(g) for g in grams]
         return pa.RecordBatch.from_arrays(
@@ -305,14 +289,14 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame
     overlap of two sets, by one in some thousands of pairs, but never reduce it.
     """
     docs = docs.select("doc_id", "text")
-    scanned = stored(_scan(docs, n), "shingle-counts")
-    found = scanned.where("node is not null").select("doc_id", "n_shingles", "node")
-    shared = stored(_shared_grams(_first_fragments(docs, n, percent, _frequency_classes(scanned))), "shared-shingles")
+    found = stored(_scan(docs, n), "shingle-counts")
+    shared = stored(_shared_grams(_first_fragments(docs, n, percent, _frequent(docs, n, percent))), "shared-shingles")
 
-    # Not every pair with a pivot has to be found here; the next step counts those left apart.
-    with_pivot = stored(_in_reach(shared.where((F.col("node") != F.col("pivot"))).select(
+    # One pivot for each set, that with the most n-grams in common; the next step counts the pairs left apart.
+    in_reach = _in_reach(shared.where(F.col("node") != F.col("pivot")).select(
         F.col("pivot").alias("a"), F.col("node").alias("b"), F.col("pivot_size").alias("a_size"), F.col("size").alias("b_size"),
-        F.lit(1).alias("n")), percent).select("a", "b"), "pivot-pairs")
+        F.lit(1).alias("n")), percent)
+    with_pivot = stored(in_reach.groupBy("b").agg(F.max(F.struct("n", "a")).alias("best")).select("best.a", "b"), "pivot-pairs")
     links = stored(_similar(with_pivot, docs, n, percent), "duplicate-links")
     between = _pairs_between(shared, connected_components(links), percent).join(with_pivot, ["a", "b"], "left_anti")
     components = connected_components(links.unionByName(_similar(between, docs, n, percent)))
