@@ -10,9 +10,11 @@ pair's overlap is the sum of its partial overlaps:
   both sets is compared.
 
 Documents with equal sets are one node. In a group of documents that share an
-n-gram, all are first compared with one of them. This joins most copies, so that
-only pairs from different components are left to count, and never all pairs of a
-large group of copies.
+n-gram, all are first compared with one of them: that with the fewest n-grams of
+its own, most likely the original of the others. This joins nearly all copies.
+Only pairs from different components are left to count. Of these, a copy with too
+many n-grams of its own can't be similar to any other and is left out, so that a
+large group of copies never gives all its pairs.
 """
 
 from __future__ import annotations
@@ -115,17 +117,15 @@ def _once_per_task(docs: DataFrame, n: int, emit, schema: str, nodes: np.ndarray
     return docs.select("text").mapInArrow(run, schema)
 
 
-def _frequent(docs: DataFrame, n: int, percent: int) -> np.ndarray:
+def _frequent(docs: DataFrame, n: int) -> np.ndarray:
     """A bit table per number in FREQUENT, of the n-grams that at least so many sets have.
 
-    Counted are twice as many n-grams of each set as its first fragment takes,
-    the first by hash: those that can get into it when frequent ones go last.
     The tables decide the order of n-grams, so they change the cost of the join
     but not its result.
     """
     def emit(sets) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([g[:2 * _fragment(len(g), percent)] for _, g in sets]).view(np.int64))], names=["key"])
+            [pa.array(np.concatenate([g for _, g in sets]).view(np.int64))], names=["key"])
 
     counts = _once_per_task(docs, n, emit, "key long").groupBy("key").count().where(F.col("count") >= FREQUENT[0])
     levels = F.filter(F.array(*[F.when(F.col("count") >= least, level) for level, least in enumerate(FREQUENT)]), F.isnotnull)
@@ -169,7 +169,7 @@ def _groups(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[d
 
 
 def _shared_grams(fragments: DataFrame) -> DataFrame:
-    """The first-fragment n-grams that several sets have, with the first of these sets as pivot."""
+    """The first-fragment n-grams that several sets have; ``met`` is the number of them in the set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _groups(batches, ["gram", "node", "size"]):
             gram, node = rows["gram"], rows["node"]
@@ -177,12 +177,23 @@ def _shared_grams(fragments: DataFrame) -> DataFrame:
             gram, node, size = gram[new], node[new], rows["size"][new]
             start = np.flatnonzero(np.concatenate(([True], gram[1:] != gram[:-1])))
             length = np.diff(np.append(start, len(gram)))
-            first, many = np.repeat(start, length), np.repeat(length, length) > 1
-            yield pa.RecordBatch.from_arrays([pa.array(c[many]) for c in (gram, node, size, node[first], size[first])],
-                                             names=["gram", "node", "size", "pivot", "pivot_size"])
+            many = np.repeat(length, length) > 1
+            yield pa.RecordBatch.from_arrays([pa.array(c[many]) for c in (gram, node, size)], names=["gram", "node", "size"])
 
     dealt = fragments.repartition("gram").sortWithinPartitions("gram", "node")
-    return dealt.mapInArrow(run, "gram long, node long, size int, pivot long, pivot_size int")
+    shared = stored(dealt.mapInArrow(run, "gram long, node long, size int"), "shared-shingles")
+    return stored(shared.join(shared.groupBy("node").agg(F.count("*").cast("int").alias("met")), "node"), "shared-shingles")
+
+
+def _pivot_pairs(shared: DataFrame, percent: int) -> DataFrame:
+    """For each set, the pivot that it has most n-grams in common with, if it is in reach of the threshold."""
+    alone = _fragment_column(F.col("size"), percent) - F.col("met")
+    pivots = shared.groupBy("gram").agg(F.min(F.struct(alone.alias("alone"), "node", "size")).alias("pivot"))
+    met = shared.join(pivots, "gram").where("node != pivot.node").select(
+        F.col("pivot.node").alias("a"), F.col("node").alias("b"), F.col("pivot.size").alias("a_size"), F.col("size").alias("b_size"),
+        F.lit(1).alias("n"))
+    best = _in_reach(met, percent).groupBy("b").agg(F.max(F.struct("n", "a")).alias("best")).select("best.a", "b")
+    return best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _needed(a: Column, b: Column, percent: int) -> Column:
@@ -242,24 +253,31 @@ def _pairs_between(shared: DataFrame, components: DataFrame, percent: int) -> Da
                                               names=["a", "b", "a_size", "b_size", "n"])
 
         waiting = 0
-        for rows in _groups(batches, ["gram", "node", "size", "component"]):
+        for rows in _groups(batches, ["gram", "node", "size", "met", "component"]):
             edges = np.flatnonzero(np.diff(rows["gram"])) + 1
             for start, end in zip(np.append(0, edges), np.append(edges, len(rows["gram"]))):
-                component = rows["component"][start:end]
-                if (component == component[0]).all():
+                node, size, met, component = (rows[c][start:end] for c in ("node", "size", "met", "component"))
+                size = size.astype(np.int64)
+                rest = size - _fragment(size, percent)
+                # Sets that miss the threshold with the best partner that this group could hold.
+                hopeful = (met + rest.max()) * (100 + percent) >= percent * (size + size.min())
+                node, size, met, rest, component = (c[hopeful] for c in (node, size, met, rest, component))
+                if not len(node) or (component == component[0]).all():
                     continue
-                order = np.argsort(rows["size"][start:end], kind="stable")
-                node, size, component = (rows[c][start:end][order] for c in ("node", "size", "component"))
-                # The partners of a set are those after it, up to the size that can still be similar.
-                reach = np.searchsorted(size, size * 100 // percent, "right")
-                for i in range(len(node) - 1):
-                    other = i + 1 + np.flatnonzero(component[i + 1:reach[i]] != component[i])
+                _, numbers, members = np.unique(component, return_inverse=True, return_counts=True)
+                outside = numbers != members.argmax()
+                for i in np.flatnonzero(outside):
+                    paired = (component != component[i]) & ~outside
+                    paired[i + 1:] |= component[i + 1:] != component[i]
+                    paired &= np.minimum(size, size[i]) * 100 >= percent * np.maximum(size, size[i])
+                    reach = np.minimum(met, met[i]) + np.maximum(rest, rest[i])
+                    other = np.flatnonzero(paired & (reach * (100 + percent) >= percent * (size + size[i])))
                     if len(other):
                         swap = node[other] < node[i]
                         counted["a"].append(np.where(swap, node[other], node[i]))
                         counted["b"].append(np.where(swap, node[i], node[other]))
-                        counted["a_size"].append(np.where(swap, size[other], size[i]))
-                        counted["b_size"].append(np.where(swap, size[i], size[other]))
+                        counted["a_size"].append(np.where(swap, size[other], size[i]).astype(np.int32))
+                        counted["b_size"].append(np.where(swap, size[i], size[other]).astype(np.int32))
                         waiting += len(other)
                     if waiting >= PAIR_BLOCK:
                         yield flush()
@@ -267,8 +285,8 @@ def _pairs_between(shared: DataFrame, components: DataFrame, percent: int) -> Da
         if waiting:
             yield flush()
 
-    labelled = (shared.select("gram", "node", "size").join(components, "node", "left")
-                .select("gram", "node", "size", F.coalesce("component", "node").alias("component")))
+    labelled = (shared.join(components, "node", "left")
+                .select("gram", "node", "size", "met", F.coalesce("component", "node").alias("component")))
     dealt = labelled.repartition("gram").sortWithinPartitions("gram")
     pairs = dealt.mapInArrow(run, "a long, b long, a_size int, b_size int, n long")
     return _in_reach(pairs, percent)
@@ -290,13 +308,10 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame
     """
     docs = docs.select("doc_id", "text")
     found = stored(_scan(docs, n), "shingle-counts")
-    shared = stored(_shared_grams(_first_fragments(docs, n, percent, _frequent(docs, n, percent))), "shared-shingles")
+    shared = _shared_grams(_first_fragments(docs, n, percent, _frequent(docs, n)))
 
-    # One pivot for each set, that with the most n-grams in common; the next step counts the pairs left apart.
-    in_reach = _in_reach(shared.where(F.col("node") != F.col("pivot")).select(
-        F.col("pivot").alias("a"), F.col("node").alias("b"), F.col("pivot_size").alias("a_size"), F.col("size").alias("b_size"),
-        F.lit(1).alias("n")), percent)
-    with_pivot = stored(in_reach.groupBy("b").agg(F.max(F.struct("n", "a")).alias("best")).select("best.a", "b"), "pivot-pairs")
+    # Not every pair with a pivot has to be found here; the next step counts those left apart.
+    with_pivot = stored(_pivot_pairs(shared, percent), "pivot-pairs")
     links = stored(_similar(with_pivot, docs, n, percent), "duplicate-links")
     between = _pairs_between(shared, connected_components(links), percent).join(with_pivot, ["a", "b"], "left_anti")
     components = connected_components(links.unionByName(_similar(between, docs, n, percent)))
