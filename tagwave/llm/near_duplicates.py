@@ -13,8 +13,9 @@ Documents with equal sets are one node. In a group of documents that share an
 n-gram, all are first compared with one of them: that with the fewest n-grams of
 its own, most likely the original of the others. This joins nearly all copies.
 Only pairs from different components are left to count. Of these, a copy with too
-many n-grams of its own can't be similar to any other and is left out, so that a
-large group of copies never gives all its pairs.
+many n-grams of its own can't be similar to any other and is left out. Two copies
+compared with the same original share at most what both have in common with it,
+and what both add to it. So a large group of copies never gives all its pairs.
 """
 
 from __future__ import annotations
@@ -192,8 +193,8 @@ def _pivot_pairs(shared: DataFrame, percent: int) -> DataFrame:
     met = shared.join(pivots, "gram").where("node != pivot.node").select(
         F.col("pivot.node").alias("a"), F.col("node").alias("b"), F.col("pivot.size").alias("a_size"), F.col("size").alias("b_size"),
         F.lit(1).alias("n"))
-    best = _in_reach(met, percent).groupBy("b").agg(F.max(F.struct("n", "a")).alias("best")).select("best.a", "b")
-    return best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    best = _in_reach(met, percent).groupBy("b").agg(F.max(F.struct("n", "a")).alias("best"))
+    return best.select("best.a", "b")
 
 
 def _needed(a: Column, b: Column, percent: int) -> Column:
@@ -201,17 +202,12 @@ def _needed(a: Column, b: Column, percent: int) -> Column:
     return F.ceil(percent * (a + b) / (100 + percent) - 1e-9)
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """The pairs a, b whose sets are similar enough, comparing all their n-grams."""
-    @F.pandas_udf(T.BooleanType())
-    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        out = []
-        for x, y in zip(left, right):
-            x, y = np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)
-            both = np.sort(np.concatenate((x, y)))
-            common = int(np.count_nonzero(both[1:] == both[:-1]))
-            out.append(100 * common >= percent * (len(x) + len(y) - common))
-        return pd.Series(out)
+def _compared(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """The pairs a, b with ``added``, the n-grams of b that a lacks, ``common``, the number of others, and ``similar``."""
+    @F.pandas_udf(T.ArrayType(T.IntegerType()))
+    def added(left: pd.Series, right: pd.Series) -> pd.Series:
+        sets = ((np.frombuffer(x, np.int32), np.frombuffer(y, np.int32)) for x, y in zip(left, right))
+        return pd.Series([y[~np.isin(y, x)] for x, y in sets], dtype=object)
 
     def emit(sets) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
@@ -224,7 +220,23 @@ def _similar(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFra
     sets = stored(_once_per_task(docs, n, emit, "node long, grams binary", nodes).dropDuplicates(["node"]), "shingle-sets")
     left = sets.select(F.col("node").alias("a"), F.col("grams").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("grams").alias("right"))
-    return pairs.join(left, "a").join(right, "b").where(similar("left", "right")).select("a", "b")
+    a_size, b_size = F.length("left") / 4, F.length("right") / 4
+    common = (b_size - F.size("added")).cast("int")
+    return stored(pairs.join(left, "a").join(right, "b").withColumn("added", added("left", "right")).withColumn("common", common)
+                  .select("a", "b", "added", "common", (100 * F.col("common") >= percent * (a_size + b_size - F.col("common"))).alias("similar")),
+                  "compared-sets")
+
+
+def _beside_pivots(compared: DataFrame) -> DataFrame:
+    """Per set compared with a pivot: ``inside``, its n-grams that the pivot has, and ``beside``, others that it shares.
+
+    Only n-grams that another set compared with the same pivot adds as well count as shared.
+    """
+    added = compared.select("a", "b", F.explode("added").alias("gram"))
+    shared = added.groupBy("a", "gram").count().where("count > 1").drop("count")
+    beside = added.join(shared, ["a", "gram"]).groupBy("b").agg(F.count("*").cast("int").alias("beside"))
+    return (compared.join(beside, "b", "left")
+            .select(F.col("b").alias("node"), F.col("a").alias("pivot"), F.col("common").alias("inside"), F.coalesce("beside", F.lit(0)).alias("beside")))
 
 
 def _in_reach(pairs: DataFrame, percent: int) -> DataFrame:
@@ -236,60 +248,72 @@ def _in_reach(pairs: DataFrame, percent: int) -> DataFrame:
             .where((F.least(a, b) * 100 >= percent * F.greatest(a, b)) & (F.col("n") + rest >= _needed(a, b, percent))))
 
 
-def _pairs_between(shared: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+def _runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first row of each run of equal values, and the run of each row."""
+    new = np.concatenate(([True], np.any([c[1:] != c[:-1] for c in columns], axis=0)))
+    return np.flatnonzero(new), np.cumsum(new) - 1
+
+
+def _unlinked(rows: dict[str, np.ndarray], percent: int) -> Iterator[tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]]:
+    """Blocks of the pairs of rows with one ``gram`` and two components: the rows, and the places of both in them."""
+    start, group = _runs(rows["gram"])
+    rest = rows["size"] - _fragment(rows["size"], percent)
+    # Leave out sets that would miss the threshold with the best partner their group could hold.
+    most, least = np.maximum.reduceat(rest, start)[group], np.minimum.reduceat(rows["size"], start)[group]
+    hopeful = (rows["met"] + most) * (100 + percent) >= percent * (rows["size"] + least)
+    if not hopeful.any():
+        return
+    rows = {c: v[hopeful] for c, v in (rows | {"rest": rest}).items()}
+    order = np.lexsort((rows["component"], rows["gram"]))
+    start, run = _runs(rows["gram"][order], rows["component"][order])
+    length = np.diff(np.append(start, len(order)))
+    # With the largest component of each group last, its rows are paired with others only.
+    order = order[np.lexsort((run, length[run], rows["gram"][order]))]
+    rows = {c: v[order] for c, v in rows.items()}
+    ends = []
+    for columns in (("gram", "component"), ("gram",)):
+        start, run = _runs(*(rows[c] for c in columns))
+        ends.append(np.append(start[1:], len(order))[run])
+    partners = ends[1] - ends[0]
+    upto = np.cumsum(partners)
+    first = 0
+    while first < len(order) and upto[-1] > upto[first] - partners[first]:
+        done = upto[first] - partners[first]
+        last = max(first + 1, int(np.searchsorted(upto, done + PAIR_BLOCK, "right")))
+        n = partners[first:last]
+        i = np.repeat(np.arange(first, last), n)
+        yield rows, i, np.repeat(ends[0][first:last] - (upto[first:last] - n - done), n) + np.arange(len(i))
+        first = last
+
+
+def _pairs_between(shared: DataFrame, components: DataFrame, beside: DataFrame, percent: int) -> DataFrame:
     """Pairs from different components in reach of the threshold, by their overlap in the first fragments."""
+    names = ["gram", "node", "size", "met", "component", "pivot", "inside", "beside"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counted: dict[str, list[np.ndarray]] = {"a": [], "b": [], "a_size": [], "b_size": []}
-
-        def flush() -> pa.RecordBatch:
-            a, b, a_size, b_size = (np.concatenate(v) for v in counted.values())
-            order = np.lexsort((b, a))
-            a, b, a_size, b_size = a[order], b[order], a_size[order], b_size[order]
-            first = np.flatnonzero(np.concatenate(([True], (a[1:] != a[:-1]) | (b[1:] != b[:-1]))))
-            n = np.diff(np.append(first, len(a)))
-            for v in counted.values():
-                v.clear()
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in (a[first], b[first], a_size[first], b_size[first], n)],
-                                              names=["a", "b", "a_size", "b_size", "n"])
-
-        waiting = 0
-        for rows in _groups(batches, ["gram", "node", "size", "met", "component"]):
-            edges = np.flatnonzero(np.diff(rows["gram"])) + 1
-            for start, end in zip(np.append(0, edges), np.append(edges, len(rows["gram"]))):
-                node, size, met, component = (rows[c][start:end] for c in ("node", "size", "met", "component"))
-                size = size.astype(np.int64)
-                rest = size - _fragment(size, percent)
-                # Sets that miss the threshold with the best partner that this group could hold.
-                hopeful = (met + rest.max()) * (100 + percent) >= percent * (size + size.min())
-                node, size, met, rest, component = (c[hopeful] for c in (node, size, met, rest, component))
-                if not len(node) or (component == component[0]).all():
-                    continue
-                _, numbers, members = np.unique(component, return_inverse=True, return_counts=True)
-                outside = numbers != members.argmax()
-                for i in np.flatnonzero(outside):
-                    paired = (component != component[i]) & ~outside
-                    paired[i + 1:] |= component[i + 1:] != component[i]
-                    paired &= np.minimum(size, size[i]) * 100 >= percent * np.maximum(size, size[i])
-                    reach = np.minimum(met, met[i]) + np.maximum(rest, rest[i])
-                    other = np.flatnonzero(paired & (reach * (100 + percent) >= percent * (size + size[i])))
-                    if len(other):
-                        swap = node[other] < node[i]
-                        counted["a"].append(np.where(swap, node[other], node[i]))
-                        counted["b"].append(np.where(swap, node[i], node[other]))
-                        counted["a_size"].append(np.where(swap, size[other], size[i]).astype(np.int32))
-                        counted["b_size"].append(np.where(swap, size[i], size[other]).astype(np.int32))
-                        waiting += len(other)
-                    if waiting >= PAIR_BLOCK:
-                        yield flush()
-                        waiting = 0
-        if waiting:
-            yield flush()
-
-    labelled = (shared.join(components, "node", "left")
-                .select("gram", "node", "size", "met", F.coalesce("component", "node").alias("component")))
+        for group in _groups(batches, names):
+            for rows, i, j in _unlinked(group | {"size": group["size"].astype(np.int64)}, percent):
+                def least(column: str) -> np.ndarray:
+                    return np.minimum(rows[column][i], rows[column][j])
+
+                sizes = rows["size"][i] + rows["size"][j]
+                reach = least("met") + np.maximum(rows["rest"][i], rows["rest"][j])
+                of_one = rows["pivot"][i] == rows["pivot"][j]
+                reach = np.where(of_one, np.minimum(reach, least("inside") + least("beside")), reach)
+                near = (reach * (100 + percent) >= percent * sizes) & (least("size") * 100 >= percent * (sizes - least("size")))
+                i, j = i[near], j[near]
+                swap = rows["node"][i] > rows["node"][j]
+                a, b = np.where(swap, j, i), np.where(swap, i, j)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c) for c in (rows["node"][a], rows["node"][b], rows["size"][a].astype(np.int32), rows["size"][b].astype(np.int32))],
+                    names=["a", "b", "a_size", "b_size"])
+
+    # A set without a pivot counts as its own.
+    labelled = shared.join(components, "node", "left").join(beside, "node", "left").select(
+        "gram", "node", "size", "met", F.coalesce("component", "node").alias("component"), F.coalesce("pivot", "node").alias("pivot"),
+        F.coalesce("inside", "size").alias("inside"), F.coalesce("beside", F.lit(0)).alias("beside"))
     dealt = labelled.repartition("gram").sortWithinPartitions("gram")
-    pairs = dealt.mapInArrow(run, "a long, b long, a_size int, b_size int, n long")
-    return _in_reach(pairs, percent)
+    return _in_reach(dealt.mapInArrow(run, "a long, b long, a_size int, b_size int").withColumn("n", F.lit(1)), percent)
 
 
 def _fragment_column(size: Column, percent: int) -> Column:
@@ -311,10 +335,11 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame
     shared = _shared_grams(_first_fragments(docs, n, percent, _frequent(docs, n)))
 
     # Not every pair with a pivot has to be found here; the next step counts those left apart.
-    with_pivot = stored(_pivot_pairs(shared, percent), "pivot-pairs")
-    links = stored(_similar(with_pivot, docs, n, percent), "duplicate-links")
-    between = _pairs_between(shared, connected_components(links), percent).join(with_pivot, ["a", "b"], "left_anti")
-    components = connected_components(links.unionByName(_similar(between, docs, n, percent)))
+    with_pivot = _compared(_pivot_pairs(shared, percent), docs, n, percent)
+    links = with_pivot.where("similar").select("a", "b")
+    known = with_pivot.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    between = _pairs_between(shared, connected_components(links), _beside_pivots(with_pivot), percent).join(known, ["a", "b"], "left_anti")
+    components = connected_components(links.unionByName(_compared(between, docs, n, percent).where("similar").select("a", "b")))
     labelled = (found.join(components.withColumnRenamed("node", "linked"), F.col("node") == F.col("linked"), "left")
                 .withColumn("component", F.coalesce("component", "node")))
     smallest = labelled.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("smallest"))
