@@ -5,7 +5,8 @@ often parts repeat. A wrapper states this as a regular expression without
 alternatives. It is inferred by aligning page after page: a part that only some
 pages have becomes optional, neighbouring copies of a part become a repeated
 group, and a text that differs becomes a slot. The wrapper then tells which
-parts of the host's pages hold the article, and every page is read by it.
+parts are the same on different pages. Whether a page marks its article is
+decided for each page, as a host may use several templates.
 
 Each task aligns the pages it reads, so only one partial wrapper per host and
 task is shuffled, also for a host with most of the pages.
@@ -17,7 +18,8 @@ import html
 import json
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import pandas as pd
@@ -59,11 +61,16 @@ class Block(NamedTuple):
 
 
 class Part(NamedTuple):
-    """One part of a wrapper: the path of a text, or a group of such; ``text`` is the digest of a constant text."""
+    """One part of a wrapper: the path of a text, or a group of such.
+
+    ``text`` is the digest of a constant text. ``page`` is the digest of the page
+    that has the part, and None once different pages have it.
+    """
     shape: str
     repeated: bool
     optional: bool
     text: int | None
+    page: int | None = None
 
 
 def _label(tag: str, attributes: str) -> str:
@@ -148,8 +155,10 @@ def fold(parts: list[Part]) -> list[Part]:
                 i += 1
                 continue
             shape = shapes[0] if size == 1 else "(" + " ".join(p.shape + "+" * p.repeated for p in group) + ")"
-            text = zlib.crc32(repr([p.text for p in parts[i:end]]).encode())
-            out.append(Part(shape, True, False, text))
+            texts, pages = [p.text for p in parts[i:end]], {p.page for p in parts[i:end]}
+            constant = None not in texts and len(pages) == 1
+            out.append(Part(shape, True, False, zlib.crc32(repr(texts).encode()) if constant else None,
+                            pages.pop() if len(pages) == 1 else None))
             i = end
         parts = out
     return parts
@@ -183,12 +192,17 @@ def align(wrapper: list[Part], page: list[Part]) -> list[Part]:
             out.append((wrapper[i] if j is None else page[j])._replace(optional=True))
         else:
             a, b = wrapper[i], page[j]
-            out.append(Part(a.shape, a.repeated or b.repeated, a.optional or b.optional, a.text if a.text == b.text else None))
+            out.append(Part(a.shape, a.repeated or b.repeated, a.optional or b.optional, a.text if a.text == b.text else None,
+                            a.page if a.page == b.page else None))
     return fold(out) if any(a.shape == b.shape for a, b in zip(out, out[1:])) else out
 
 
 def page_parts(page: str | None) -> list[Part]:
-    return fold([Part(b.path, False, False, zlib.crc32(b.text.encode("utf-8", "replace"))) for b in blocks(page)])
+    """The parts of one page. Pages whose articles differ in digits only, such as a date or a counter, count as the same."""
+    found = blocks(page)
+    article = re.sub(r"\d+", "", "\n".join(b.text for b in article_blocks(found)))
+    digest = zlib.crc32(article.encode("utf-8", "replace"))
+    return fold([Part(b.path, False, False, zlib.crc32(b.text.encode("utf-8", "replace")), digest) for b in found])
 
 
 def expression(wrapper: list[Part]) -> str:
@@ -196,39 +210,38 @@ def expression(wrapper: list[Part]) -> str:
     return " ".join(f"{p.shape}{'=#text' if p.text is None else ''}{'+' * p.repeated}{'?' * p.optional}" for p in wrapper)
 
 
-def _paths(wrapper: list[Part]) -> dict[str, bool]:
-    """Each path in the wrapper, and whether its text is the same on all pages."""
+def boilerplate_paths(wrapper: list[Part]) -> list[str]:
+    """The paths whose text is the same on different pages; copies of one page don't tell."""
     constant: dict[str, bool] = {}
     for part in wrapper:
         for path in re.findall(r"[^\s()+]+", part.shape):
-            constant[path] = constant.get(path, True) and part.text is not None
-    return constant
+            constant[path] = constant.get(path, True) and part.text is not None and part.page is None
+    return [path for path, same in constant.items() if same]
+
 
+@lru_cache(1 << 16)
+def _in_article(path: str) -> bool | None:
+    """Whether the path lies in a marked article; None if it is marked as something else."""
+    labels = [label.split(".") for label in path.removesuffix("@links").split("/")]
+    article = next((i for i, words in enumerate(labels) if ARTICLE & set(words)), None)
+    marked = any(words[0] in ASIDE_TAGS or ASIDE_WORDS & set(words[1:]) for words in labels)
+    heads = labels if article is None else labels[:article]
+    return None if marked or any(HEADER_WORDS & set(words) for words in heads) else article is not None
 
-def article_paths(wrapper: list[Part], pages: int) -> list[str]:
-    """The paths that hold the article.
 
-    Where the template marks an article, these are all paths in it that aren't
-    marked as something else. Otherwise they are the unmarked paths with
-    text of their own, not just links or the same words on every page.
+def article_blocks(found: list[Block], boilerplate: Collection[str] = ()) -> list[Block]:
+    """The blocks of a page that hold its article.
+
+    Where the page marks an article, these are all blocks in it that aren't
+    marked as something else. Otherwise they are the unmarked blocks with text
+    of their own, not just links or ``boilerplate``.
     """
-    chosen, inside_article = [], []
-    for path, constant in _paths(wrapper).items():
-        labels = [label.split(".") for label in path.removesuffix("@links").split("/")]
-        article = next((i for i, words in enumerate(labels) if ARTICLE & set(words)), None)
-        marked = any(words[0] in ASIDE_TAGS or ASIDE_WORDS & set(words[1:]) for words in labels)
-        heads = labels if article is None else labels[:article]
-        if marked or any(HEADER_WORDS & set(words) for words in heads):
-            continue
-        if article is not None:
-            inside_article.append(path)
-        elif not path.endswith("@links") and not (constant and pages > 1):
-            chosen.append(path)
-    return inside_article or chosen
+    return [b for b in found if _in_article(b.path)] or [
+        b for b in found if _in_article(b.path) is False and not b.path.endswith("@links") and b.path not in boilerplate]
 
 
 def infer_wrappers(pages: DataFrame, host: Column) -> DataFrame:
-    """Per host: pages, the wrapper as an expression, and the paths that hold the article."""
+    """Per host: pages, the wrapper as an expression, and the paths with the same text on different pages."""
     schema = "host string, pages long, wrapper string"
 
     def merge(known: tuple[int, list[Part]] | None, pages: int, parts: list[Part]) -> tuple[int, list[Part]]:
@@ -250,10 +263,10 @@ def infer_wrappers(pages: DataFrame, host: Column) -> DataFrame:
     def whole(frame: pd.DataFrame) -> pd.DataFrame:
         n, wrapper = joined(frame)
         return pd.DataFrame({"host": [frame["host"].iloc[0]], "pages": [n], "wrapper": [expression(wrapper)],
-                             "article": [article_paths(wrapper, n)]})
+                             "boilerplate": [boilerplate_paths(wrapper)]})
 
     partial = pages.select(host.alias("host"), "html").mapInPandas(local, schema)
-    return partial.groupBy("host").applyInPandas(whole, schema + ", article array<string>")
+    return partial.groupBy("host").applyInPandas(whole, schema + ", boilerplate array<string>")
 
 
 def extract_text(pages: DataFrame, url: str = "url") -> DataFrame:
@@ -261,21 +274,20 @@ def extract_text(pages: DataFrame, url: str = "url") -> DataFrame:
 
     Needs a url column and html. A null or empty page, and one without article,
     gives ''. Pages with a null or relative url share one wrapper; repeated rows
-    are extracted alike. Columns of ``pages`` named host, article or text are
+    are extracted alike. Columns of ``pages`` named host, boilerplate or text are
     replaced.
     """
-    pages = pages.drop("host", "article", "text")
-    wrappers = infer_wrappers(pages, url_host(F.col(url))).select("host", "article").persist()
+    pages = pages.drop("host", "boilerplate", "text")
+    wrappers = infer_wrappers(pages, url_host(F.col(url))).select("host", "boilerplate").persist()
     if wrappers.count() <= BROADCAST_HOSTS:
         wrappers = F.broadcast(wrappers)
     located = pages.withColumn("host", url_host(F.col(url))).join(wrappers, "host", "left")
 
     @F.pandas_udf(T.StringType())
-    def article_text(page: pd.Series, article: pd.Series) -> pd.Series:
+    def article_text(page: pd.Series, boilerplate: pd.Series) -> pd.Series:
         out = []
-        for source, paths in zip(page, article):
-            wanted = set(paths) if paths is not None else ()
-            out.append("\n".join(b.text for b in blocks(source) if b.path in wanted))
+        for source, paths in zip(page, boilerplate):
+            out.append("\n".join(b.text for b in article_blocks(blocks(source), set(paths) if paths is not None else ())))
         return pd.Series(out, dtype=object)
 
-    return located.withColumn("text", article_text("html", "article")).select(*pages.columns, "text")
+    return located.withColumn("text", article_text("html", "boilerplate")).select(*pages.columns, "text")

@@ -132,6 +132,26 @@ def test_article_text(spark):
     assert got == {1: "A & b\nOne two three\nFour\nx\ny", 2: "", 3: "", 10: "Story 0.", 11: "Story 1.\nMore.", 12: "Story 2.\nMore.\nMore."}
 
 
+def texts_of(spark, *pages):
+    """The articles of pages of one host, in order."""
+    rows = [(i, f"http://a.org/{i}", p) for i, p in enumerate(pages)]
+    got = wrappers.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r.text for r in got.orderBy("page_id").collect()]
+
+
+def test_pages_without_article_markup_beside_marked_ones(spark):
+    marked = page("<div>Our site</div><article><p>Marked.</p></article>")
+    plain = [page(f"<div>Our site</div><section><p>{word} story.</p></section>") for word in ("One", "Other")]
+    assert texts_of(spark, marked, *plain) == ["Marked.", "One story.", "Other story."]
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    copy = page("<div>Our site</div><section><p>One story.</p><p>More.</p></section>")
+    assert texts_of(spark, copy, copy, copy) == ["Our site\nOne story.\nMore."] * 3
+    other = page("<div>Our site</div><section><h2>Other story.</h2></section>")
+    assert texts_of(spark, copy, copy, other) == ["One story.\nMore."] * 2 + ["Other story."]
+
+
 def test_wrapper_states_options_repeats_and_slots():
     first, second = ([wrappers.Part(s, False, False, t) for s, t in parts] for parts in (
         [("h1", 1), ("p", 2), ("p", 3), ("foot", 9)], [("h1", 4), ("ad", 5), ("p", 2), ("foot", 9)]))
