@@ -42,15 +42,23 @@ ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
             "option": {"option"}}
 LISTS = {"ul", "ol", "dl", "table"}
 ARTICLE = {"article", "main", "articlebody"}
-# Elements, and words in their class, id or role, that mark everything but the article.
-ASIDE_TAGS = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu"}
+# Elements, and names in their class, id or role, that mark everything but the article.
+ASIDE_TAGS = {"head", "nav", "footer", "aside", "button", "select", "dialog", "menu"}
 ASIDE_WORDS = {
-    "ad", "ads", "advert", "adverts", "advertisement", "advertising", "alert", "alertdialog", "banner", "breadcrumb",
-    "breadcrumbs", "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disclaimer", "discussion",
-    "disqus", "footer", "gdpr", "login", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices",
-    "overlay", "pager", "pagination", "popup", "promo", "promotion", "recommended", "related", "replies", "search", "share",
-    "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget", "hidden"}
+    "ad", "ads", "advert", "adverts", "advertisement", "advertising", "breadcrumb", "breadcrumbs", "comment", "comments",
+    "complementary", "consent", "contentinfo", "cookie", "cookies", "disclaimer", "discussion", "disqus", "footer", "gdpr", "pager",
+    "pagination", "recommended", "related", "replies", "sponsor", "sponsored"}
+# These also name the layout or state of a part that holds the whole page, and then mark nothing.
+LAYOUT_WORDS = {
+    "alert", "alertdialog", "banner", "hidden", "login", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
+    "notices", "overlay", "popup", "promo", "promotion", "search", "share", "sharing", "sidebar", "signup", "social", "subscribe",
+    "toolbar", "widget"}
 HEADER_WORDS = {"header", "masthead"}  # the head of an article belongs to it, that of a page doesn't
+# Words that leave the meaning of a name as it is, as in 'site-footer' or 'comment-list'.
+BOX_WORDS = {
+    "area", "bar", "block", "body", "bottom", "box", "buttons", "col", "column", "container", "content", "form", "icons", "inner", "left",
+    "links", "list", "main", "outer", "page", "panel", "post", "posts", "primary", "right", "secondary", "section", "site", "slot",
+    "text", "thread", "top", "unit", "wrap", "wrapper"}
 LONGEST_GROUP = 4
 BROADCAST_HOSTS = 200_000
 
@@ -74,13 +82,14 @@ class Part(NamedTuple):
 
 
 def _label(tag: str, attributes: str) -> str:
-    """The tag with the words of its class, id and role, digits left out."""
-    words = set()
+    """The tag with the names in its class, id and role, digits left out."""
+    names = set()
     if attributes and ("=" in attributes or "hidden" in attributes):
         for name, value in ATTRIBUTES.findall(attributes):
-            words.update(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower()) if value else
-                         ["hidden"] if name.lower() == "hidden" else [])
-    return ".".join([tag, *sorted(words)])
+            names.update("-".join(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", n).lower())) for n in value.split())
+            if name.lower() == "hidden":
+                names.add("hidden")
+    return ".".join([tag, *sorted(names - {""})])
 
 
 def blocks(page: str | None) -> list[Block]:
@@ -219,14 +228,30 @@ def boilerplate_paths(wrapper: list[Part]) -> list[str]:
     return [path for path, same in constant.items() if same]
 
 
+class Place(NamedTuple):
+    """What the marks above a block say: in an article, in something else within it or anywhere, and the ancestors that may do so."""
+    article: bool
+    aside_within: bool
+    aside: bool
+    layout: tuple[str, ...]
+
+
+def _named(names: list[str], words: set[str], beside: set[str] = ASIDE_WORDS | LAYOUT_WORDS | BOX_WORDS) -> bool:
+    """Whether a name has one of the words, and else only those that may stand ``beside`` it."""
+    return any(words & (parts := set(name.split("-"))) and parts <= words | beside for name in names)
+
+
 @lru_cache(1 << 16)
-def _in_article(path: str) -> bool | None:
-    """Whether the path lies in a marked article; None if it is marked as something else."""
-    labels = [label.split(".") for label in path.removesuffix("@links").split("/")]
-    article = next((i for i, words in enumerate(labels) if ARTICLE & set(words)), None)
-    marked = any(words[0] in ASIDE_TAGS or ASIDE_WORDS & set(words[1:]) for words in labels)
-    heads = labels if article is None else labels[:article]
-    return None if marked or any(HEADER_WORDS & set(words) for words in heads) else article is not None
+def _place(path: str) -> Place:
+    steps = path.removesuffix("@links").split("/")
+    # Names of the whole page tell nothing about its parts.
+    labels = [label[:1] if label[0] in ("html", "body") else label for label in (step.split(".") for step in steps)]
+    article = next((i for i, label in enumerate(labels) if _named(label, ARTICLE, BOX_WORDS)), None)
+    asides = [i for i, label in enumerate(labels) if label[0] in ASIDE_TAGS or _named(label[1:], ASIDE_WORDS)]
+    layout = [i for i, label in enumerate(labels) if label[0] == "form" or _named(label[1:], LAYOUT_WORDS)
+              or (article is None or i < article) and _named(label, HEADER_WORDS)]
+    return Place(article is not None, article is not None and any(i > article for i in asides + layout), bool(asides),
+                 tuple("/".join(steps[:i + 1]) for i in layout))
 
 
 def article_blocks(found: list[Block], boilerplate: Collection[str] = ()) -> list[Block]:
@@ -234,10 +259,19 @@ def article_blocks(found: list[Block], boilerplate: Collection[str] = ()) -> lis
 
     Where the page marks an article, these are all blocks in it that aren't
     marked as something else. Otherwise they are the unmarked blocks with text
-    of their own, not just links or ``boilerplate``.
+    of their own, not just links or ``boilerplate``. A part named after its
+    layout, such as 'sidebar', counts as unmarked if it holds most of the text.
     """
-    return [b for b in found if _in_article(b.path)] or [
-        b for b in found if _in_article(b.path) is False and not b.path.endswith("@links") and b.path not in boilerplate]
+    rest = [(b, place) for b in found if not (place := _place(b.path)).aside]
+    own = [(b, place) for b, place in rest if place.article or not b.path.endswith("@links") and b.path not in boilerplate]
+    inside: dict[str, int] = {}
+    for b, place in own:
+        for part in place.layout:
+            inside[part] = inside.get(part, 0) + len(b.text)
+    half = sum(len(b.text) for b, _ in own) / 2
+    own = [(b, place) for b, place in own if all(inside[part] > half for part in place.layout)]
+    return ([b for b, place in own if place.article] or [b for b, _ in own]
+            or [b for b in found if (place := _place(b.path)).article and not place.aside_within])
 
 
 def infer_wrappers(pages: DataFrame, host: Column) -> DataFrame:

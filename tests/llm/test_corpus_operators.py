@@ -152,6 +152,21 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert texts_of(spark, copy, copy, other) == ["One story.\nMore."] * 2 + ["Other story."]
 
 
+@pytest.mark.parametrize("around", [
+    "<body class='right-sidebar'>{}</body>", "<body class='comments'>{}</body>", "<div class='overflow-hidden'>{}</div>",
+    "<div class='elementor-widget-container'>{}</div>", "<div class='widget'>{}</div>", "<form action='/'>{}</form>",
+    "<div class='related'>{}</div>"])
+def test_marks_around_the_article_do_not_hide_it(around):
+    body = ("<nav>Go to</nav><article><h1 class='main-title'>Title</h1><p>A story of some length.</p><div class='comment-list'>Nice!</div></article>"
+            "<div class='sidebar'>Aside.</div><div class='site-footer'>Imprint</div>")
+    assert [b.text for b in wrappers.article_blocks(wrappers.blocks(around.format(body)))] == ["Title", "A story of some length."]
+
+
+def test_names_are_matched_as_a_whole():
+    body = "<h1 class='main-title'>Title</h1><p class='ad-hoc'>A story of some length.</p><div id='cookieNotice'>Cookies</div><div class='search-box'>Find</div>"
+    assert [b.text for b in wrappers.article_blocks(wrappers.blocks(body))] == ["Title", "A story of some length."]
+
+
 def test_wrapper_states_options_repeats_and_slots():
     first, second = ([wrappers.Part(s, False, False, t) for s, t in parts] for parts in (
         [("h1", 1), ("p", 2), ("p", 3), ("foot", 9)], [("h1", 4), ("ad", 5), ("p", 2), ("foot", 9)]))
