@@ -48,7 +48,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document states."""
-    return licenses.scan_licenses(read(spark, data_dir, "documents", "doc_id", "text"), licenses.notices_table(spark))
+    return licenses.scan_licenses(read(spark, data_dir, "documents", "doc_id", "text"), licenses.known_texts(spark))
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

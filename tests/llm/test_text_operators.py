@@ -5,6 +5,7 @@ import os
 import random
 import re
 import tempfile
+import textwrap
 import zlib
 
 import numpy as np
@@ -148,6 +149,22 @@ def test_licenses(spark):
     docs = [(1, "Some text.\nreleased under the  MIT licence!"), (2, "Copyright 2020 A. Person\nLicensed under CC BY 4.0."),
             (3, "It is not Released under the MIT License. Really"), (4, None), (5, ""),
             (6, "x\nReleased under the MIT License.\nLicensed under the Apache License, Version 2.0")]
-    got = licenses.scan_licenses(spark.createDataFrame(docs, DOCS), licenses.notices_table(spark)).orderBy("doc_id").collect()
+    got = licenses.scan_licenses(spark.createDataFrame(docs, DOCS), licenses.known_texts(spark)).orderBy("doc_id").collect()
     assert [tuple(r) for r in got] == [(1, ["MIT"], False), (2, ["CC-BY-4.0"], True), (3, [], False), (4, [], False),
                                        (5, [], False), (6, ["Apache-2.0", "MIT"], False)]
+
+
+def test_full_licenses_embedded_and_wrapped_anew(spark):
+    texts = {name: text for name, text in reversed(licenses.full_texts())}
+    docs, expected = [], []
+    for name, text in sorted(texts.items()):
+        terms = licenses.TERMS.search(text)[1]
+        for form in (text, f"Made by us.\n{text}\nThe end.", f"See here: {' '.join(terms.split())} The end.",
+                     "Made by us.\n" + "\n".join(terms.split()),
+                     *("Made by us.\n" + textwrap.fill(terms, width) for width in (33, 60, 97))):
+            docs.append((len(docs), form))
+            expected.append(([name], form == text))
+    docs += [(len(docs), texts["MIT"].replace("free of charge", "for a fee")), (len(docs) + 1, "x\nLicensed under the\nMIT License.\ny")]
+    expected += [([], False), (["MIT"], False)]
+    got = licenses.scan_licenses(spark.createDataFrame(docs, DOCS), licenses.known_texts(spark)).orderBy("doc_id").collect()
+    assert [(r.licenses, r.only_license) for r in got] == expected
