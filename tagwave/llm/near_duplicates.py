@@ -350,8 +350,12 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame
 def first_of_each_group(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: that with the smallest doc_id.
 
-    Documents without words are kept. Of rows with equal doc_id, one is kept.
+    Documents without words are kept. Rows with equal doc_id are told apart by
+    their texts; a null doc_id comes last. Of equal rows, one is kept.
     """
-    groups = near_duplicates(docs, **options)
-    kept = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"), **options).select(
+        F.col("doc_id").alias("row_key"), "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    kept = keyed.select("doc_id", "row_key").join(groups, "row_key").groupBy("component_id").agg(F.min_by("row_key", order).alias("row_key"))
+    return keyed.join(kept.select("row_key"), "row_key", "left_semi").dropDuplicates(["row_key"]).drop("row_key")

@@ -107,6 +107,13 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert sorted(kept) == sorted({g for _, _, g in jaccard_groups(docs)})
 
 
+def test_first_of_each_group_keeps_different_texts_without_own_id(spark):
+    docs = [(None, "one text of its own"), (None, "another text of its own"), (7, "a third text"), (7, "a fourth text"), (7, "a fourth text"),
+            (None, "a third text"), (None, None)]
+    kept = near_duplicates.first_of_each_group(spark.createDataFrame(docs, DOCS)).collect()
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, [*docs[:4], docs[6]]))
+
+
 def test_near_duplicates_of_no_documents(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
