@@ -35,14 +35,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat the documents of small sources, up to twice, for a more even mixture."""
-    return mixing.mix_sources(docs, max_repeats=2.0).select(*docs.columns)
+    """Repeat the documents of small sources, up to twice, for a more even mixture, and give the order to train in."""
+    return mixing.mix_sources(docs, max_repeats=2.0).select(*docs.columns, "mix_position")
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Write token files; return each document's place and checksum as read back from them."""
+    """Write token files in the order of the mixture; return each document's place and checksum as read back from them."""
     path = new_work_dir(spark, "token-files")
-    token_files.write_tokens(docs, path, word_tokenizer())
+    token_files.write_tokens(docs, path, word_tokenizer(), order="mix_position")
     return token_files.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

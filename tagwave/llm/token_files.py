@@ -2,7 +2,7 @@
 
 ``write_tokens`` writes two Parquet tables below a folder: ``model`` holds the
 frequency of each token id over the whole corpus, ``blocks`` the entropy-coded
-ids of consecutive documents, in ascending doc_id order. Every block carries its
+ids of consecutive documents, in ascending order of doc_id or a given column. Every block carries its
 position in the corpus (``start``), checkpoints and a checksum, and is decoded on its own, so reading is
 parallel and a damaged block is noticed.
 """
@@ -104,8 +104,8 @@ def remembered_encoder(tokenizer_json: str, end_id: int, dtype: np.dtype) -> Pie
     return _encoders[key]
 
 
-def _tokenised(docs: DataFrame, tokenizer_file: str, end_id: int) -> tuple[DataFrame, np.dtype, int]:
-    """Documents in doc_id order with their ids, and the position of each within its ordered part."""
+def _tokenised(docs: DataFrame, tokenizer_file: str, end_id: int, order: str) -> tuple[DataFrame, np.dtype, int]:
+    """Documents in the order of a column with their ids, and the position of each within its ordered part."""
     with open(tokenizer_file, encoding="utf-8") as f:
         source = f.read()
     from tokenizers import Tokenizer
@@ -136,8 +136,9 @@ def _tokenised(docs: DataFrame, tokenizer_file: str, end_id: int) -> tuple[DataF
                     names=["doc_id", "position", "n_tokens", "ids"])
                 position += int(ends[-1])
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    encoded = ordered.mapInArrow(encode, "doc_id long, position long, n_tokens long, ids binary")
+    columns = dict.fromkeys(["doc_id", "text", order])
+    ordered = docs.select(*columns).repartitionByRange(order).sortWithinPartitions(*dict.fromkeys([order, "doc_id"]))
+    encoded = ordered.select("doc_id", "text").mapInArrow(encode, "doc_id long, position long, n_tokens long, ids binary")
     return stored(encoded.withColumn("part", F.spark_partition_id()), "token-ids"), dtype, size
 
 
@@ -167,14 +168,15 @@ def _load_model(spark: SparkSession, path: str):
     return spark.sparkContext.broadcast(scaled)
 
 
-def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 2) -> None:
+def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 2, order: str = "doc_id") -> None:
     """Tokenise whole texts, append ``end_id`` to each, and write the files to the new folder ``path``.
 
-    Needs doc_id and text. A null text counts as empty and gives just the end
+    Needs doc_id, text and the column ``order``, by which documents follow each
+    other. A null text counts as empty and gives just the end
     id; repeated rows are written one by one; an empty table gives no blocks.
     """
     spark = docs.sparkSession
-    tokens, dtype, size = _tokenised(docs, tokenizer_file, end_id)
+    tokens, dtype, size = _tokenised(docs, tokenizer_file, end_id, order)
     _frequencies(tokens, dtype, size).coalesce(1).write.parquet(f"{path}/model")
     model = _load_model(spark, path)
     before = W.orderBy("part").rowsBetween(W.unboundedPreceding, -1)  # one row per part

@@ -152,6 +152,17 @@ def test_token_files_round_trip(spark):
     assert sorted(map(tuple, got.collect())) == expected
 
 
+def test_token_files_follow_the_mixture(spark):
+    import corpus_pipeline
+
+    if not os.path.exists(os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")):
+        pytest.skip("TOKENIZER_DIR names no tokenizer files")
+    docs = spark.createDataFrame([(i, f"text {i}", "big" if i % 5 else "small") for i in range(60)], "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    got = [r.doc_id for r in corpus_pipeline.tokenise(spark, mixed, "").orderBy("start").collect()]
+    assert got == [r.doc_id for r in mixed.orderBy("mix_position", "doc_id").collect()] != sorted(got)
+
+
 def test_licenses(spark):
     docs = [(1, "Some text.\nreleased under the  MIT licence!"), (2, "Copyright 2020 A. Person\nLicensed under CC BY 4.0."),
             (3, "It is not Released under the MIT License. Really"), (4, None), (5, ""),
