@@ -21,11 +21,14 @@ from tagwave.llm.tables import stored
 
 PLACE_BITS, BLOCK_BITS = 52, 12
 STEPS = 40
+# Letters of scripts without blanks between words: Thai, Lao, Tibetan, Burmese, Khmer, kana and Chinese characters.
+UNSPACED = (r"\x{E00}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{3007}\x{3041}-\x{30FF}\x{31F0}-\x{31FF}"
+            r"\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}")
 
 
 def token_count(text: Column) -> Column:
-    """Words of the text, and one for the end of the document."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long") + 1
+    """Words of the text, or letters where a script has no blanks between words, and one for the end of the document."""
+    return F.coalesce(F.regexp_count(text, F.lit(rf"[{UNSPACED}]|[^\s{UNSPACED}]+")), F.lit(0)).cast("long") + 1
 
 
 def _place(seed: int) -> Column:

@@ -89,6 +89,13 @@ def test_mixing_meets_its_limits(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_scripts_without_blanks_count_by_letter(spark):
+    texts = ["It's one  naïve\ttest.", "我们在学习", "ひらがな カナ", "ภาษาไทย", "GPU 加速", "\U00020000\U00020001", "Привет, мир", "한국어 문장", "", None]
+    frame = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    got = [r.n for r in frame.select("id", mixing.token_count(F.col("text")).alias("n")).orderBy("id").collect()]
+    assert got == [5, 6, 7, 8, 4, 3, 3, 3, 1, 1]
+
+
 def test_quality_on_held_out_documents(spark):
     rng = random.Random(4)
     docs, labels = [], []
