@@ -182,6 +182,7 @@ def test_full_licenses_embedded_and_wrapped_anew(spark):
                      *("Made by us.\n" + textwrap.fill(terms, width) for width in (33, 60, 97))):
             docs.append((len(docs), form))
             expected.append(([name], form == text))
+    # Made up for the test: no such licence exists.
     docs += [(len(docs), texts["MIT"].replace("free of charge", "for a fee")), (len(docs) + 1, "x\nLicensed under the\nMIT License.\ny")]
     expected += [([], False), (["MIT"], False)]
     got = licenses.scan_licenses(spark.createDataFrame(docs, DOCS), licenses.known_texts(spark)).orderBy("doc_id").collect()
