@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same, duck_connection
-from conftest import data_dir
+from helpers import data_dir
 from tagwave.plans import backfill, jobs, stream_jobs
 from tagwave.plans import sql_equivalents as sql
 

@@ -4,7 +4,7 @@ import tempfile
 
 import pytest
 
-from conftest import data_dir
+from helpers import data_dir
 from tagwave.__main__ import main, reports
 
 

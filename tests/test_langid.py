@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from helpers import data_dir
 from tagwave.operators import langid
 from tagwave.sources.tables import read_lang_names, read_tweets
 

@@ -1,6 +1,6 @@
 """Physical plans: pruned scans, group limits before shuffles, no Python in the hot path."""
 
-from conftest import data_dir
+from helpers import data_dir
 from tagwave.plans import jobs
 
 

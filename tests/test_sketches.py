@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import pytest
 
-from conftest import data_dir
+from helpers import data_dir
 from tagwave.operators import counts, monitor, sketches
 from tagwave.sources.tables import read_tweets
 

@@ -87,7 +87,7 @@ def test_sample_leaderboard(spark):
 
 
 def test_rankings_ignore_partitioning(spark):
-    from conftest import data_dir
+    from helpers import data_dir
     from tagwave.sources.tables import read_tweets
 
     tweets = read_tweets(spark, data_dir("sf0.001"))
