@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagwave.llm import decontaminate, licenses, mixing, near_duplicates, neighbours, quality, shards, token_files, url_filter, wrappers
+from tagwave.llm import (decontaminate, licenses, mixing, near_duplicates, neighbours, passages, quality, shards, token_files,
+                         url_filter, wrappers)
 from tagwave.llm.tables import read
 from tagwave.session import new_work_dir
 
@@ -77,3 +78,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of near duplicates."""
     return near_duplicates.near_duplicates(read(spark, data_dir, "documents", "doc_id", "text"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in passages that occur again, and a digest of the words left."""
+    cut = passages.without_repeats(read(spark, data_dir, "documents", "doc_id", "text"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
