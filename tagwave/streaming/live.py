@@ -29,11 +29,13 @@ from tagwave.operators import counts as batch_counts
 from tagwave.operators import payloads, ranking
 from tagwave.operators.boards import latest_lang_boards
 from tagwave.streaming.source import heartbeats
-from tagwave.streaming.tables import read_batch, read_batches, write_batch
+from tagwave.streaming.tables import forget_batches, merge_batches, read_batch, read_batches, write_batch
 
 OUTPUTS = ("ticks", "rankings", "boards")
 # A window closes this long after its end, so that posts still count whose files land late.
 LANDING_SECONDS = 30
+# Small files of the output tables are merged after so many micro-batches.
+MERGE_EVERY = 60
 
 
 def windowed_lang_counts(posts: DataFrame, window: int = DEFAULT_WINDOW_SECONDS,
@@ -76,6 +78,7 @@ class TickPublisher:
     max_empty: int = 3
     outputs: tuple[str, ...] = OUTPUTS
     print_report: bool = False
+    merge_every: int = MERGE_EVERY
     _paths: dict = field(init=False)
     _states: dict = field(init=False, default_factory=dict)
 
@@ -123,9 +126,18 @@ class TickPublisher:
             write_batch(state, self.path("state"), batch_id)
             self._states = {b: v for b, v in self._states.items() if b < batch_id}
             self._states[batch_id] = (batch_id, hi, empties_so_far + new_empties)
+            if batch_id % self.merge_every == self.merge_every - 1:
+                self._tidy(spark, batch_id)
         finally:
             closed.unpersist()
 
+    def _tidy(self, spark: SparkSession, batch_id: int) -> None:
+        """Merge the small files of the growing tables; drop snapshots that later ones replace."""
+        for name in {"ticks", "rankings"} & set(self.outputs):
+            merge_batches(spark, self.path(name))
+        for name in ("boards", "state"):
+            forget_batches(spark, self.path(name), before=batch_id - 1)
+
     def _publish(self, spark: SparkSession, closed: DataFrame, batch_id: int, lo: int, hi: int,
                  empties_so_far: int, prev_batch: int | None) -> None:
         tagged = closed.where(F.col("tag").isNotNull()).select("window_end", "lang", "tag", "cnt")
