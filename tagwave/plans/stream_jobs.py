@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tagwave.session import new_work_dir
 from tagwave.sources.tables import table_path
 from tagwave.streaming import jobs as stream
+from tagwave.streaming import withdrawals
 from tagwave.streaming.source import read_feed_stream, read_post_stream
 
 
@@ -31,3 +32,12 @@ def ingest_tweet_feed(spark: SparkSession, data_dir: str) -> DataFrame:
                                  f"{work}/out", f"{work}/checkpoint")
     q.awaitTermination()
     return stream.read_ingested(spark, f"{work}/out", "posts")
+
+
+def apply_delete_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posts of the raw feed that no delete notice withdraws."""
+    work = new_work_dir(spark, "apply_delete_notices")
+    withdrawals.start_post_keeping(read_feed_stream(spark, table_path(data_dir, "tweet_feed")),
+                                   f"{work}/out", f"{work}/checkpoint", stream.REPLAY).awaitTermination()
+    withdrawals.purge(spark, f"{work}/out")
+    return withdrawals.read_kept_posts(spark, f"{work}/out")

@@ -41,7 +41,10 @@ def parsed(feed: DataFrame) -> DataFrame:
     wrapped = F.concat(F.lit("["), F.col("value"), F.lit(","), F.length("value").cast("string"), F.lit("]"))
     with_v = feed.select("received_at", "value", F.try_parse_json(wrapped).alias("w"))
     whole = (F.try_variant_get("w", "$[1]", "bigint") == F.length("value")) & F.try_variant_get("w", "$[2]", "variant").isNull()
-    v = F.when(whole, F.try_variant_get("w", "$[0]", "variant"))
+    # A generator row of its own, so that the value is taken out of the list once and not for each field.
+    value = F.when(whole, F.try_variant_get("w", "$[0]", "variant"))
+    with_v = with_v.select("received_at", "value", F.explode(F.array(value)).alias("v"))
+    v = F.col("v")
     id_type = F.schema_of_variant(F.try_variant_get(v, "$.id", "variant"))
     created_text = F.try_variant_get(v, "$.created_at", "string")
     created = F.when(created_text.rlike(CREATED_AT_PATTERN),
@@ -53,6 +56,8 @@ def parsed(feed: DataFrame) -> DataFrame:
     fields = F.struct(
         is_object.alias("_is_object"),
         F.try_variant_get(v, "$.delete", "variant").isNotNull().alias("_delete"),
+        F.when(F.schema_of_variant(F.try_variant_get(v, "$.delete.status.id", "variant")).isin(*INTEGER_TYPES),
+               F.try_variant_get(v, "$.delete.status.id", "bigint")).alias("_withdrawn"),
         F.try_variant_get(v, "$.limit", "variant").isNotNull().alias("_limit"),
         F.when(id_type.isin(*INTEGER_TYPES), F.try_variant_get(v, "$.id", "bigint")).alias("post_id"),
         created.alias("created_at"),
@@ -84,6 +89,15 @@ def rejects_of(p: DataFrame) -> DataFrame:
     return p.where(~_is_post(p)).select("received_at", "value", kind.alias("kind"))
 
 
+def withdrawn_ids(p: DataFrame) -> DataFrame:
+    """``post_id`` of every post that a delete notice of a parsed feed names, each once.
+
+    A notice names a post by the integer ``delete.status.id``, if it fits 64 bits.
+    """
+    notice = F.coalesce(F.col("_is_object"), F.lit(False)) & F.col("_delete") & F.col("_withdrawn").isNotNull()
+    return p.where(~_is_post(p) & notice).select(F.col("_withdrawn").alias("post_id")).distinct()
+
+
 def parse_posts(feed: DataFrame) -> DataFrame:
     """Decode each status line of ``feed`` (``received_at, value``) into a post row."""
     return posts_of(parsed(feed))

@@ -163,6 +163,18 @@ def merge_batches(spark: SparkSession, path: str, combine: Callable[[DataFrame],
     _delete_replaced(spark, path, grace_seconds)
 
 
+def rewrite_pieces(spark: SparkSession, path: str, stale: Callable[[DataFrame], bool], change: Callable[[DataFrame], DataFrame],
+                   grace_seconds: float = GRACE_SECONDS) -> None:
+    """Write ``change(rows)`` in place of each piece for whose rows ``stale`` is true; see ``merge_batches`` on deletion."""
+    for part in pieces(spark, path):
+        rows = _rows(spark, path, [part]).drop("batch_id")
+        if stale(rows):
+            place = f"merged/from={part.first}/to={part.last}" if part.merged else f"batch_id={part.first}"
+            _write(change(rows), f"{path.rstrip('/')}/{place}/attempt={time.time_ns()}")
+            _replaced.update({part.folder: time.time()} if part.folder in _written else {})
+    _delete_replaced(spark, path, grace_seconds)
+
+
 def forget_batches(spark: SparkSession, path: str, before: int, grace_seconds: float = GRACE_SECONDS) -> None:
     """Delete this process's batches before ``before``, of a table whose last batch says all."""
     start = f"{path.rstrip('/')}/batch_id="
