@@ -1,12 +1,8 @@
 """Approximate window statistics with bounded summaries.
 
-- Heavy hitters: per pane, the exact counts of its ``capacity`` most frequent
-  tags plus a threshold (the smallest kept count when tags were cut, else 0)
-  that bounds every tag left out. A window merges the summaries of its panes
-  and estimates a tag as its kept counts plus the thresholds of the panes
-  that left it out. Estimates never fall below the true count and exceed it
-  by at most N / capacity, and a window's candidates are bounded by
-  panes x capacity, whatever the data volume.
+- Heavy hitters: per pane, a frequent-items sketch of fixed size (Anderson et al.,
+  2017), merged per window. It keeps the tags that can be frequent, with counts that
+  are never too low and too high by at most a set share of all occurrences.
 - Distinct tags: a HyperLogLog sketch per pane, unioned per window.
 - Per-tag counts: a Count-Min sketch (Cormode and Muthukrishnan, 2005) kept as
   a table of (window, row, column) cells, at most depth x width per window;
@@ -26,54 +22,30 @@ from tagwave.functions.time import check_window, pane_index, window_ends
 from tagwave.operators.counts import pane_counts, panes_to_windows, tag_occurrences
 from tagwave.operators.ranking import by_count, top_k
 
-# Tags kept per pane summary: at most Spark's group-limit threshold, so the cut
-# runs as a WindowGroupLimit before the shuffle. Error bound: N / 1000.
-SUMMARY_CAPACITY = 1000
+# Largest error of heavy hitters, as a share of the window's occurrences.
+HEAVY_HITTER_ERROR = 0.001
 
 # HyperLogLog precision: 2^14 registers, about 0.8% relative standard error.
 HLL_LG_K = 14
 
 
-def _join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys`` treating nulls as equal (a null language is a group of its own)."""
-    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
-    cond = None
-    for k in keys:
-        term = left[k].eqNullSafe(renamed[f"_r_{k}"])
-        cond = term if cond is None else cond & term
-    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
-
-
 def heavy_hitters(posts: DataFrame, group: Sequence[str] = (), k: int = DEFAULT_TOP_K,
-                  capacity: int = SUMMARY_CAPACITY, window: int = DEFAULT_WINDOW_SECONDS,
+                  error: float = HEAVY_HITTER_ERROR, window: int = DEFAULT_WINDOW_SECONDS,
                   slide: int = DEFAULT_SLIDE_SECONDS) -> DataFrame:
     """Top-k tags per (window_end, group) with over-estimated counts ``est_cnt``.
 
-    Guarantee for a window with N occurrences: c <= est_cnt <= c + N / capacity
+    Guarantee for a window with N occurrences: c <= est_cnt <= c + ``error`` * N
     for each listed tag.
     """
-    if capacity < k:
-        raise ValueError("capacity must be at least k")
-    group = list(group)
+    # A sketch with a table of m places errs by 3.5 / m at most; three quarters of them hold tags.
+    places = 1 << math.ceil(math.log2(max(3.5 / error, 2 * k)))
+    kept = places * 3 // 4
     occ = tag_occurrences(posts, ["received_at", *group])
-    exact = pane_counts(occ, "received_at", slide, [*group, "tag"])
-    kept = top_k(exact, ["pane", *group], by_count(), capacity, "prank")
-    # Per pane and group: the threshold bounding every tag that was cut.
-    cut = kept.where(F.col("prank") == F.lit(capacity)).select("pane", *group, F.col("cnt").alias("thr"))
-    distinct = exact.groupBy("pane", *group).agg(F.count(F.lit(1)).alias("n_distinct"))
-    thresholds = (_join_keys(distinct, cut, ["pane", *group], "left")
-                  .select("pane", *group, F.when(F.col("n_distinct") > F.lit(capacity), F.col("thr"))
-                          .otherwise(F.lit(0)).cast("long").alias("thr")))
-    total_thr = panes_to_windows(thresholds, window, slide, group, ["thr"])
-    excess = kept.select("pane", *group, "tag", F.col("cnt"))
-    # A kept count replaces its pane's threshold: add (cnt - thr) on top of the window's total.
-    excess = (_join_keys(excess, thresholds, ["pane", *group])
-              .select("pane", *group, "tag", (F.col("cnt") - F.col("thr")).alias("extra")))
-    per_window = panes_to_windows(excess, window, slide, [*group, "tag"], ["extra"])
-    est = (_join_keys(per_window, total_thr, ["window_end", *group])
-           .select("window_end", *group, "tag", (F.col("extra") + F.col("thr")).cast("long").alias("est_cnt")))
-    return top_k(est, ["window_end", *group], by_count("est_cnt"), k).select(
-        "window_end", *group, "rank", "tag", "est_cnt")
+    panes = pane_counts(occ, "received_at", slide, group, {"sketch": F.expr(f"approx_top_k_accumulate(tag, {kept})")})
+    windows = (panes.select(F.explode(window_ends("pane", window, slide)).alias("window_end"), *group, "sketch")
+               .groupBy("window_end", *group).agg(F.expr(f"approx_top_k_combine(sketch, {kept})").alias("sketch")))
+    listed = windows.select("window_end", *group, F.inline(F.expr(f"approx_top_k_estimate(sketch, {k})")).alias("tag", "est_cnt"))
+    return top_k(listed, ["window_end", *group], by_count("est_cnt"), k).select("window_end", *group, "rank", "tag", "est_cnt")
 
 
 def distinct_tags(posts: DataFrame, ticks: DataFrame, window: int = DEFAULT_WINDOW_SECONDS,

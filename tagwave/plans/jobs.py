@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagwave.functions.normalize import normalized_tag
-from tagwave.operators import (accounts, boards, bursts, counts, extract, langid, languages, monitor, payloads, posts,
-                               ranking, sketches)
+from tagwave.operators import (accounts, automation, boards, bursts, counts, extract, langid, languages, monitor,
+                               payloads, posts, ranking, related, retweets, sketches)
 from tagwave.sources import feed
 from tagwave.sources.tables import (read_blocked_langs, read_feed, read_lang_names,
                                     read_tweets)
@@ -114,6 +114,15 @@ def top_tag_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.top_tag_tenure(top_tags(spark, data_dir))
 
 
+def retweet_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The global top 10 over original posts, so that repeated retweets of one post don't decide it."""
+    return ranking.top_tags(counts.tag_counts(read_tweets(spark, data_dir).where("retweet_of is null")))
+
+
+def tag_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    return related.tag_spread(top_tags_by_lang(spark, data_dir))
+
+
 # -- ticks and monitoring ---------------------------------------------------
 
 def window_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,6 +231,32 @@ def event_time_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.top_tags(event_time_tag_counts(spark, data_dir))
 
 
+# -- retweets and related tags ------------------------------------------------
+
+def related_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return related.related_tags(dedup_feed(spark, data_dir))
+
+
+def retweet_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retweets.retweet_cascades(dedup_feed(spark, data_dir))
+
+
+def trend_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retweets.trend_posts(dedup_feed(spark, data_dir), top_tags(spark, data_dir))
+
+
+def account_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retweets.account_influence(dedup_feed(spark, data_dir))
+
+
+def restore_cut_retweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retweets.restore_cut_retweets(read_tweets(spark, data_dir))
+
+
+def automated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return automation.automated_accounts(dedup_feed(spark, data_dir))
+
+
 # -- raw feed ---------------------------------------------------------------
 
 def parse_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -425,3 +425,55 @@ per_pane AS (
 SELECT tag, min(t0) AS burst_start, max(t1) AS burst_end, CAST(sum(c) AS BIGINT) AS n_occurrences,
        CAST(max(c) AS BIGINT) AS peak_pane_cnt
 FROM per_pane GROUP BY tag, b"""
+
+RETWEET_TOP_TAGS_SQL = TOP_TAGS_SQL.replace("FROM tweets)", "FROM tweets WHERE retweet_of IS NULL)", 1)
+
+TAG_SPREAD_SQL = "WITH" + _TOP_BY_LANG + r""",
+firsts AS (SELECT tag, lang, min(window_end) AS first_tick FROM top_by_lang GROUP BY tag, lang)
+SELECT tag, lang, first_tick, first_tick - min(first_tick) OVER (PARTITION BY tag) AS lag_s
+FROM firsts QUALIFY count(*) OVER (PARTITION BY tag) > 1"""
+
+# Distinct tags of each post, over first deliveries.
+_POST_TAGS = _DEDUP + "," + _TAGS.replace("FROM tweets)", "FROM firsts)", 1) + r""",
+post_tags AS (SELECT DISTINCT tweet_id, tag FROM tags)"""
+
+RELATED_TAGS_SQL = "WITH" + _POST_TAGS + r""",
+n AS (SELECT tag, count(*) AS n FROM post_tags GROUP BY tag),
+pairs AS (SELECT a.tag, b.tag AS related_tag, count(*) AS n_both
+          FROM post_tags a JOIN post_tags b ON a.tweet_id = b.tweet_id AND a.tag <> b.tag GROUP BY ALL),
+shares AS (SELECT p.tag, related_tag, n_both, n_both / (a.n + b.n - n_both) AS overlap
+             FROM pairs p JOIN n a ON a.tag = p.tag JOIN n b ON b.tag = p.related_tag)
+SELECT tag, CAST(row_number() OVER (PARTITION BY tag ORDER BY overlap DESC, n_both DESC, related_tag) AS INT) AS rank,
+       related_tag, n_both, overlap
+FROM shares QUALIFY rank <= 10"""
+
+RETWEET_CASCADES_SQL = "WITH RECURSIVE" + _DEDUP + r""",
+links AS (SELECT tweet_id AS a, retweet_of AS b FROM firsts WHERE retweet_of <> tweet_id),
+edges AS (SELECT a, b FROM links UNION SELECT b, a FROM links),
+reached AS (SELECT a AS node, a AS other FROM edges UNION SELECT r.node, e.b FROM reached r JOIN edges e ON e.a = r.other),
+named AS (SELECT node, min(other) AS cascade_id FROM reached GROUP BY node)
+SELECT cascade_id, count(*) AS n_posts, count(DISTINCT user_id) AS n_users, min(created_at) AS first_created,
+       max(created_at) AS last_created
+FROM firsts JOIN named ON node = tweet_id GROUP BY cascade_id"""
+
+TREND_POSTS_SQL = "WITH" + _POST_TAGS + r""",
+board AS (SELECT * FROM (""" + TOP_TAGS_SQL + r""")),
+n AS (SELECT retweet_of AS tweet_id, count(*) AS n_retweets FROM firsts WHERE retweet_of IS NOT NULL GROUP BY ALL)
+SELECT t.tag, CAST(row_number() OVER (PARTITION BY t.tag ORDER BY n_retweets DESC, created_at, tweet_id) AS INT) AS rank,
+       tweet_id, n_retweets, user_id, created_at, text
+FROM post_tags t JOIN n USING (tweet_id) JOIN firsts USING (tweet_id)
+WHERE retweet_of IS NULL AND t.tag IN (SELECT tag FROM board)
+QUALIFY rank <= 10"""
+
+# Posts that no delete notice names by an integer id of 64 bits.
+APPLY_DELETE_NOTICES_SQL = "WITH" + _FEED + r""",
+posts AS (SELECT * FROM fields WHERE is_object AND post_id IS NOT NULL AND created_at IS NOT NULL),
+notices AS (SELECT TRY_CAST(json_extract(j, '$.delete.status.id') AS BIGINT) AS id FROM fields
+            WHERE is_object AND NOT (post_id IS NOT NULL AND created_at IS NOT NULL)
+              AND json_type(j, '$.delete.status.id') IN ('UBIGINT', 'BIGINT'))
+SELECT received_at, post_id, created_at, lang, text FROM posts
+WHERE post_id NOT IN (SELECT id FROM notices WHERE id IS NOT NULL)"""
+
+TAG_ARCHIVE_SQL = "WITH" + _TAGS + r"""
+SELECT grain_s, epoch_us(received_at) // 1000000 // grain_s * grain_s AS bucket_start, lang, tag, count(*) AS cnt
+FROM tags, (VALUES (60), (3600), (86400)) AS g(grain_s) GROUP BY ALL"""

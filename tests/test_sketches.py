@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import pytest
 
-from helpers import data_dir
+from helpers import data_dir, posts
 from tagwave.operators import counts, monitor, sketches
 from tagwave.sources.tables import read_tweets
 
@@ -21,14 +21,14 @@ def _exact(df, group):
     return by
 
 
-def _check_heavy_hitters(approx, exact, group, k, capacity):
+def _check_heavy_hitters(approx, exact, group, k, error):
     listed = defaultdict(list)
     for r in approx.collect():
         listed[(r.window_end, *[r[g] for g in group])].append(r)
     assert set(listed) == set(exact)
     for key, tags in exact.items():
         n = sum(tags.values())
-        e = n / capacity
+        e = n * error
         ranked = sorted(tags.values(), reverse=True)
         c10 = ranked[k - 1] if len(ranked) >= k else 0
         rows = sorted(listed[key], key=lambda r: r["rank"])
@@ -43,17 +43,25 @@ def _check_heavy_hitters(approx, exact, group, k, capacity):
                 assert tag in names
 
 
-@pytest.mark.parametrize("capacity", [10, 1000])
-def test_heavy_hitters_global(tweets, capacity):
+@pytest.mark.parametrize("error", [0.01, 0.001])
+def test_heavy_hitters_global(tweets, error):
     exact = _exact(counts.tag_counts(tweets), [])
-    approx = sketches.heavy_hitters(tweets, k=10, capacity=capacity)
-    _check_heavy_hitters(approx, exact, [], 10, capacity)
+    approx = sketches.heavy_hitters(tweets, k=10, error=error)
+    _check_heavy_hitters(approx, exact, [], 10, error)
 
 
 def test_heavy_hitters_by_lang(tweets):
     exact = _exact(counts.lang_tag_counts(tweets), ["lang"])
-    approx = sketches.heavy_hitters(tweets, group=["lang"], k=10, capacity=12)
-    _check_heavy_hitters(approx, exact, ["lang"], 10, 12)
+    approx = sketches.heavy_hitters(tweets, group=["lang"], k=10, error=0.01)
+    _check_heavy_hitters(approx, exact, ["lang"], 10, 0.01)
+
+
+def test_heavy_hitters_of_more_tags_than_a_sketch_holds(spark):
+    """A few thousand tags with a long tail, spread over the panes of some windows."""
+    rows = [(i % 50, "en", " ".join([f"#t{i}"] * (3000 // (i + 1) + 1))) for i in range(3000)]
+    frame = posts(spark, rows)
+    exact = _exact(counts.tag_counts(frame), [])
+    _check_heavy_hitters(sketches.heavy_hitters(frame, k=10, error=0.01), exact, [], 10, 0.01)
 
 
 def test_distinct_tags_error(tweets):
@@ -81,3 +89,9 @@ def test_count_min_bounds(tweets):
 def test_count_min_shape():
     depth, width = sketches.count_min_shape(0.002, 1e-6)
     assert depth >= 1 and (1 / (width * 0.002)) ** depth <= 1e-6 * (1 + 1e-9)
+
+
+def test_heavy_hitters_count_no_tag_exactly(tweets):
+    """Tags are only ever grouped inside sketches of a fixed size."""
+    plan = sketches.heavy_hitters(tweets)._jdf.queryExecution().optimizedPlan().toString()
+    assert all("tag#" not in line.split("], [")[0] for line in plan.splitlines() if "Aggregate [" in line)
