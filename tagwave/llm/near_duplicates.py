@@ -15,7 +15,8 @@ its own, most likely the original of the others. This joins nearly all copies.
 Only pairs from different components are left to count. Of these, a copy with too
 many n-grams of its own can't be similar to any other and is left out. Two copies
 compared with the same original share at most what both have in common with it,
-and what both add to it. So a large group of copies never gives all its pairs.
+and what both add to it. Where the first is too little, only copies that share an
+addition are paired. So a large group of copies never gives all its pairs.
 """
 
 from __future__ import annotations
@@ -29,14 +30,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagwave.llm.components import connected_components
 from tagwave.llm.tables import stored
 from tagwave.llm.textscan import WordScanner, mix, text_slices, windows
+from tagwave.operators.components import connected_components
 
 SCANNER = WordScanner(lambda b: b not in b" \t\n\v\f\r")
 TABLE_BITS = 1 << 26
 FREQUENT = [8, 64, 512, 4096]
 PAIR_BLOCK = 1 << 20
+# So many sets with one n-gram are a crowd.
+CROWD = 16
+# n-grams that a task hands on at once.
+GRAM_BLOCK = 1 << 17
 
 
 def _sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -109,7 +114,7 @@ def _once_per_task(docs: DataFrame, n: int, emit, schema: str, nodes: np.ndarray
                 seen.add(node)
                 new.append((node, grams))
                 waiting += len(grams)
-                if waiting >= PAIR_BLOCK:
+                if waiting >= GRAM_BLOCK:
                     yield emit(new)
                     new, waiting = [], 0
         if new:
@@ -187,13 +192,18 @@ def _shared_grams(fragments: DataFrame) -> DataFrame:
 
 
 def _pivot_pairs(shared: DataFrame, percent: int) -> DataFrame:
-    """For each set, the pivot that it has most n-grams in common with, if it is in reach of the threshold."""
+    """For each set, the pivot that it has most n-grams in common with, if it is in reach of the threshold.
+
+    Sets that meet a crowd have a pivot in any case: what they lack of it rules out most of the crowd.
+    """
     alone = _fragment_column(F.col("size"), percent) - F.col("met")
-    pivots = shared.groupBy("gram").agg(F.min(F.struct(alone.alias("alone"), "node", "size")).alias("pivot"))
+    pivots = shared.groupBy("gram").agg(F.min(F.struct(alone.alias("alone"), "node", "size")).alias("pivot"), F.count("*").alias("members"))
     met = shared.join(pivots, "gram").where("node != pivot.node").select(
-        F.col("pivot.node").alias("a"), F.col("node").alias("b"), F.col("pivot.size").alias("a_size"), F.col("size").alias("b_size"),
-        F.lit(1).alias("n"))
-    best = _in_reach(met, percent).groupBy("b").agg(F.max(F.struct("n", "a")).alias("best"))
+        F.col("pivot.node").alias("a"), F.col("node").alias("b"), F.col("pivot.size").alias("a_size"), F.col("size").alias("b_size"), "members")
+    overlaps = met.groupBy("a", "b", "a_size", "b_size").agg(F.count("*").alias("n"), F.max("members").alias("members"))
+    reach = _reaches(percent).alias("reach")
+    best = (overlaps.select("a", "b", "n", "members", reach).where(F.col("reach") | (F.col("members") >= CROWD))
+            .groupBy("b").agg(F.max(F.struct("reach", "n", "a")).alias("best")))
     return best.select("best.a", "b")
 
 
@@ -227,25 +237,28 @@ def _compared(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFr
                   "compared-sets")
 
 
-def _beside_pivots(compared: DataFrame) -> DataFrame:
-    """Per set compared with a pivot: ``inside``, its n-grams that the pivot has, and ``beside``, others that it shares.
+def _additions(compared: DataFrame) -> DataFrame:
+    """The n-grams that several sets compared with the same pivot have and the pivot lacks.
 
-    Only n-grams that another set compared with the same pivot adds as well count as shared.
+    ``gram`` names the pivot as well. ``inside`` counts the set's n-grams that the pivot has, ``beside`` its rows here.
     """
-    added = compared.select("a", "b", F.explode("added").alias("gram"))
-    shared = added.groupBy("a", "gram").count().where("count > 1").drop("count")
-    beside = added.join(shared, ["a", "gram"]).groupBy("b").agg(F.count("*").cast("int").alias("beside"))
-    return (compared.join(beside, "b", "left")
-            .select(F.col("b").alias("node"), F.col("a").alias("pivot"), F.col("common").alias("inside"), F.coalesce("beside", F.lit(0)).alias("beside")))
+    added = compared.select("a", "b", F.col("common").alias("inside"), (F.col("common") + F.size("added")).alias("size"), F.explode("added").alias("gram"))
+    several = added.groupBy("a", "gram").count().where("count > 1").drop("count")
+    shared = stored(added.join(several, ["a", "gram"]).select(F.xxhash64("a", "gram").alias("gram"), F.col("b").alias("node"), "size", "inside"), "shared-additions")
+    return shared.join(shared.groupBy("node").agg(F.count("*").cast("int").alias("beside")), "node")
 
 
-def _in_reach(pairs: DataFrame, percent: int) -> DataFrame:
-    """Sum the partial overlaps ``n`` of each pair a, b; keep pairs that can still be similar."""
+def _reaches(percent: int) -> Column:
+    """Whether a pair a, b can still be similar with the overlap ``n`` of its first fragments."""
     a, b = F.col("a_size"), F.col("b_size")
     # What the pair can share besides lies after the first fragment of one of the two.
     rest = F.greatest(a - _fragment_column(a, percent), b - _fragment_column(b, percent))
-    return (pairs.groupBy("a", "b", "a_size", "b_size").agg(F.sum("n").alias("n"))
-            .where((F.least(a, b) * 100 >= percent * F.greatest(a, b)) & (F.col("n") + rest >= _needed(a, b, percent))))
+    return (F.least(a, b) * 100 >= percent * F.greatest(a, b)) & (F.col("n") + rest >= _needed(a, b, percent))
+
+
+def _in_reach(pairs: DataFrame, percent: int) -> DataFrame:
+    """Sum the partial overlaps ``n`` of each pair a, b; keep pairs that can still be similar."""
+    return pairs.groupBy("a", "b", "a_size", "b_size").agg(F.sum("n").alias("n")).where(_reaches(percent))
 
 
 def _runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -255,15 +268,18 @@ def _runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _unlinked(rows: dict[str, np.ndarray], percent: int) -> Iterator[tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]]:
-    """Blocks of the pairs of rows with one ``gram`` and two components: the rows, and the places of both in them."""
+    """Blocks of the pairs of rows with one ``gram`` and two components: the rows, and the places of both in them.
+
+    A set shares at most ``met`` n-grams with another, and the ``rest`` of one of both.
+    """
     start, group = _runs(rows["gram"])
-    rest = rows["size"] - _fragment(rows["size"], percent)
+    rest = rows["rest"]
     # Leave out sets that would miss the threshold with the best partner their group could hold.
     most, least = np.maximum.reduceat(rest, start)[group], np.minimum.reduceat(rows["size"], start)[group]
     hopeful = (rows["met"] + most) * (100 + percent) >= percent * (rows["size"] + least)
     if not hopeful.any():
         return
-    rows = {c: v[hopeful] for c, v in (rows | {"rest": rest}).items()}
+    rows = {c: v[hopeful] for c, v in rows.items()}
     order = np.lexsort((rows["component"], rows["gram"]))
     start, run = _runs(rows["gram"][order], rows["component"][order])
     length = np.diff(np.append(start, len(order)))
@@ -286,34 +302,54 @@ def _unlinked(rows: dict[str, np.ndarray], percent: int) -> Iterator[tuple[dict[
         first = last
 
 
-def _pairs_between(shared: DataFrame, components: DataFrame, beside: DataFrame, percent: int) -> DataFrame:
-    """Pairs from different components in reach of the threshold, by their overlap in the first fragments."""
-    names = ["gram", "node", "size", "met", "component", "pivot", "inside", "beside"]
+def _pairs_between(shared: DataFrame, components: DataFrame, with_pivot: DataFrame, percent: int) -> DataFrame:
+    """Pairs a, b from different components in reach of the threshold.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches, names):
-            for rows, i, j in _unlinked(group | {"size": group["size"].astype(np.int64)}, percent):
-                def least(column: str) -> np.ndarray:
-                    return np.minimum(rows[column][i], rows[column][j])
-
-                sizes = rows["size"][i] + rows["size"][j]
-                reach = least("met") + np.maximum(rows["rest"][i], rows["rest"][j])
-                of_one = rows["pivot"][i] == rows["pivot"][j]
-                reach = np.where(of_one, np.minimum(reach, least("inside") + least("beside")), reach)
-                near = (reach * (100 + percent) >= percent * sizes) & (least("size") * 100 >= percent * (sizes - least("size")))
-                i, j = i[near], j[near]
-                swap = rows["node"][i] > rows["node"][j]
-                a, b = np.where(swap, j, i), np.where(swap, i, j)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c) for c in (rows["node"][a], rows["node"][b], rows["size"][a].astype(np.int32), rows["size"][b].astype(np.int32))],
-                    names=["a", "b", "a_size", "b_size"])
+    They come from two searches: pairs that share n-grams in their first fragments,
+    and, for sets compared with the same pivot, pairs that share additions to it.
+    The first leaves out pairs with one pivot that aren't similar without additions.
+    """
+    def search(rows: DataFrame, reach_of, rest_of) -> DataFrame:
+        names = rows.columns
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for group in _groups(batches, names):
+                group = {c: v.astype(np.int64) for c, v in group.items()}
+                for found, i, j in _unlinked(group | {"rest": rest_of(group["size"])}, percent):
+                    sizes, least = found["size"][i] + found["size"][j], np.minimum(found["size"][i], found["size"][j])
+                    near = (reach_of(found, i, j, percent * sizes) * (100 + percent) >= percent * sizes) & (least * 100 >= percent * (sizes - least))
+                    i, j = i[near], j[near]
+                    swap = found["node"][i] > found["node"][j]
+                    a, b = np.where(swap, j, i), np.where(swap, i, j)
+                    inside = np.minimum(found["inside"][a], found["inside"][b])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(found["node"][a]), pa.array(found["node"][b]),
+                         *(pa.array(c.astype(np.int32)) for c in (found["size"][a], found["size"][b], inside))],
+                        names=["a", "b", "a_size", "b_size", "inside"])
+
+        dealt = rows.repartition("gram").sortWithinPartitions("gram")
+        return dealt.mapInArrow(run, "a long, b long, a_size int, b_size int, inside int").withColumn("n", F.lit(1))
+
+    def by_fragments(rows, i, j, needed):
+        reach = np.minimum(rows["met"][i], rows["met"][j]) + np.maximum(rows["rest"][i], rows["rest"][j])
+        # Without additions in common, two sets share at most what both have in common with their pivot.
+        return np.where(rows["pivot"][i] == rows["pivot"][j], np.minimum(reach, np.minimum(rows["inside"][i], rows["inside"][j])), reach)
+
+    def by_additions(rows, i, j, needed):
+        inside, beside = (np.minimum(rows[c][i], rows[c][j]) for c in ("inside", "beside"))
+        return np.where(inside * (100 + percent) >= needed, 0, inside + beside)
 
     # A set without a pivot counts as its own.
-    labelled = shared.join(components, "node", "left").join(beside, "node", "left").select(
+    pivots = with_pivot.select(F.col("b").alias("node"), F.col("a").alias("pivot"), F.col("common").alias("inside"))
+    fragments = shared.join(components, "node", "left").join(pivots, "node", "left").select(
         "gram", "node", "size", "met", F.coalesce("component", "node").alias("component"), F.coalesce("pivot", "node").alias("pivot"),
-        F.coalesce("inside", "size").alias("inside"), F.coalesce("beside", F.lit(0)).alias("beside"))
-    dealt = labelled.repartition("gram").sortWithinPartitions("gram")
-    return _in_reach(dealt.mapInArrow(run, "a long, b long, a_size int, b_size int").withColumn("n", F.lit(1)), percent)
+        F.coalesce("inside", "size").alias("inside"))
+    additions = _additions(with_pivot).join(components, "node", "left").select(
+        "gram", "node", "size", (F.col("inside") + F.col("beside")).alias("met"), F.coalesce("component", "node").alias("component"), "inside", "beside")
+    first = _in_reach(search(fragments, by_fragments, lambda size: size - _fragment(size, percent)), percent)
+    second = (search(additions, by_additions, np.zeros_like).groupBy("a", "b", "a_size", "b_size", "inside").agg(F.sum("n").alias("n"))
+              .where(F.col("n") + F.col("inside") >= _needed(F.col("a_size"), F.col("b_size"), percent)))
+    return first.select("a", "b").unionByName(second.select("a", "b")).distinct()
 
 
 def _fragment_column(size: Column, percent: int) -> Column:
@@ -338,7 +374,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame
     with_pivot = _compared(_pivot_pairs(shared, percent), docs, n, percent)
     links = with_pivot.where("similar").select("a", "b")
     known = with_pivot.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    between = _pairs_between(shared, connected_components(links), _beside_pivots(with_pivot), percent).join(known, ["a", "b"], "left_anti")
+    between = _pairs_between(shared, connected_components(links), with_pivot, percent).join(known, ["a", "b"], "left_anti")
     components = connected_components(links.unionByName(_compared(between, docs, n, percent).where("similar").select("a", "b")))
     labelled = (found.join(components.withColumnRenamed("node", "linked"), F.col("node") == F.col("linked"), "left")
                 .withColumn("component", F.coalesce("component", "node")))
