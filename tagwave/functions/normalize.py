@@ -47,5 +47,6 @@ def normalized_tag(tag: Column | str) -> Column:
 
         return tags.map(one)
 
-    udf = F.pandas_udf(normalize_batch, T.StringType())
+    # Else a filter on the result would compute it a second time.
+    udf = F.pandas_udf(normalize_batch, T.StringType()).asNondeterministic()
     return udf(F.col(tag) if isinstance(tag, str) else tag)

@@ -3,7 +3,9 @@
 A multinomial naive Bayes model over the words and character trigrams of the
 text (links, mentions, hashtags and digits removed, lower-cased) is trained on
 posts whose language code is trusted, meaning it has a display name. It then
-assigns a code to posts whose language is null, 'und' or unknown.
+assigns a code to posts whose language is null, 'und' or unknown. Words and
+trigrams are hashed into a fixed number of features, so the model has a fixed size
+per language, however large the vocabulary, and is always broadcast.
 
 Training and scoring are joins and aggregations: n-gram counts per
 (language, n-gram), and per post the sum over its n-grams of the
@@ -19,12 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagwave.operators.languages import bounded_broadcast, name_table
+from tagwave.operators.posts import dedup_feed
+from tagwave.session import stored
 
 # Additive smoothing of n-gram counts.
 SMOOTHING = 0.5
 MAX_NGRAM = 3
-# A model with at most this many (language, n-gram) rows is broadcast to the scoring join.
-MODEL_BROADCAST_ROWS = 2_000_000
+# Hashed features: the model has at most so many rows per named language.
+FEATURES = 1 << 15
 
 _NOISE = r"https?://\S+|@\w+|#\S+|[0-9]+"
 
@@ -36,8 +40,8 @@ def clean_text(text: Column) -> Column:
 
 
 def _features(df: DataFrame, *carry: str, n: int = MAX_NGRAM) -> DataFrame:
-    """One row per feature occurrence: each word (prefixed ``w:``) and the
-    character n-grams of the blank-padded word.
+    """One row per feature occurrence, with the hash of its word (prefixed ``w:``) or of a
+    character n-gram of the blank-padded word, below FEATURES.
 
     Words are exploded first, so each word's n-grams come from one flat
     expression rather than a lambda nested in a lambda.
@@ -48,7 +52,7 @@ def _features(df: DataFrame, *carry: str, n: int = MAX_NGRAM) -> DataFrame:
     count = F.greatest(F.length(padded) - F.lit(n - 1), F.lit(1))
     grams = F.transform(F.sequence(F.lit(1), count), lambda i: F.substring(padded, i, n))
     feats = F.concat(F.array(F.concat(F.lit("w:"), F.col("_w"))), grams)
-    return words.select(*carry, F.explode(feats).alias("gram"))
+    return words.select(*carry, F.explode(feats).alias("gram")).withColumn("gram", F.pmod(F.xxhash64("gram"), F.lit(FEATURES)).cast("int"))
 
 
 def feature_count(text: Column) -> Column:
@@ -69,25 +73,22 @@ def post_ngrams(posts: DataFrame, key: str = "post_key") -> DataFrame:
 
 
 def train(labelled: DataFrame, alpha: float = SMOOTHING) -> tuple[DataFrame, DataFrame]:
-    """Fit the model on ``post_key, lang, text`` rows.
+    """Fit the model on ``lang, text`` rows.
 
     Returns ``(gains, langs)``: ``gains`` holds ``gram, lang, gain`` with
     gain = log((count + alpha) / alpha); ``langs`` holds per language the
     log prior and the log-probability of an unseen n-gram. Both derive from
-    one cached table of n-gram counts per language, so the texts are read once.
+    one stored table of n-gram counts per language, so the texts are read once.
     """
-    grams = _features(labelled, "lang").groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("c")).persist()
-    vocab = grams.select("gram").distinct().agg(F.count(F.lit(1)).alias("v"))
+    grams = stored(_features(labelled, "lang").groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("c")), "language-features")
     per_lang = grams.groupBy("lang").agg(F.sum("c").alias("total"))
     posts_per_lang = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("docs"))
     all_docs = posts_per_lang.agg(F.sum("docs").alias("all_docs"))
     # Per-language and one-row tables joined on a constant key, never on posts.
-    langs = (posts_per_lang.join(per_lang, "lang").withColumn("_k", F.lit(1))
-             .join(vocab.withColumn("_k", F.lit(1)), "_k").join(all_docs.withColumn("_k", F.lit(1)), "_k")
-             .select("lang",
-                     F.log(F.col("docs") / F.col("all_docs")).alias("log_prior"),
-                     F.log(F.lit(alpha) / (F.col("total") + F.lit(alpha) * F.col("v"))).alias("log_unseen"))
-             .persist())
+    langs = stored(
+        posts_per_lang.join(per_lang, "lang").withColumn("_k", F.lit(1)).join(all_docs.withColumn("_k", F.lit(1)), "_k")
+        .select("lang", F.log(F.col("docs") / F.col("all_docs")).alias("log_prior"),
+                F.log(F.lit(alpha) / (F.col("total") + F.lit(alpha * FEATURES))).alias("log_unseen")), "languages")
     gains = grams.select("gram", "lang", F.log((F.col("c") + F.lit(alpha)) / F.lit(alpha)).alias("gain"))
     return gains, langs
 
@@ -97,7 +98,7 @@ def detect(posts: DataFrame, gains: DataFrame, langs: DataFrame, key: str = "pos
     grams = post_ngrams(posts, key)
     # Feature totals per post from the text itself, so the features are generated once.
     sizes = posts.select(key, feature_count(F.col("text")).alias("g")).where(F.col("g") > 0)
-    model = bounded_broadcast(gains, MODEL_BROADCAST_ROWS)
+    model = F.broadcast(gains)
     summary = F.broadcast(langs)
     matched = (grams.join(model, "gram").groupBy(key, "lang").agg(F.sum(F.col("n") * F.col("gain")).alias("m"))
                .join(sizes, key).join(summary, "lang")
@@ -134,12 +135,12 @@ def assign_languages(posts: DataFrame, lang_names: DataFrame) -> DataFrame:
 
     Output: ``tweet_id, received_at, lang, detected_lang``; one row per such
     row of the feed, detected_lang null when the text has no usable characters.
-    Training uses one row per trusted post (redeliveries do not add weight).
+    Training and detection use the first delivery of each post.
     """
     keyed = posts.withColumn("post_key", F.col("tweet_id"))
     trusted, unresolved = trusted_and_unresolved(keyed, lang_names)
-    gains, langs = train(trusted.dropDuplicates(["tweet_id"]).select("post_key", "lang", "text"))
-    targets = unresolved.select("post_key", "text").dropDuplicates(["post_key"])
+    gains, langs = train(dedup_feed(trusted).select("lang", "text"))
+    targets = dedup_feed(unresolved).select(F.col("tweet_id").alias("post_key"), "text")
     detected = detect(targets, gains, langs)
     return (unresolved.join(detected, "post_key", "left")
             .select("tweet_id", "received_at", "lang", "detected_lang"))

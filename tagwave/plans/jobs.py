@@ -13,14 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagwave.functions.normalize import normalized_tag
-from tagwave.operators import (accounts, automation, boards, bursts, counts, extract, langid, languages, monitor,
-                               payloads, posts, ranking, related, retweets, sketches)
+from tagwave.operators import (accounts, automation, boards, bursts, counts, extract, forecast, langid, languages,
+                               monitor, payloads, posts, ranking, related, retweets, sketches)
 from tagwave.sources import feed
 from tagwave.sources.tables import (read_blocked_langs, read_feed, read_lang_names,
                                     read_tweets)
 
 # The moment the as-of boards are shown for: 2025-03-01 13:45:00 UTC.
 BOARDS_AS_OF = 1740836700
+# Forecasts are made after this moment and learnt from what came before: 2025-03-01 13:00:00 UTC.
+FORECAST_AFTER = 1740834000
 
 
 # -- extraction -------------------------------------------------------------
@@ -300,6 +302,10 @@ def approx_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.count_min_counts(read_tweets(spark, data_dir))
 
 
+def board_forecast(spark: SparkSession, data_dir: str, after: int = FORECAST_AFTER) -> DataFrame:
+    return forecast.board_forecast(counts.tag_counts(read_tweets(spark, data_dir)), after)
+
+
 def lang_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     return langid.assign_languages(read_tweets(spark, data_dir), read_lang_names(spark, data_dir))
 
