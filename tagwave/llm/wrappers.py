@@ -30,10 +30,13 @@ from pyspark.sql import types as T
 from tagwave.llm.url_filter import url_host
 
 TOKENS = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|([^<]+|<)""", re.S)
+    r"""<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|([^<]+|<)""", re.S)
 ATTRIBUTES = re.compile(r"""\b(class|id|role|itemprop|hidden)\b\s*(?:=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 # Their content is no text of the page, and holds no markup.
 RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg"}
+# Comments and elements without markup in them, each up to its own end, whatever it holds.
+WITHOUT_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<(%s)(?=[\s/>])(?:"[^"]*"|'[^']*'|[^'">])*(?<!/)>.*?(?:</\1(?=[\s/>])[^>]*>|\Z)""" % "|".join(sorted(RAW)), re.S | re.I)
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
           "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var"}
@@ -60,6 +63,8 @@ BOX_WORDS = {
     "links", "list", "main", "outer", "page", "panel", "post", "posts", "primary", "right", "secondary", "section", "site", "slot",
     "text", "thread", "top", "unit", "wrap", "wrapper"}
 LONGEST_GROUP = 4
+# Within a marked article, a text counts as part of the template if so many pages of the host share it.
+TEMPLATE_PAGES = 16
 BROADCAST_HOSTS = 200_000
 
 
@@ -97,7 +102,7 @@ def blocks(page: str | None) -> list[Block]:
     stack: list[tuple[str, str]] = []
     found: list[Block] = []
     text: list[str] = []
-    linked, plain, skip = 0, 0, None
+    linked, plain = 0, 0
 
     def flush() -> None:
         nonlocal linked, plain
@@ -108,12 +113,8 @@ def blocks(page: str | None) -> list[Block]:
         text.clear()
         linked = plain = 0
 
-    for token in TOKENS.finditer(page or ""):
+    for token in TOKENS.finditer(WITHOUT_MARKUP.sub("", page or "")):
         closing, tag, attributes, words = token.groups()
-        if skip:
-            if tag and closing and tag.lower() == skip:
-                skip = None
-            continue
         if words is not None:
             text.append(words)
             if words.strip():
@@ -133,9 +134,7 @@ def blocks(page: str | None) -> list[Block]:
             at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
             if at is not None and (tag not in INLINE or all(t in INLINE for t, _ in stack[at:])):
                 del stack[at:]
-        elif tag in RAW:
-            skip = None if attributes.endswith("/") else tag
-        else:
+        elif tag not in RAW:
             if tag not in INLINE:  # a paragraph ends where another block begins
                 ends = ENDED_BY.get(tag, set()) | {"p"}
                 for i in range(len(stack) - 1, -1, -1):
@@ -229,9 +228,10 @@ def boilerplate_paths(wrapper: list[Part]) -> list[str]:
 
 
 class Place(NamedTuple):
-    """What the marks above a block say: in an article, in something else within it or anywhere, and the ancestors that may do so."""
+    """What the marks above a block say: in an article, in something else or maybe so within it, in something else anywhere, and the ancestors that may say so."""
     article: bool
     aside_within: bool
+    layout_within: bool
     aside: bool
     layout: tuple[str, ...]
 
@@ -250,20 +250,28 @@ def _place(path: str) -> Place:
     asides = [i for i, label in enumerate(labels) if label[0] in ASIDE_TAGS or _named(label[1:], ASIDE_WORDS)]
     layout = [i for i, label in enumerate(labels) if label[0] == "form" or _named(label[1:], LAYOUT_WORDS)
               or (article is None or i < article) and _named(label, HEADER_WORDS)]
-    return Place(article is not None, article is not None and any(i > article for i in asides + layout), bool(asides),
+    within = [any(article is not None and i > article for i in marks) for marks in (asides + layout, layout)]
+    return Place(article is not None, *within, bool(asides),
                  tuple("/".join(steps[:i + 1]) for i in layout))
 
 
-def article_blocks(found: list[Block], boilerplate: Collection[str] = ()) -> list[Block]:
+def article_blocks(found: list[Block], boilerplate: Collection[str] = (), pages: int = 0) -> list[Block]:
     """The blocks of a page that hold its article.
 
-    Where the page marks an article, these are all blocks in it that aren't
-    marked as something else. Otherwise they are the unmarked blocks with text
-    of their own, not just links or ``boilerplate``. A part named after its
-    layout, such as 'sidebar', counts as unmarked if it holds most of the text.
+    ``boilerplate`` are the paths whose text the wrapper of the host's ``pages`` found
+    to be the same on different pages. Left are the blocks with text of their own, not
+    just links. Marks support the choice: where a page marks an article, the rest goes,
+    and links in the article stay. Its texts are taken for boilerplate only if at least
+    TEMPLATE_PAGES pages have them. A part named after its layout, such as 'sidebar',
+    goes if it lies in the article. Around the article it goes unless it holds most of
+    the text.
     """
+    template = set(boilerplate) if pages >= TEMPLATE_PAGES else set()
     rest = [(b, place) for b in found if not (place := _place(b.path)).aside]
-    own = [(b, place) for b, place in rest if place.article or not b.path.endswith("@links") and b.path not in boilerplate]
+    own = [(b, place) for b, place in rest
+           if (b.path not in template if place.article else not b.path.endswith("@links") and b.path not in boilerplate)]
+    if any(place.article and not place.layout_within for _, place in own):
+        own = [(b, place) for b, place in own if not place.layout_within]
     inside: dict[str, int] = {}
     for b, place in own:
         for part in place.layout:
@@ -308,20 +316,20 @@ def extract_text(pages: DataFrame, url: str = "url") -> DataFrame:
 
     Needs a url column and html. A null or empty page, and one without article,
     gives ''. Pages with a null or relative url share one wrapper; repeated rows
-    are extracted alike. Columns of ``pages`` named host, boilerplate or text are
-    replaced.
+    are extracted alike. Columns of ``pages`` named host, boilerplate,
+    host_pages or text are replaced.
     """
-    pages = pages.drop("host", "boilerplate", "text")
-    wrappers = infer_wrappers(pages, url_host(F.col(url))).select("host", "boilerplate").persist()
+    pages = pages.drop("host", "boilerplate", "host_pages", "text")
+    wrappers = infer_wrappers(pages, url_host(F.col(url))).select("host", "boilerplate", F.col("pages").alias("host_pages")).persist()
     if wrappers.count() <= BROADCAST_HOSTS:
         wrappers = F.broadcast(wrappers)
     located = pages.withColumn("host", url_host(F.col(url))).join(wrappers, "host", "left")
 
     @F.pandas_udf(T.StringType())
-    def article_text(page: pd.Series, boilerplate: pd.Series) -> pd.Series:
+    def article_text(page: pd.Series, boilerplate: pd.Series, host_pages: pd.Series) -> pd.Series:
         out = []
-        for source, paths in zip(page, boilerplate):
-            out.append("\n".join(b.text for b in article_blocks(blocks(source), set(paths) if paths is not None else ())))
+        for source, paths, n in zip(page, boilerplate, host_pages):
+            out.append("\n".join(b.text for b in article_blocks(blocks(source), set(paths) if paths is not None else (), n)))
         return pd.Series(out, dtype=object)
 
-    return located.withColumn("text", article_text("html", "boilerplate")).select(*pages.columns, "text")
+    return located.withColumn("text", article_text("html", "boilerplate", "host_pages")).select(*pages.columns, "text")

@@ -169,6 +169,25 @@ def test_marks_around_the_article_do_not_hide_it(around):
     assert [b.text for b in wrappers.article_blocks(wrappers.blocks(around.format(body)))] == ["Title", "A story of some length."]
 
 
+@pytest.mark.parametrize("before", [
+    "<script>for(i=0;i<n;i++){f(i)}</script>", "<script>var a = '<!--'</script>", "<script>if (a<b) x = '\"'</script>",
+    "<style>a>b{content:'<'}</style>", "<SCRIPT src=x></SCRIPT >", "<script>a</scripts></script>", "<!-- <script> -->", "<svg/>"])
+def test_scripts_do_not_hide_the_article(before):
+    assert [b.text for b in wrappers.article_blocks(wrappers.blocks(before + "<article><p>A story.</p></article>"))] == ["A story."]
+
+
+def test_long_sidebars_in_a_short_article_go():
+    body = f"<article><h1>Title</h1><p>Short.</p><div class='sidebar'>{'Much beside it. ' * 9}</div><form class='newsletter'><p>Our letter, every day</p></form></article>"
+    assert [b.text for b in wrappers.article_blocks(wrappers.blocks(body))] == ["Title", "Short."]
+
+
+def test_wrapper_tells_template_from_marked_article(spark):
+    """A box that all pages of a host have in their article, without any telling name, is found by the wrapper alone."""
+    pages = [page(f"<article><p>Story {chr(97 + i)} of its own.</p><section>Thanks for reading our site today</section></article>") for i in range(20)]
+    assert texts_of(spark, *pages) == [f"Story {chr(97 + i)} of its own." for i in range(20)]
+    assert texts_of(spark, *pages[:3])[0].endswith("Thanks for reading our site today")  # too few pages to tell
+
+
 def test_names_are_matched_as_a_whole():
     body = "<h1 class='main-title'>Title</h1><p class='ad-hoc'>A story of some length.</p><div id='cookieNotice'>Cookies</div><div class='search-box'>Find</div>"
     assert [b.text for b in wrappers.article_blocks(wrappers.blocks(body))] == ["Title", "A story of some length."]
