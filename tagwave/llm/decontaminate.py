@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tagwave.llm.tables import free_name
 from tagwave.llm.textscan import WordScanner, text_slices, windows
 
 # Words are runs of ASCII letters and digits and of all non-ASCII characters.
@@ -155,15 +156,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, n: int = 13, text:
         result = _scan(docs, text, _lookup(grams))
         grams.unpersist()
         return result
-    key = F.sha2(F.coalesce(F.col(text), F.lit("")), 256).alias("text_key")
-    texts = docs.select(key, F.col(text).alias("text"))
+    name = free_name(docs, "text_key")
+    key = F.sha2(F.coalesce(F.col(text), F.lit("")), 256)
+    texts = docs.select(key.alias("text_key"), F.col(text).alias("text"))
     parts = None
     for block in range(blocks):
         part = _scan(texts, "text", _lookup(grams.where(F.pmod("hash", F.lit(blocks)) == block)))
         part = part.where((F.col("found.n_hit") > 0) | F.lit(block == 0)).select("text_key", "found").distinct()
         parts = part if parts is None else parts.unionByName(part)
     grams.unpersist()
-    return (docs.withColumn("text_key", key).join(_merged(parts), "text_key", "left").drop("text_key"))
+    return docs.withColumn(name, key).join(_merged(parts).withColumnRenamed("text_key", name), name, "left").drop(name)
 
 
 def contaminated(found: str = "found", share: int = 20) -> Column:

@@ -115,7 +115,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
 
     ``known`` has license and text; rows with a null or without words are
     ignored. ``licenses`` is sorted and empty where nothing was found, also for
-    null and empty texts. Rows with equal doc_id are taken together. The first
+    null and empty texts. Rows with equal doc_id are taken together, those with a null one as well. The first
     words of all known texts are held in memory.
     """
     forms = known.select("license", canonical_text(F.col("text")).alias("form")).where("form != ''").dropna()
@@ -127,6 +127,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
         F.array(F.struct(F.col("joined").alias("form"), F.lit(True).alias("whole"))))).alias("unit"))
     hits = (units.select("doc_id", "unit.whole", F.sha2("unit.form", 256).alias("digest")).join(digests, "digest")
             .groupBy("doc_id").agg(F.array_sort(F.collect_set("license")).alias("licenses"), F.max("whole").alias("whole")))
-    return (docs.select("doc_id").distinct().join(hits, "doc_id", "left")
-            .select("doc_id", F.coalesce("licenses", F.array().cast("array<string>")).alias("licenses"),
+    d, h = docs.select("doc_id").distinct().alias("d"), hits.alias("h")
+    return (d.join(h, F.col("d.doc_id").eqNullSafe(F.col("h.doc_id")), "left")
+            .select("d.doc_id", F.coalesce("licenses", F.array().cast("array<string>")).alias("licenses"),
                     F.coalesce("whole", F.lit(False)).alias("only_license")))

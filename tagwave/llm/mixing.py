@@ -32,8 +32,8 @@ def token_count(text: Column) -> Column:
 
 
 def _place(seed: int) -> Column:
-    """A document's place in its source's permutation; copies of a row share it."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "source"), 64 - PLACE_BITS)
+    """A document's place in its source's permutation; copies of a row share it, and without doc_id the text decides."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "source", F.when(F.col("doc_id").isNull(), F.col("text"))), 64 - PLACE_BITS)
 
 
 def bisect_exponent(sizes: DataFrame, max_repeats: float | None = None, min_entropy: float | None = None) -> float:
@@ -118,9 +118,8 @@ def mix_sources(docs: DataFrame, **options) -> DataFrame:
     docs = docs.drop("mix_place", "mix_pass", "mix_position", "mix_weight")
     seed = options.get("seed", 0)
     d, p = docs.withColumn("mix_place", _place(seed)).alias("d"), mix_plan(docs, **options).alias("p")
-    copies = F.col("full") + (F.col("mix_place") < F.col("cut")).cast("long")
+    copies = F.col("p.full") + (F.col("d.mix_place") < F.col("p.cut")).cast("long")
     passed = (d.join(p, F.col("d.source").eqNullSafe(F.col("p.source")))
-              .withColumn("copies", copies).where("copies > 0")
-              .withColumn("mix_pass", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))))
-    position = (F.col("mix_pass") - 1 + F.col("mix_place") / float(1 << PLACE_BITS)) / F.col("passes")
+              .where(copies > 0).withColumn("mix_pass", F.explode(F.sequence(F.lit(1), copies.cast("int")))))
+    position = (F.col("mix_pass") - 1 + F.col("mix_place") / float(1 << PLACE_BITS)) / F.col("p.passes")
     return passed.select("d.*", "mix_pass", position.alias("mix_position"), F.col("p.weight").alias("mix_weight")).drop("mix_place")

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagwave.llm.tables import stored
+from tagwave.llm.tables import free_name, stored
 from tagwave.llm.textscan import WordScanner, mix, text_slices, windows
 from tagwave.operators.components import connected_components
 
@@ -389,9 +389,10 @@ def first_of_each_group(docs: DataFrame, **options) -> DataFrame:
     Documents without words are kept. Rows with equal doc_id are told apart by
     their texts; a null doc_id comes last. Of equal rows, one is kept.
     """
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    groups = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"), **options).select(
-        F.col("doc_id").alias("row_key"), "component_id").distinct()
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
-    kept = keyed.select("doc_id", "row_key").join(groups, "row_key").groupBy("component_id").agg(F.min_by("row_key", order).alias("row_key"))
-    return keyed.join(kept.select("row_key"), "row_key", "left_semi").dropDuplicates(["row_key"]).drop("row_key")
+    row_key = free_name(docs, "row_key")
+    keyed = docs.withColumn(row_key, F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(keyed.select(F.col(row_key).alias("doc_id"), "text"), **options).select(
+        F.col("doc_id").alias(row_key), "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", row_key)
+    kept = keyed.select("doc_id", row_key).join(groups, row_key).groupBy("component_id").agg(F.min_by(row_key, order).alias(row_key))
+    return keyed.join(kept.select(row_key), row_key, "left_semi").dropDuplicates([row_key]).drop(row_key)

@@ -146,11 +146,12 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, miss: float = 0.03
     ``score`` is the Euclidean distance in double precision; ties go to the
     smaller vec_id. Fewer than k other rows give all of them. Rows take no part
     if their vector is null, zero, has null or non-finite components, or
-    another length than the first usable vector. The tree is fitted on up to
+    another length than most usable vectors, or the shorter of equally common lengths. The tree is fitted on up to
     SAMPLE vectors; all vectors are indexed.
     """
     rows = vectors.select("vec_id", F.col(vector).alias("vector")).where("vec_id is not null")
-    first = rows.where(_usable(F.col("vector"))).select(F.size("vector")).head()
+    first = (rows.where(_usable(F.col("vector"))).groupBy(F.size("vector").alias("size")).count()
+             .orderBy(F.desc("count"), "size").select("size").head())
     schema = "query_id long, rank int, vec_id long, score double"
     if first is None:
         return vectors.sparkSession.createDataFrame([], schema)

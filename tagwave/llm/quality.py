@@ -185,5 +185,5 @@ def judge_quality(docs: DataFrame, model: Model, host: str = "source", path: str
     sites = site_posteriors(score_documents(docs.select("text", *dict.fromkeys([host, path])), model), host, path)
     d, s = scored.alias("d"), sites.alias("s")
     joined = d.join(s, F.col(f"d.{host}").eqNullSafe(F.col("s.host")) & F.col(f"d.{path}").eqNullSafe(F.col("s.path")))
-    score = F.col("text_score") + SITE_TRUST * F.col("site_evidence")
-    return joined.select("d.*", "host_share", "path_share", score.alias("quality_score"), (score >= threshold).alias("accepted"))
+    score = F.col("d.text_score") + SITE_TRUST * F.col("s.site_evidence")
+    return joined.select("d.*", "s.host_share", "s.path_share", score.alias("quality_score"), (score >= threshold).alias("accepted"))

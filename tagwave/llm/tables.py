@@ -45,6 +45,14 @@ def literal_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFr
     return spark.range(1).select(F.inline(F.from_json(F.lit(values), f"array<struct<{struct}>>")))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores added as it takes to be no column of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def read(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     """The named columns of a stored table, spread over the task slots."""
     ship_package(spark)

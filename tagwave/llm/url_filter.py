@@ -72,9 +72,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     best = F.max(F.struct(F.length("r.rule").alias("length"), (F.col("r.verdict") == "block").alias("blocks"),
                           F.col("r.rule").alias("rule"), F.col("r.verdict").alias("verdict")))
     hits = url_side.join(rule_side, same).groupBy("u.host", "u.path").agg(best.alias("best"))
-    return (parts.join(hits, ["host", "path"], "left")
-            .select(*pages.columns, "host", "path", F.col("best.rule").alias("rule"),
-                    F.coalesce("best.verdict", F.lit(default)).alias("verdict")))
+    p, h = parts.alias("p"), hits.alias("h")
+    return (p.join(h, (F.col("p.host") == F.col("h.host")) & (F.col("p.path") == F.col("h.path")), "left")
+            .select("p.*", F.col("h.best.rule").alias("rule"), F.coalesce("h.best.verdict", F.lit(default)).alias("verdict")))
 
 
 def rules_table(spark: SparkSession, rules: list[tuple[str, str, str]]) -> DataFrame:
