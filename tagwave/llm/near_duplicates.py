@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagwave.llm.tables import free_name, stored
+from tagwave.llm.tables import free_name, small_batches, stored
 from tagwave.llm.textscan import WordScanner, mix, text_slices, windows
 from tagwave.operators.components import connected_components
 
@@ -367,15 +367,16 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame
     overlap of two sets, by one in some thousands of pairs, but never reduce it.
     """
     docs = docs.select("doc_id", "text")
-    found = stored(_scan(docs, n), "shingle-counts")
-    shared = _shared_grams(_first_fragments(docs, n, percent, _frequent(docs, n)))
-
-    # Not every pair with a pivot has to be found here; the next step counts those left apart.
-    with_pivot = _compared(_pivot_pairs(shared, percent), docs, n, percent)
-    links = with_pivot.where("similar").select("a", "b")
-    known = with_pivot.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    between = _pairs_between(shared, connected_components(links), with_pivot, percent).join(known, ["a", "b"], "left_anti")
-    components = connected_components(links.unionByName(_compared(between, docs, n, percent).where("similar").select("a", "b")))
+    with small_batches(docs.sparkSession):
+        found = stored(_scan(docs, n), "shingle-counts")
+        shared = _shared_grams(_first_fragments(docs, n, percent, _frequent(docs, n)))
+
+        # Not every pair with a pivot has to be found here; the next step counts those left apart.
+        with_pivot = _compared(_pivot_pairs(shared, percent), docs, n, percent)
+        links = with_pivot.where("similar").select("a", "b")
+        known = with_pivot.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        between = _pairs_between(shared, connected_components(links), with_pivot, percent).join(known, ["a", "b"], "left_anti")
+        components = connected_components(links.unionByName(_compared(between, docs, n, percent).where("similar").select("a", "b")))
     labelled = (found.join(components.withColumnRenamed("node", "linked"), F.col("node") == F.col("linked"), "left")
                 .withColumn("component", F.coalesce("component", "node")))
     smallest = labelled.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("smallest"))
