@@ -1,7 +1,7 @@
 """Tell automated accounts from people by how they post, without labelled examples.
 
-Three habits are measured: how often an account opens its posts with the same word,
-how many it writes in a busy minute, and how seldom it pauses. Each is cut into a few
+Three habits are measured: how often an account's posts have the same first hashtag, how
+many it writes in a busy minute, and how seldom it pauses. Each is cut into a few
 steps. A mixture of two kinds of accounts, whose habits are independent within a kind,
 is then fitted to the number of accounts in each combination of steps. The table of
 combinations has a fixed size, however many accounts there are.
@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagwave.functions.text import token_array
+from tagwave.functions.text import hashtag_array, token_array
 from tagwave.functions.time import pane_index
 
 STEPS = {
@@ -28,11 +28,12 @@ STEPS = {
 def posting_habits(posts: DataFrame) -> DataFrame:
     """``user_id, n_posts`` and the habits of each account; ``posts`` has one row per post.
 
-    ``same_opening`` is the share of its posts that open with its commonest first
-    word, ``per_minute`` the posts in minutes with any, ``steadiness`` the share of
+    ``same_opening`` is the share of its posts with its commonest first hashtag, or
+    first word where a post has no tag, ``per_minute`` the posts in minutes with any, ``steadiness`` the share of
     minutes with posts from its first to its last.
     """
-    rows = posts.select("user_id", pane_index("created_at", 60).alias("minute"), F.coalesce(F.get(token_array("text"), F.lit(0)), F.lit("")).alias("opening"))
+    rows = posts.select("user_id", pane_index("created_at", 60).alias("minute"),
+                        F.coalesce(F.get(hashtag_array("text"), F.lit(0)), F.get(token_array("text"), F.lit(0)), F.lit("")).alias("opening"))
     openings = rows.groupBy("user_id", "opening").agg(F.count(F.lit(1)).alias("n")).groupBy("user_id").agg(F.sum("n").alias("n_posts"), F.max("n").alias("most"))
     minutes = rows.groupBy("user_id", "minute").agg(F.count(F.lit(1)).alias("n")).groupBy("user_id").agg(
         F.avg("n").alias("per_minute"), (F.count(F.lit(1)) / (F.max("minute") - F.min("minute") + 1)).alias("steadiness"))
