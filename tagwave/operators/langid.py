@@ -7,18 +7,21 @@ assigns a code to posts whose language is null, 'und' or unknown. Words and
 trigrams are hashed into a fixed number of features, so the model has a fixed size
 per language, however large the vocabulary, and is always broadcast.
 
-Training and scoring are joins and aggregations: n-gram counts per
-(language, n-gram), and per post the sum over its n-grams of the
-log-likelihood gain over an unseen n-gram. Languages that share no n-gram with
-a post still get their baseline score (prior plus unseen n-grams), folded over
-the small per-language summary (one entry per named language), so no
-post-by-language product is formed.
+Training counts n-grams per (language, n-gram). Scoring adds up, per language, the
+log-likelihood gains of a post's n-grams over unseen ones and the language's baseline
+(prior plus unseen n-grams). Posts are scored one by one as they stream through a task,
+so its memory holds the model and one batch, however many posts there are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tagwave.operators.languages import bounded_broadcast, name_table
 from tagwave.operators.posts import dedup_feed
@@ -39,20 +42,33 @@ def clean_text(text: Column) -> Column:
     return F.trim(F.regexp_replace(stripped, r"\s+", " "))
 
 
+def _word_features(word: Column, n: int = MAX_NGRAM) -> Column:
+    """The features of a word: itself, prefixed ``w:``, and the character n-grams of the blank-padded word."""
+    padded = F.concat(F.lit(" "), word, F.lit(" "))
+    count = F.greatest(F.length(padded) - F.lit(n - 1), F.lit(1))
+    grams = F.transform(F.sequence(F.lit(1), count), lambda i: F.substring(padded, i, n))
+    return F.concat(F.array(F.concat(F.lit("w:"), word)), grams)
+
+
+def _hashed(feature: Column) -> Column:
+    return F.pmod(F.xxhash64(feature), F.lit(FEATURES)).cast("int")
+
+
 def _features(df: DataFrame, *carry: str, n: int = MAX_NGRAM) -> DataFrame:
-    """One row per feature occurrence, with the hash of its word (prefixed ``w:``) or of a
-    character n-gram of the blank-padded word, below FEATURES.
+    """One row per feature occurrence, with its hash below FEATURES.
 
     Words are exploded first, so each word's n-grams come from one flat
     expression rather than a lambda nested in a lambda.
     """
     words = (df.select(*carry, F.explode(F.split(clean_text(F.col("text")), " ")).alias("_w"))
              .where(F.col("_w") != F.lit("")))
-    padded = F.concat(F.lit(" "), F.col("_w"), F.lit(" "))
-    count = F.greatest(F.length(padded) - F.lit(n - 1), F.lit(1))
-    grams = F.transform(F.sequence(F.lit(1), count), lambda i: F.substring(padded, i, n))
-    feats = F.concat(F.array(F.concat(F.lit("w:"), F.col("_w"))), grams)
-    return words.select(*carry, F.explode(feats).alias("gram")).withColumn("gram", F.pmod(F.xxhash64("gram"), F.lit(FEATURES)).cast("int"))
+    return words.select(*carry, F.explode(_word_features(F.col("_w"), n)).alias("gram")).withColumn("gram", _hashed(F.col("gram")))
+
+
+def feature_list(text: Column) -> Column:
+    """The hashed features of a whole text in one array; empty or null for a text without words."""
+    words = F.filter(F.split(clean_text(text), " "), lambda w: w != F.lit(""))
+    return F.transform(F.flatten(F.transform(words, lambda w: _word_features(w))), _hashed)
 
 
 def feature_count(text: Column) -> Column:
@@ -94,32 +110,38 @@ def train(labelled: DataFrame, alpha: float = SMOOTHING) -> tuple[DataFrame, Dat
 
 
 def detect(posts: DataFrame, gains: DataFrame, langs: DataFrame, key: str = "post_key") -> DataFrame:
-    """``key, detected_lang``: the most likely language of each post with any n-gram."""
-    grams = post_ngrams(posts, key)
-    # Feature totals per post from the text itself, so the features are generated once.
-    sizes = posts.select(key, feature_count(F.col("text")).alias("g")).where(F.col("g") > 0)
-    model = F.broadcast(gains)
-    summary = F.broadcast(langs)
-    matched = (grams.join(model, "gram").groupBy(key, "lang").agg(F.sum(F.col("n") * F.col("gain")).alias("m"))
-               .join(sizes, key).join(summary, "lang")
-               .select(key, "lang", (F.col("log_prior") + F.col("g") * F.col("log_unseen") + F.col("m"))
-                       .alias("score")))
-    # Best baseline (no shared n-gram) per post: a fold over the per-language summary,
-    # at most one entry per named language, so each post yields one row.
-    entries = [F.struct(F.lit(r["lang"]).alias("lang"), F.lit(r["log_prior"]).alias("p"),
-                        F.lit(r["log_unseen"]).alias("u")) for r in langs.collect()]
-    start = F.struct(F.lit(None).cast("string").alias("lang"), F.lit(float("-inf")).alias("score"))
-
-    def better(acc: Column, e: Column) -> Column:
-        s = e["p"] + F.col("g") * e["u"]
-        wins = (s > acc["score"]) | ((s == acc["score"]) & (e["lang"] > acc["lang"]))
-        return F.when(wins, F.struct(e["lang"].alias("lang"), s.alias("score"))).otherwise(acc)
-
-    top_base = F.aggregate(F.array(*entries), start, better)
-    baseline = sizes.select(key, top_base["lang"].alias("lang"), top_base["score"].alias("score"))
-    best = (matched.unionByName(baseline).groupBy(key)
-            .agg(F.max_by("lang", F.struct("score", F.col("lang"))).alias("detected_lang")))
-    return best
+    """``key, detected_lang``: the most likely language of each post with any n-gram.
+
+    ``posts`` holds one row per key. Equal scores go to the language last in code-point order.
+    """
+    # The model as one table of FEATURES gains per language that occurs in the labelled posts.
+    summary = sorted(langs.collect(), key=lambda r: r["lang"], reverse=True)
+    place = {r["lang"]: i for i, r in enumerate(summary)}
+    prior = np.array([r["log_prior"] for r in summary])
+    unseen = np.array([r["log_unseen"] for r in summary])
+    model = np.zeros((FEATURES, len(summary)))
+    learnt = gains.select("gram", "lang", "gain").toArrow()
+    codes = learnt["lang"].combine_chunks().dictionary_encode()
+    columns = np.array([place[lang] for lang in codes.dictionary.to_pylist()], dtype=int)
+    if len(columns):
+        model[learnt["gram"].to_numpy(), columns[codes.indices.to_numpy()]] = learnt["gain"].to_numpy()
+
+    def likeliest(features: np.ndarray) -> str | None:
+        if not len(features) or not summary:
+            return None
+        scores = prior + len(features) * unseen + model[features].sum(axis=0)
+        return names[int(scores.argmax())]
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features, ends = batch.column(1).values.to_numpy(), batch.column(1).offsets.to_numpy()
+            found = [likeliest(features[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.string())], names=[key, "detected_lang"])
+
+    names = list(place)
+    schema = T.StructType([posts.schema[key], T.StructField("detected_lang", T.StringType())])
+    return (posts.select(key, feature_list(F.col("text")).alias("features")).mapInArrow(score, schema)
+            .where(F.col("detected_lang").isNotNull()))
 
 
 def trusted_and_unresolved(posts: DataFrame, lang_names: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -44,3 +44,21 @@ def test_feature_count_matches_features(spark):
     formula = {r.post_key: r.g for r in df.select("post_key", langid.feature_count(F.col("text")).alias("g")).collect()}
     for key, g in formula.items():
         assert counted.get(key, 0) == g
+
+
+def test_feature_list_is_the_features_of_the_text(spark):
+    # Made-up texts.
+    df = spark.createDataFrame([(1, "Hello  hello #tag World 12"), (2, "éte 東京 タワー x"), (3, "#only @tags"), (4, None)], "post_key long, text string")
+    listed = df.select("post_key", F.explode(langid.feature_list(F.col("text"))).alias("gram")).groupBy("post_key", "gram").count()
+    assert sorted(map(tuple, listed.collect())) == sorted(map(tuple, langid.post_ngrams(df).collect()))
+
+
+def test_scoring_keeps_no_posts_in_memory(spark):
+    labelled = spark.createDataFrame([("en", "the cat and the dog"), ("de", "der hund und die katze")], "lang string, text string")
+    gains, langs = langid.train(labelled)
+    posts = spark.createDataFrame([(1, "the dog"), (2, "die katze"), (3, "#cat"), (4, None)], "post_key long, text string")
+    found = langid.detect(posts, gains, langs)
+    assert {r.post_key: r.detected_lang for r in found.collect()} == {1: "en", 2: "de"}
+    # Sorting, joining or grouping n-grams would hold a whole partition's posts at once.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not any(step in plan for step in ("Aggregate", "Sort", "Exchange", "Join"))
