@@ -1,6 +1,6 @@
 """Hashtag counts over sliding and tumbling windows.
 
-Two equivalent plans are used, chosen by the cardinality of the key:
+Three equivalent plans are used, chosen by the cardinality of the key:
 
 - Per-tag counts expand each occurrence into the ``window / slide`` windows
   holding it and aggregate once. Map-side partial aggregation merges the
@@ -11,13 +11,15 @@ Two equivalent plans are used, chosen by the cardinality of the key:
   per pane (one slide-wide bucket), and only the pane rows are expanded into
   windows and summed again (Li et al., "No Pane, No Gain", SIGMOD Record 2005),
   which touches one row per pane instead of one per post.
+- Keys with very many values that are summarised further, such as accounts, are counted
+  per pane and summed over ranges of panes, so only pane rows are shuffled and held in memory.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagwave import DEFAULT_SLIDE_SECONDS, DEFAULT_WINDOW_SECONDS
@@ -66,14 +68,23 @@ def windowed_tag_counts(posts: DataFrame, keys: Sequence[str] = ("tag",),
     return expanded.groupBy("window_end", *keys).agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def sliding_sums(rows: DataFrame, time_col: str, keys: Sequence[str], measures: Sequence[str],
-                 window: int = DEFAULT_WINDOW_SECONDS, slide: int = DEFAULT_SLIDE_SECONDS) -> DataFrame:
-    """Sum ``measures`` per (window_end, keys) by direct expansion and one aggregation."""
-    check_window(window, slide)
-    expanded = rows.select(F.explode(window_ends(pane_index(time_col, slide), window, slide)).alias("window_end"),
-                           *keys, *measures)
-    return (expanded.groupBy("window_end", *keys)
-            .agg(*[F.sum(m).cast("long").alias(m) for m in measures]))
+def window_sums(measure: str, keys: Sequence[str], n: int) -> Column:
+    """Array with the sums of ``measure`` per ``keys`` in each of the ``n`` windows holding the row's pane, first window first."""
+    by_pane = Window.partitionBy(*keys).orderBy("pane")
+    return F.array(*[F.sum(measure).over(by_pane.rangeBetween(k - n + 1, k)) for k in range(n)])
+
+
+def expand_sums(panes: DataFrame, keys: Sequence[str], sums: str, slide: int, name: str) -> DataFrame:
+    """``window_end, keys, name``: one row per window from rows per (pane, keys) with an array of ``window_sums``.
+
+    Each pane gives the windows up to the next pane of the same keys, so every window comes
+    once and nothing is grouped or shuffled after the rows are multiplied.
+    """
+    following = F.lead("pane").over(Window.partitionBy(*keys).orderBy("pane"))
+    n = F.size(sums)
+    own = panes.where(F.col("pane").isNotNull()).withColumn("_own", F.least(n, F.coalesce(following - F.col("pane"), n)).cast("int"))
+    return (own.select("pane", *keys, F.posexplode(F.slice(sums, F.lit(1), F.col("_own"))).alias("_k", name))
+            .select(((F.col("pane") + F.col("_k") + 1) * F.lit(slide)).alias("window_end"), *keys, name))
 
 
 def tag_counts(posts: DataFrame, window: int = DEFAULT_WINDOW_SECONDS,
