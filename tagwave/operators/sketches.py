@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagwave import DEFAULT_SLIDE_SECONDS, DEFAULT_TOP_K, DEFAULT_WINDOW_SECONDS
-from tagwave.functions.time import check_window, pane_index, window_ends
-from tagwave.operators.counts import pane_counts, panes_to_windows, tag_occurrences
+from tagwave.functions.time import check_window, window_ends
+from tagwave.operators.counts import expand_sums, pane_counts, tag_occurrences, window_sums
 from tagwave.operators.ranking import by_count, top_k
 
 # Largest error of heavy hitters, as a share of the window's occurrences.
@@ -80,18 +80,18 @@ def count_min_counts(posts: DataFrame, epsilon: float = 0.002, failure: float =
 
     Each occurrence adds 1 to one cell per sketch row of every window holding
     it; the cells of a window are bounded by depth x width.
-    ``est_cnt`` is never below the true count.
+    ``est_cnt`` is never below the true count. Cells are kept per pane and summed
+    over the panes of each window, so no shuffle carries a row per window.
     """
     depth, width = count_min_shape(epsilon, failure)
-    check_window(window, slide)
-    occ = tag_occurrences(posts, ["received_at"]).select(
-        F.explode(window_ends(pane_index("received_at", slide), window, slide)).alias("window_end"), "tag")
-    rows = F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row")
+    n = check_window(window, slide)
+    tags = pane_counts(tag_occurrences(posts, ["received_at"]), "received_at", slide, ["tag"])
     cell = F.pmod(F.xxhash64(F.col("row"), F.col("tag")), F.lit(width)).alias("col")
-    # Sketch cells per window: at most depth x width rows however many tags occur.
-    sketch = (occ.select("window_end", "tag", rows).select("window_end", "row", cell)
-              .groupBy("window_end", "row", "col").agg(F.count(F.lit(1)).alias("cnt")))
-    present = occ.distinct()
-    probes = present.select("window_end", "tag", rows).select("window_end", "tag", "row", cell)
-    return (probes.join(sketch, ["window_end", "row", "col"], "inner")
-            .groupBy("window_end", "tag").agg(F.min("cnt").cast("long").alias("est_cnt")))
+    cells = (tags.select("pane", "tag", "cnt", F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row"))
+             .select("pane", "tag", "cnt", "row", cell))
+    # The sketch's cells in the windows of each pane, beside the tags that fall into them.
+    probes = cells.select("pane", "tag", window_sums("cnt", ["row", "col"], n).alias("sums"))
+    smallest = (probes.select("pane", "tag", *[F.col("sums")[k].alias(f"s{k}") for k in range(n)]).repartition("tag")
+                .groupBy("tag", "pane").agg(*[F.min(f"s{k}").alias(f"s{k}") for k in range(n)])
+                .select("pane", "tag", F.array(*[f"s{k}" for k in range(n)]).alias("sums")))
+    return expand_sums(smallest, ["tag"], "sums", slide, "est_cnt")

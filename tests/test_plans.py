@@ -32,3 +32,9 @@ def test_one_shuffle_after_partial_aggregation(spark):
     initial = plan.split("== Initial Plan ==")[-1]
     assert "partial_count" in initial
     assert initial.count("Exchange hashpartitioning") == 1
+
+
+def test_approximate_counts_shuffle_no_window_rows(spark):
+    plan = _plan(jobs.approx_tag_counts(spark, data_dir("sf0.001"))).split("== Initial Plan ==")[-1]
+    assert plan.index("posexplode") < plan.index("Exchange")
+    assert "window_end" not in plan[plan.index("Exchange"):]
