@@ -5,7 +5,7 @@
   are never too low and too high by at most a set share of all occurrences.
 - Distinct tags: a HyperLogLog sketch per pane, unioned per window.
 - Per-tag counts: a Count-Min sketch (Cormode and Muthukrishnan, 2005) kept as
-  a table of (window, row, column) cells, at most depth x width per window;
+  a table of (pane, row, column) cells, summed over the panes of each window;
   a tag's estimate is its smallest cell.
 """
 
