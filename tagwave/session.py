@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for. AQE coalesces the many small shuffle
 # partitions of a small run and splits skewed ones of a large run; RocksDB keeps
-# the streaming window state off the JVM heap when the number of distinct
-# (window, language, tag) keys is large, and its changelog checkpointing
-# commits only the changes of each micro-batch.
+# streaming state, such as the ids of recent posts, off the JVM heap when it has
+# very many keys, and its changelog checkpointing commits only the changes of
+# each micro-batch.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tagwave import DEFAULT_SLIDE_SECONDS, DEFAULT_WINDOW_SECONDS
 from tagwave.functions.text import hashtag_array
 from tagwave.sources import feed
-from tagwave.streaming.live import LANDING_SECONDS, windowed_lang_counts
 from tagwave.streaming.tables import read_table, write_batch
+from tagwave.streaming.windows import LANDING_SECONDS, WindowCounter
 
 REPLAY = {"availableNow": True}
 
@@ -32,9 +32,22 @@ def start_copy(posts: DataFrame, out_path: str, checkpoint_dir: str,
 def start_window_counts(posts: DataFrame, out_path: str, checkpoint_dir: str, trigger: dict | None = None,
                         window: int = DEFAULT_WINDOW_SECONDS, slide: int = DEFAULT_SLIDE_SECONDS,
                         delay_seconds: int = LANDING_SECONDS) -> StreamingQuery:
-    """Per-language tag counts of each window, appended once the window has closed."""
-    closed = windowed_lang_counts(posts, window, slide, delay_seconds)
-    return _file_sink(closed.where(F.col("tag").isNotNull()), out_path, checkpoint_dir, trigger)
+    """Per-language tag counts of each window, written once the window has closed; see ``read_window_counts``."""
+    return _window_counts(posts, out_path, checkpoint_dir, trigger, window=window, slide=slide, delay_seconds=delay_seconds)
+
+
+def _window_counts(posts: DataFrame, out_path: str, checkpoint_dir: str, trigger: dict | None, **options) -> StreamingQuery:
+    def publish(closed: DataFrame, batch_id: int) -> None:
+        write_batch(closed.where(F.col("tag").isNotNull()), out_path, batch_id)
+
+    counter = WindowCounter(publish, f"{checkpoint_dir.rstrip('/')}/windows", **options)
+    return (posts.writeStream.foreachBatch(counter).option("checkpointLocation", checkpoint_dir)
+            .trigger(**(trigger or REPLAY)).start())
+
+
+def read_window_counts(spark: SparkSession, out_path: str) -> DataFrame:
+    """The counts of every closed window, each once, also if a micro-batch was tried again."""
+    return read_table(spark, out_path)
 
 
 def event_time_counts(posts: DataFrame, window: int = DEFAULT_WINDOW_SECONDS,

@@ -1,14 +1,12 @@
 """The live trending job on Structured Streaming.
 
-One streaming aggregation counts tag occurrences per (60 s window sliding by
-5 s, language, tag) on arrival time, behind a watermark. In append mode each
-window is emitted exactly once, when the watermark passes its end, and its
-state is dropped. Every micro-batch therefore holds complete windows, which a
-``foreachBatch`` step ranks (a stream itself cannot be ranked), turns into
-payloads and idle flags, and writes to tables keyed by batch id.
-
-Untagged posts are kept as rows with a null tag (``explode_outer``), so every
-post moves the watermark and closes windows; heartbeats can be unioned in for
+Each micro-batch counts tag occurrences per language on arrival time. A window
+(60 s, sliding by 5 s) is handed on once, with all its counts, when it closes;
+see ``windows``. The closed windows are then ranked (a stream itself cannot be
+ranked), turned into payloads and idle flags, and written to tables keyed by
+batch id.
+
+Untagged posts count as well in closing windows; heartbeats can be unioned in for
 the same purpose while the feed is quiet. Windows that hold no row at all are
 filled in by the publisher from the last tick it wrote, so every tick of the
 feed's span gets a row.
@@ -23,38 +21,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagwave import DEFAULT_SLIDE_SECONDS, DEFAULT_TOP_K, DEFAULT_WINDOW_SECONDS
-from tagwave.functions.text import hashtag_array
-from tagwave.functions.time import check_window
 from tagwave.operators import counts as batch_counts
 from tagwave.operators import payloads, ranking
 from tagwave.operators.boards import latest_lang_boards
 from tagwave.streaming.source import heartbeats
 from tagwave.streaming.tables import forget_batches, merge_batches, read_batch, read_batches, write_batch
+from tagwave.streaming.windows import LANDING_SECONDS, WindowCounter
 
 OUTPUTS = ("ticks", "rankings", "boards")
-# A window closes this long after its end, so that posts still count whose files land late.
-LANDING_SECONDS = 30
 # Small files of the output tables are merged after so many micro-batches.
 MERGE_EVERY = 60
 
 
-def windowed_lang_counts(posts: DataFrame, window: int = DEFAULT_WINDOW_SECONDS,
-                         slide: int = DEFAULT_SLIDE_SECONDS, delay_seconds: int = LANDING_SECONDS,
-                         time_col: str = "received_at") -> DataFrame:
-    """Streaming ``window_end, lang, tag, cnt``; ``tag`` is null for untagged rows.
-
-    The tag array is exploded inline with ``explode_outer``: a filter or a plain
-    ``explode`` here would let Catalyst drop untagged rows before the watermark
-    sees them, and quiet stretches would then never close their windows.
-    """
-    check_window(window, slide)
-    marked = posts.withWatermark(time_col, f"{int(delay_seconds)} seconds")
-    occ = marked.select(time_col, "lang", F.explode_outer(hashtag_array("text")).alias("tag"))
-    agg = (occ.groupBy(F.window(time_col, f"{window} seconds", f"{slide} seconds"), "lang", "tag")
-           .agg(F.count(F.lit(1)).alias("cnt")))
-    return agg.select(F.unix_seconds(F.col("window.end")).alias("window_end"), "lang", "tag", "cnt")
-
-
 @dataclass
 class TickPublisher:
     """``foreachBatch`` step: rank the closed windows of a micro-batch and publish them.
@@ -217,13 +195,15 @@ def start_live_boards(posts: DataFrame, out_dir: str, checkpoint_dir: str,
     of the live dashboard; pass ``{"availableNow": True}`` to replay stored files.
     A live job adds heartbeats to the posts, so ticks are published, and the
     feed is declared idle, while no post arrives. A post counts in all its
-    windows if it lands within ``delay_seconds`` of ``received_at``.
+    windows if it lands within ``delay_seconds`` of ``received_at``. The counts of
+    open windows lie in ``checkpoint_dir`` with the stream's own progress.
     """
     if trigger is None or "processingTime" in trigger:
         posts = posts.unionByName(heartbeats(posts.sparkSession))
     publisher = TickPublisher(out_dir, window, slide, k, max_empty, outputs, print_report)
-    closed = windowed_lang_counts(posts, window, slide, delay_seconds)
-    writer = (closed.writeStream.outputMode("append").foreachBatch(publisher)
+    counter = WindowCounter(publisher, f"{checkpoint_dir.rstrip('/')}/windows", window=window, slide=slide,
+                            delay_seconds=delay_seconds)
+    writer = (posts.writeStream.foreachBatch(counter)
               .option("checkpointLocation", checkpoint_dir)
               .trigger(**(trigger or {"processingTime": f"{slide} seconds"})))
     if query_name:
