@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagwave import DEFAULT_SLIDE_SECONDS, DEFAULT_WINDOW_SECONDS
-from tagwave.functions.text import hashtag_array
 from tagwave.sources import feed
 from tagwave.streaming.tables import read_table, write_batch
 from tagwave.streaming.windows import LANDING_SECONDS, WindowCounter
@@ -50,26 +49,17 @@ def read_window_counts(spark: SparkSession, out_path: str) -> DataFrame:
     return read_table(spark, out_path)
 
 
-def event_time_counts(posts: DataFrame, window: int = DEFAULT_WINDOW_SECONDS,
-                      slide: int = DEFAULT_SLIDE_SECONDS, delay_seconds: int = 30) -> DataFrame:
-    """Streaming tag counts per window of writing time (``created_at``).
+def start_event_time_counts(posts: DataFrame, out_path: str, checkpoint_dir: str,
+                            trigger: dict | None = None, delay_seconds: int = 30) -> StreamingQuery:
+    """Tag counts per window of writing time (``created_at``), written once the window has closed.
 
     Rows whose ``created_at`` is behind the watermark (greatest ``created_at``
     seen minus the delay) are dropped as too late; redeliveries of a post
-    within the watermark delay count once. Each window is emitted once.
+    within the watermark delay count once. See ``read_window_counts``.
     """
-    marked = (posts.withWatermark("created_at", f"{int(delay_seconds)} seconds")
-              .dropDuplicatesWithinWatermark(["tweet_id"]))
-    occ = marked.select("created_at", F.explode_outer(hashtag_array("text")).alias("tag"))
-    agg = (occ.groupBy(F.window("created_at", f"{window} seconds", f"{slide} seconds"), "tag")
-           .agg(F.count(F.lit(1)).alias("cnt")))
-    return (agg.where(F.col("tag").isNotNull())
-            .select(F.unix_seconds(F.col("window.end")).alias("window_end"), "tag", "cnt"))
-
-
-def start_event_time_counts(posts: DataFrame, out_path: str, checkpoint_dir: str,
-                            trigger: dict | None = None, delay_seconds: int = 30) -> StreamingQuery:
-    return _file_sink(event_time_counts(posts, delay_seconds=delay_seconds), out_path, checkpoint_dir, trigger)
+    first = (posts.withWatermark("created_at", f"{int(delay_seconds)} seconds")
+             .dropDuplicatesWithinWatermark(["tweet_id"]))
+    return _window_counts(first, out_path, checkpoint_dir, trigger, keys=(), time_col="created_at", delay_seconds=delay_seconds)
 
 
 class FeedIngest:

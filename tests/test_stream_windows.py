@@ -3,6 +3,7 @@
 import tempfile
 
 from helpers import posts, rel
+from tagwave.streaming import jobs as stream
 from tagwave.streaming import live
 from tagwave.streaming.source import read_post_stream
 from tagwave.streaming.tables import read_table
@@ -48,3 +49,17 @@ def test_batches_without_posts_change_nothing(spark):
     for i, rows in enumerate([[(1, "en", "#a")], [], [(30, None, None)]]):
         _counter(work, got)(posts(spark, rows), i)
     assert got[2] == [(5, "#a", 1), (10, "#a", 1), (15, "#a", 1), (20, "#a", 1)] and 1 not in got
+
+
+def test_writing_time_counts_keep_only_post_ids_in_the_state(spark):
+    work = tempfile.mkdtemp()
+    batches = [[(1, 40, "en", "#a #a"), (1, 40, "en", "#a #a"), (2, 3, "ja", "#b")], [(3, 5, "en", "#late"), (4, 12, "ja", "#a")], [(5, 300, None, None)]]
+    for rows in batches:
+        posts(spark, rows).coalesce(1).write.mode("append").parquet(f"{work}/in")
+        query = stream.start_event_time_counts(read_post_stream(spark, f"{work}/in"), f"{work}/out", f"{work}/ck")
+        query.awaitTermination()
+        assert all(s["numRowsTotal"] <= 4 for p in query.recentProgress for s in p["stateOperators"])
+    got = {(rel(r.window_end), r.tag): r.cnt for r in stream.read_window_counts(spark, f"{work}/out").collect()}
+    # The first batch leaves the watermark at 10 s, so the post written at 5 s is too late.
+    expected = {(end, "#b"): 1 for end in range(5, 61, 5)} | {(end, "#a"): (end <= 70) + 2 * (end >= 45) for end in range(15, 101, 5)}
+    assert got == expected
