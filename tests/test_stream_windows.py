@@ -6,7 +6,7 @@ from helpers import posts, rel
 from tagwave.streaming import jobs as stream
 from tagwave.streaming import live
 from tagwave.streaming.source import read_post_stream
-from tagwave.streaming.tables import read_table
+from tagwave.streaming.tables import merge_batches, read_table
 from tagwave.streaming.windows import WindowCounter
 
 
@@ -63,3 +63,16 @@ def test_writing_time_counts_keep_only_post_ids_in_the_state(spark):
     # The first batch leaves the watermark at 10 s, so the post written at 5 s is too late.
     expected = {(end, "#b"): 1 for end in range(5, 61, 5)} | {(end, "#a"): (end <= 70) + 2 * (end >= 45) for end in range(15, 101, 5)}
     assert got == expected
+
+
+def test_boards_merged_between_batches_need_no_window_state(spark):
+    work = tempfile.mkdtemp()
+    for rows in [[(1, "en", "#a #b"), (40, None, None)], [(41, "ja", "#a")], [(300, None, None)]]:
+        posts(spark, rows).coalesce(1).write.mode("append").parquet(f"{work}/in")
+        query = live.start_live_boards(read_post_stream(spark, f"{work}/in"), f"{work}/out", f"{work}/ck",
+                                       trigger={"availableNow": True}, outputs=("ticks",))
+        query.awaitTermination()
+        assert not any(p["stateOperators"] for p in query.recentProgress)
+        merge_batches(spark, f"{work}/out/ticks", grace_seconds=0)
+    ticks = {rel(r.window_end): r.n_tags for r in live.read_ticks(spark, f"{work}/out").collect()}
+    assert ticks == {end: 2 * (end <= 60) + (45 <= end <= 100) for end in range(5, 101, 5)} | {end: 0 for end in range(105, 271, 5) if end in ticks}
