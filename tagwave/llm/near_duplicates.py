@@ -22,6 +22,7 @@ addition are paired. So a large group of copies never gives all its pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -36,7 +37,9 @@ from tagwave.operators.components import connected_components
 
 SCANNER = WordScanner(lambda b: b not in b" \t\n\v\f\r")
 TABLE_BITS = 1 << 26
-FREQUENT = [8, 64, 512, 4096]
+# n-grams are counted by the part of the bit tables that they fall in.
+PART_BITS = 1 << 14
+FREQUENT = [2, 8, 64, 512, 4096]
 PAIR_BLOCK = 1 << 20
 # So many sets with one n-gram are a crowd.
 CROWD = 16
@@ -74,20 +77,19 @@ def _scan(docs: DataFrame, n: int) -> DataFrame:
     return docs.mapInArrow(scan, "doc_id long, n_shingles long, node long")
 
 
-def _bit_tables(keys: DataFrame, levels: int = 1) -> np.ndarray:
-    """One table of TABLE_BITS bits per level, set at the low bits of the long ``key`` of rows of that ``level``.
+def _bit_table(keys: DataFrame) -> np.ndarray:
+    """A table of TABLE_BITS bits, set at the low bits of the long ``key`` of each row.
 
-    Spark builds the tables; their size is fixed, whatever the number of keys.
+    Spark builds the table; its size is fixed, whatever the number of keys.
     """
     place = F.pmod("key", F.lit(TABLE_BITS)) + 1
-    chunks = (keys.select("level", place.alias("place"))
-              .groupBy("level", F.bitmap_bucket_number("place").alias("chunk"))
+    chunks = (keys.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("chunk"))
               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")))
-    tables = np.zeros((levels, TABLE_BITS // 8), np.uint8)
+    table = np.zeros(TABLE_BITS // 8, np.uint8)
     for row in chunks.collect():
         start = (row["chunk"] - 1) * len(row["bits"])
-        tables[row["level"], start:start + len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
-    return tables
+        table[start:start + len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
+    return table
 
 
 def _is_set(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -126,27 +128,53 @@ def _once_per_task(docs: DataFrame, n: int, emit, schema: str, nodes: np.ndarray
 def _frequent(docs: DataFrame, n: int) -> np.ndarray:
     """A bit table per number in FREQUENT, of the n-grams that at least so many sets have.
 
-    The tables decide the order of n-grams, so they change the cost of the join
-    but not its result.
+    The tables decide the order of n-grams, so they change the cost of the join but not
+    its result. n-grams can be in a table without cause, but never lack in one.
+
+    Nearly all n-grams are rare, so tasks don't count them before the shuffle. They pack
+    them by part of the tables, 4 bytes each, and one task counts all n-grams of a part.
     """
     def emit(sets) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([g for _, g in sets]).view(np.int64))], names=["key"])
-
-    counts = _once_per_task(docs, n, emit, "key long").groupBy("key").count().where(F.col("count") >= FREQUENT[0])
-    levels = F.filter(F.array(*[F.when(F.col("count") >= least, level) for level, least in enumerate(FREQUENT)]), F.isnotnull)
-    return _bit_tables(counts.select("key", F.explode(levels).alias("level")), len(FREQUENT))
+        grams = np.concatenate([g for _, g in sets])
+        part = (grams % TABLE_BITS // PART_BITS).astype(np.uint16)
+        # The place within the part, and above it 18 bits that tell n-grams of one place apart.
+        short = (grams % PART_BITS + grams // TABLE_BITS * PART_BITS).astype(np.uint32)
+        order = np.argsort(part, kind="stable")
+        start, _ = _runs(part[order])
+        offsets = (4 * np.append(start, len(order))).astype(np.int32)
+        packed = pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(short[order])])
+        return pa.RecordBatch.from_arrays([pa.array(part[order][start].astype(np.int32)), packed], names=["part", "grams"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for part, blocks in groupby(rows, key=lambda row: row[0]):
+            grams = np.sort(np.frombuffer(b"".join(block for _, block in blocks), np.uint32))
+            start, _ = _runs(grams)
+            place, sets = grams[start] % PART_BITS, np.diff(np.append(start, len(grams)))
+            bits = np.zeros((len(FREQUENT), PART_BITS), np.uint8)
+            for level, least in enumerate(FREQUENT):
+                bits[level, place[sets >= least]] = 1
+            if bits.any():
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([part], pa.int32()), pa.array([np.packbits(bits, axis=1, bitorder="little").tobytes()])], names=["part", "bits"])
+
+    packed = _once_per_task(docs, n, emit, "part int, grams binary").repartition("part").sortWithinPartitions("part")
+    tables = np.zeros((len(FREQUENT), TABLE_BITS // PART_BITS, PART_BITS // 8), np.uint8)
+    for row in packed.mapInArrow(count, "part int, bits binary").collect():
+        tables[:, row["part"]] = np.frombuffer(row["bits"], np.uint8).reshape(len(FREQUENT), -1)
+    return tables.reshape(len(FREQUENT), -1)
 
 
 def _first_fragments(docs: DataFrame, n: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """The rarest n-grams of each set, so many that similar sets share at least one."""
+    """The rarest n-grams of each set, so many that similar sets share at least one; those of no other set are left out."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def emit(sets) -> pa.RecordBatch:
         grams = []
         for _, g in sets:
-            order = np.argsort(sum(_is_set(table, g) for table in shared.value), kind="stable")
-            grams.append(g[order[:_fragment(len(g), percent)]])
+            level = sum(_is_set(table, g) for table in shared.value)
+            first = np.argsort(level, kind="stable")[:_fragment(len(g), percent)]
+            grams.append(g[first[level[first] > 0]])
         lengths = [len(g) for g in grams]
         return pa.RecordBatch.from_arrays(
             [pa.array(np.concatenate(grams).view(np.int64)), pa.array(np.repeat([node for node, _ in sets], lengths)),
@@ -226,7 +254,7 @@ def _compared(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFr
 
     pairs = stored(pairs.select("a", "b"), "duplicate-candidates")
     # Sets without a candidate partner stay where they are read.
-    nodes = _bit_tables(pairs.select(F.lit(0).alias("level"), F.explode(F.array("a", "b")).alias("key")))[0]
+    nodes = _bit_table(pairs.select(F.explode(F.array("a", "b")).alias("key")))
     sets = stored(_once_per_task(docs, n, emit, "node long, grams binary", nodes).dropDuplicates(["node"]), "shingle-sets")
     left = sets.select(F.col("node").alias("a"), F.col("grams").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("grams").alias("right"))
