@@ -37,6 +37,9 @@ MERGE_EVERY = 60
 class TickPublisher:
     """``foreachBatch`` step: rank the closed windows of a micro-batch and publish them.
 
+    A batch has ``window_end, lang, tag, cnt``. Tags that reach no board may be left out, if
+    a column ``others`` adds up to their occurrences in each window.
+
     Tables under ``out_dir`` (each partitioned by ``batch_id``):
 
     - ``ticks``: ``window_end, top_tags, top_tags_by_lang, n_tags, is_empty,
@@ -126,7 +129,9 @@ class TickPublisher:
             # Ticks of this batch: from the one after the last published tick to the
             # last closed window. They span one batch, so one ordered window suffices.
             ticks = spark.range(lo, hi + self.slide, self.slide).select(F.col("id").alias("window_end"))
-            totals = tagged.groupBy("window_end").agg(F.sum("cnt").alias("n_tags"))
+            others = F.col("others") if "others" in closed.columns else F.lit(0)
+            totals = (closed.where(F.col("tag").isNotNull()).groupBy("window_end")
+                      .agg(F.sum(F.col("cnt") + others).alias("n_tags")))
             earlier = Window.orderBy("window_end").rowsBetween(Window.unboundedPreceding, -1)
             g = payloads.global_payloads(top_global).withColumnRenamed("payload", "top_tags")
             lp = payloads.lang_payloads(top_by_lang).withColumnRenamed("payload", "top_tags_by_lang")
@@ -202,7 +207,7 @@ def start_live_boards(posts: DataFrame, out_dir: str, checkpoint_dir: str,
         posts = posts.unionByName(heartbeats(posts.sparkSession))
     publisher = TickPublisher(out_dir, window, slide, k, max_empty, outputs, print_report)
     counter = WindowCounter(publisher, f"{checkpoint_dir.rstrip('/')}/windows", window=window, slide=slide,
-                            delay_seconds=delay_seconds)
+                            delay_seconds=delay_seconds, leaders=k)
     writer = (posts.writeStream.foreachBatch(counter)
               .option("checkpointLocation", checkpoint_dir)
               .trigger(**(trigger or {"processingTime": f"{slide} seconds"})))

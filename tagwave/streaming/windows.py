@@ -17,6 +17,7 @@ from tagwave import DEFAULT_SLIDE_SECONDS, DEFAULT_WINDOW_SECONDS
 from tagwave.functions.text import hashtag_array
 from tagwave.functions.time import MICROS, check_window
 from tagwave.operators.counts import pane_counts, panes_to_windows
+from tagwave.operators.leaders import window_leaders
 from tagwave.streaming.tables import forget_batches, pieces, read_batch, write_batch
 
 # A window closes this long after its end, so that posts still count whose files land late.
@@ -31,6 +32,8 @@ class WindowCounter:
     post without tags also have a row with a null tag, so quiet stretches close as well.
     A window closes when a post comes that is ``delay_seconds`` past its end. A post that
     comes later than that counts in those of its windows that are still open.
+    With ``leaders``, only the rows that can be among so many best of a window are handed
+    on, with the column ``others``; see ``window_leaders``.
 
     Under ``path``, which belongs with the stream's checkpoint, each batch writes the
     panes that later windows need and the end of the last closed window. A batch that is
@@ -44,6 +47,7 @@ class WindowCounter:
     window: int = DEFAULT_WINDOW_SECONDS
     slide: int = DEFAULT_SLIDE_SECONDS
     delay_seconds: int = LANDING_SECONDS
+    leaders: int | None = None
     _last: tuple[int, int] | None = field(default=None, init=False)
 
     def __post_init__(self) -> None:
@@ -83,9 +87,12 @@ class WindowCounter:
                 due = (end > before[1]) & (end <= until)
                 panes = panes.unionByName(read_batch(spark, self._panes, before[0]))
             if not before or until > before[1]:
-                # All rows of a tag meet in one task, so counts per language and overall need no further shuffle.
-                windows = panes_to_windows(panes.repartition("tag"), self.window, self.slide, [*self.keys, "tag"])
-                self.publish(windows.where(due), batch_id)
+                if self.leaders:
+                    closed = window_leaders(panes, before and before[1], until, self.window, self.slide, self.leaders)
+                else:
+                    # All rows of a tag meet in one task, so its windows are not shuffled.
+                    closed = panes_to_windows(panes.repartition("tag"), self.window, self.slide, [*self.keys, "tag"]).where(due)
+                self.publish(closed, batch_id)
             write_batch(panes.where(F.col("pane") * self.slide + self.window > until), self._panes, batch_id)
             write_batch(spark.createDataFrame([(until,)], "until long"), self._closed, batch_id)
             self._last = (batch_id, until)
