@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagwave.llm.tables import free_name
+from tagwave.llm.tables import free_name, release_memory
 from tagwave.llm.textscan import WordScanner, text_slices, windows
 
 # Words are runs of ASCII letters and digits and of all non-ASCII characters.
@@ -112,6 +112,7 @@ def _scan(docs: DataFrame, text: str, lookup) -> DataFrame:
                                           "end": int(words.ends[a + e - 1] - offsets[i])} for s, e in spans])
             found = pa.StructArray.from_arrays([pa.array(out[k], t) for k, t in types.items()], names=list(types))
             yield pa.RecordBatch.from_arrays([*batch.columns, found], names=[*batch.schema.names, "found"])
+        release_memory()
 
     schema = T.StructType([*docs.schema.fields, T.StructField("found", T.StructType.fromDDL(FOUND_SCHEMA))])
     return docs.mapInArrow(scan, schema)

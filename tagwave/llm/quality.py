@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagwave.llm.tables import release_memory
 from tagwave.llm.textscan import WordScanner, text_slices
 
 SCANNER = WordScanner(lambda b: b >= 128 or chr(b).isalpha())
@@ -129,6 +130,7 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores(shared.value, batch.column("text")), pa.float64())],
                                              names=[*batch.schema.names, "text_score"])
+        release_memory()
 
     return docs.mapInArrow(score, T.StructType([*docs.schema.fields, T.StructField("text_score", T.DoubleType())]))
 

@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,6 +60,11 @@ def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
+def release_memory() -> None:
+    """Give back what Arrow keeps for reuse, at the end of a task: Spark keeps the worker process for later ones."""
+    pa.default_memory_pool().release_unused()
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with as many underscores added as it takes to be no column of ``df``."""
     taken = {c.lower() for c in df.columns}

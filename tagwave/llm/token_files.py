@@ -20,11 +20,11 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tagwave.llm import rans
-from tagwave.llm.tables import stored
+from tagwave.llm.tables import release_memory, small_batches, stored
 from tagwave.llm.textscan import WordScanner, text_slices
 
 BLOCK_TOKENS = 1 << 18
-CACHED_PIECES = 1_500_000
+CACHED_PIECES = 500_000
 BLOCK_FIELDS = {
     "start": pa.int64(), "n_tokens": pa.int64(), "doc_ids": pa.list_(pa.int64()), "lengths": pa.list_(pa.int64()),
     "lanes": pa.int32(), "words": pa.binary(), "positions": pa.binary(), "states": pa.binary(), "crc32": pa.int64()}
@@ -43,6 +43,9 @@ def _kind(byte: int) -> int:
 class PieceEncoder:
     """Encodes texts with a tokenizer, each distinct piece only once while it is remembered.
 
+    Beyond CACHED_PIECES, only the pieces that came up again lately stay remembered: most
+    others, such as rare names and numbers, never return.
+
     Made for tokenizers that drop white space and split words from punctuation:
     the pieces between blanks, and between a letter and a mark, are then coded
     independently. Remembered pieces are told apart by 64-bit hashes and looked
@@ -55,12 +58,23 @@ class PieceEncoder:
         self.tokenizer, self.dtype, self.end = Tokenizer.from_str(tokenizer_json), dtype, end_id
         ids = [self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("AbCd Z", "abcd z")]
         self.scanner = WordScanner(_kind, fold=ids[0] == ids[1])
-        self._forget()
-
-    def _forget(self) -> None:
-        """Remember only the end of a text, as piece 0."""
+        # Piece 0 is the end of a text.
         self.hashes, self.place = np.empty(0, np.uint64), np.empty(0, np.int64)
         self.starts, self.sizes, self.ids = np.zeros(1, np.int64), np.ones(1, np.int64), np.array([self.end], self.dtype)
+        self.again = np.zeros(1, bool)
+
+    def _forget(self) -> None:
+        """Remember only the pieces that came up again since the last time."""
+        kept = self.again[self.place]
+        pieces = np.concatenate(([0], self.place[kept]))
+        self.ids, self.sizes = self._ids_of(pieces), self.sizes[pieces]
+        self.starts, self.again = np.cumsum(self.sizes) - self.sizes, np.zeros(len(pieces), bool)
+        self.hashes, self.place = self.hashes[kept], np.arange(1, len(pieces))
+
+    def _ids_of(self, pieces: np.ndarray) -> np.ndarray:
+        sizes = self.sizes[pieces]
+        upto = np.cumsum(sizes)
+        return self.ids[np.repeat(self.starts[pieces] - upto + sizes, sizes) + np.arange(upto[-1])]
 
     def _learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> None:
         raw = data.tobytes()
@@ -71,7 +85,7 @@ class PieceEncoder:
         self.place = np.insert(self.place, at, len(self.starts) + np.arange(len(coded)))
         self.hashes = np.insert(self.hashes, at, hashes)
         self.starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes) - sizes)
-        self.sizes = np.append(self.sizes, sizes)
+        self.sizes, self.again = np.append(self.sizes, sizes), np.append(self.again, np.zeros(len(coded), bool))
         self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(coded), self.dtype, int(sizes.sum())))
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,14 +96,13 @@ class PieceEncoder:
         distinct, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
         at = np.minimum(np.searchsorted(self.hashes, distinct), max(0, len(self.hashes) - 1))
         new = self.hashes[at] != distinct if len(self.hashes) else np.ones(len(distinct), bool)
+        self.again[self.place[at[~new]]] = True
         if new.any():
             self._learn(data, words.starts[first[new]], words.ends[first[new]], distinct[new])
         piece = self.place[np.searchsorted(self.hashes, distinct)][which]
         piece = np.insert(piece, words.first[1:], 0)
-        sizes = self.sizes[piece]
-        upto = np.cumsum(sizes)
-        ids = self.ids[np.repeat(self.starts[piece] - upto + sizes, sizes) + np.arange(upto[-1])]
-        return ids, np.diff(upto[words.first[1:] + np.arange(len(offsets) - 1)], prepend=0)
+        upto = np.cumsum(self.sizes[piece])
+        return self._ids_of(piece), np.diff(upto[words.first[1:] + np.arange(len(offsets) - 1)], prepend=0)
 
     def encode_whole(self, text: str) -> np.ndarray:
         """The ids of a text that may name special tokens, such as <|endoftext|>, which no piece shows."""
@@ -135,6 +148,7 @@ def _tokenised(docs: DataFrame, tokenizer_file: str, end_id: int, order: str) ->
                     [batch.column("doc_id")[row:row + len(sizes)], pa.array(position + ends - sizes), pa.array(sizes), coded],
                     names=["doc_id", "position", "n_tokens", "ids"])
                 position += int(ends[-1])
+        release_memory()
 
     columns = dict.fromkeys(["doc_id", "text", order])
     ordered = docs.select(*columns).repartitionByRange(order).sortWithinPartitions(*dict.fromkeys([order, "doc_id"]))
@@ -175,6 +189,11 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     other. A null text counts as empty and gives just the end
     id; repeated rows are written one by one; an empty table gives no blocks.
     """
+    with small_batches(docs.sparkSession):
+        _write_tokens(docs, path, tokenizer_file, end_id, order)
+
+
+def _write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, order: str) -> None:
     spark = docs.sparkSession
     tokens, dtype, size = _tokenised(docs, tokenizer_file, end_id, order)
     _frequencies(tokens, dtype, size).coalesce(1).write.parquet(f"{path}/model")
@@ -232,6 +251,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(b["doc_ids"], pa.int64()), pa.array(starts + b["start"]), pa.array(b["lengths"], pa.int64()),
                      values.cast(pa.binary())], names=["doc_id", "start", "n_tokens", "ids"])
+        release_memory()
 
     blocks = spark.read.schema(BLOCK_SCHEMA).parquet(f"{path}/blocks")
     return blocks.mapInArrow(documents, "doc_id long, start long, n_tokens long, ids binary")
